@@ -291,8 +291,10 @@ def dept_collected_values(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.sort_array(F.collect_list("manager_id")).alias("manager_ids"))
     )
     depts = s.select("dept").distinct()
-    out = depts.join(ages, depts["dept"].eqNullSafe(ages["dept"]), "left").drop(ages["dept"])
-    out = out.join(managers, out["dept"].eqNullSafe(managers["dept"]), "left").drop(managers["dept"])
+    ages = ages.withColumnRenamed("dept", "_ad")
+    managers = managers.withColumnRenamed("dept", "_md")
+    out = depts.join(ages, depts["dept"].eqNullSafe(ages["_ad"]), "left")
+    out = out.join(managers, out["dept"].eqNullSafe(managers["_md"]), "left")
     return out.select(
         "dept",
         F.coalesce("ages", F.array().cast("array<bigint>")).alias("ages"),
