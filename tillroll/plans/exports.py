@@ -96,15 +96,20 @@ def all_orders_union(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_status_counts(lines: DataFrame, out_dir: str) -> None:
     """Counts valid export orders per status and publishes them in three layouts.
 
+    ``orders``: the valid orders as Parquet with one folder per status;
     ``counts_csv``: CSV with a header in four files; ``counts_gz``: one gzip text file of
-    status and count joined by a tab; ``orders``: the valid orders as Parquet with one
-    folder per status. Existing folders are overwritten.
+    status and count joined by a tab. Existing folders are overwritten.
+
+    The export is parsed once, into the orders folder; the counts are then taken from
+    that folder, where counting rows per status reads no column data.
     """
+    spark = lines.sparkSession
     orders = valid_rows(parse_order_export(lines, strict_customer=False), ORDER_EXPORT_FIELDS)
-    counts = orders.groupBy("order_status").agg(F.count(F.lit(1)).alias("count"))
+    sinks.write_partitioned_parquet(orders, f"{out_dir}/orders", ["order_status"])
+    published = spark.read.schema(ORDER_EXPORT_SCHEMA).parquet(f"{out_dir}/orders")
+    counts = published.groupBy("order_status").agg(F.count(F.lit(1)).alias("count"))
     sinks.write_csv(counts, f"{out_dir}/counts_csv", files=4)
     sinks.write_gzip_text(counts, f"{out_dir}/counts_gz", ["order_status", "count"])
-    sinks.write_partitioned_parquet(orders, f"{out_dir}/orders", ["order_status"])
 
 
 def order_status_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,8 +24,21 @@ ORDER_EXPORT_FIELDS = ["order_id", "order_date", "customer_id", "order_status"]
 PRODUCT_EXPORT_FIELDS = ["product_id", "category_id", "product_name", "product_description", "product_price", "product_image"]
 
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
-_INTEGER = r"^[+-]?\d+$"
-_DOT_DECIMAL = r"^[+-]?\d+(\.\d+)?$"
+
+# Validity is decided by one regular expression over the raw line, so filtering on it
+# costs a single match; field values are then parsed once per kept row by from_csv.
+# Possessive quantifiers keep matching linear on long description fields.
+_QUOTED = r'"(?:[^"]|"")*+"'
+_BARE = r'[^,"]*+'
+_FIELD = f"(?:{_QUOTED}|{_BARE})"
+_INT = r'(?:[+-]?\d{1,18}|"[+-]?\d{1,18}")'
+_OPT_INT = r'(?:[+-]?\d{0,18}|"[+-]?\d{0,18}")'
+_DOT_DECIMAL = r"[+-]?\d+(?:\.\d+)?"
+_OPT_PRICE = f'(?:(?:{_DOT_DECIMAL})?|"{_DOT_DECIMAL}")'
+
+
+def _line_rule(*fields: str) -> str:
+    return "^" + ",".join(fields) + "$"
 
 
 def strip_line_end(c: Column) -> Column:
@@ -35,7 +48,7 @@ def strip_line_end(c: Column) -> Column:
 
 def field_count(text: Column) -> Column:
     """Number of comma-separated fields, commas inside double-quoted sections not counted."""
-    unquoted = F.regexp_replace(text, '"[^"]*"', "")
+    unquoted = F.regexp_replace(text, _QUOTED, "")
     return F.size(F.split(unquoted, ",", -1))
 
 
@@ -45,8 +58,12 @@ def csv_fields(text: Column, names: list[str]) -> Column:
     return F.from_csv(text, ddl, _CSV_OPTIONS)
 
 
-def _is_integer(c: Column) -> Column:
-    return c.isNotNull() & c.rlike(_INTEGER) & c.try_cast("bigint").isNotNull()
+def _reason(text: Column, rules: list[tuple[str, str]], expected_fields: int) -> Column:
+    """Why a line is invalid: the first failing rule, or null when the whole-line rule holds."""
+    reason = F.when(field_count(text) != expected_fields, F.lit("field_count"))
+    for name, rule in rules:
+        reason = reason.when(~text.rlike(rule), F.lit(name))
+    return reason
 
 
 def parse_order_export(lines: DataFrame, line: str = "line", strict_customer: bool = True) -> DataFrame:
@@ -62,23 +79,20 @@ def parse_order_export(lines: DataFrame, line: str = "line", strict_customer: bo
     ``order_status``, ``reason``.
     """
     text = strip_line_end(F.col(line))
+    customer = _OPT_INT if strict_customer else _FIELD
+    rules = [
+        ("order_id", _line_rule(_INT, _FIELD, _FIELD, _FIELD)),
+        ("customer_id", _line_rule(_INT, _FIELD, customer, _FIELD)),
+    ]
     f = csv_fields(text, ORDER_EXPORT_FIELDS)
-    n = field_count(text)
-    id_ok = _is_integer(f["order_id"])
-    cust_ok = f["customer_id"].isNull() | _is_integer(f["customer_id"])
-    reason = (
-        F.when(n != 4, F.lit("field_count"))
-        .when(~id_ok, F.lit("order_id"))
-        .when(~cust_ok & F.lit(strict_customer), F.lit("customer_id"))
-    )
     status = status_key(f["order_status"])
     return lines.select(
         F.col(line).alias("line"),
-        F.when(id_ok, f["order_id"].try_cast("bigint")).alias("order_id"),
+        f["order_id"].try_cast("bigint").alias("order_id"),
         f["order_date"].alias("order_date"),
-        F.when(cust_ok, f["customer_id"].try_cast("bigint")).alias("customer_id"),
+        f["customer_id"].try_cast("bigint").alias("customer_id"),
         F.when(status != "", status).alias("order_status"),
-        reason.alias("reason"),
+        _reason(text, rules, 4).alias("reason"),
     )
 
 
@@ -90,25 +104,21 @@ def parse_product_export(lines: DataFrame, line: str = "line") -> DataFrame:
     dot. Text fields are kept as written.
     """
     text = strip_line_end(F.col(line))
+    rules = [
+        ("product_id", _line_rule(_INT, _FIELD, _FIELD, _FIELD, _FIELD, _FIELD)),
+        ("category_id", _line_rule(_INT, _INT, _FIELD, _FIELD, _FIELD, _FIELD)),
+        ("product_price", _line_rule(_INT, _INT, _FIELD, _FIELD, _OPT_PRICE, _FIELD)),
+    ]
     f = csv_fields(text, PRODUCT_EXPORT_FIELDS)
-    n = field_count(text)
-    price = f["product_price"]
-    price_ok = price.isNull() | price.rlike(_DOT_DECIMAL)
-    reason = (
-        F.when(n != 6, F.lit("field_count"))
-        .when(~_is_integer(f["product_id"]), F.lit("product_id"))
-        .when(~_is_integer(f["category_id"]), F.lit("category_id"))
-        .when(~price_ok, F.lit("product_price"))
-    )
     return lines.select(
         F.col(line).alias("line"),
         f["product_id"].try_cast("bigint").alias("product_id"),
         f["category_id"].try_cast("int").alias("category_id"),
         f["product_name"].alias("product_name"),
         f["product_description"].alias("product_description"),
-        F.when(price_ok, price.try_cast("double")).alias("product_price"),
+        f["product_price"].try_cast("double").alias("product_price"),
         f["product_image"].alias("product_image"),
-        reason.alias("reason"),
+        _reason(text, rules, 6).alias("reason"),
     )
 
 
