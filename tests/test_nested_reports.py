@@ -195,3 +195,30 @@ def test_title_case_rule(spark):
     register_text_udfs(spark)
     got = {r[0]: r[1] for r in spark.sql("SELECT product_id, title_case(product_name) FROM title_case_probe").collect()}
     assert got == {1: "Heavy-Duty Kettle", 2: "Öko 12X Pack", 3: None}
+
+
+def test_language_cleanup(spark, tables):
+    src = _rows(spark, tables)
+    for r in profiles.profile_language_cleanup(spark, tables).collect():
+        langs = src[r["profile_id"]]["languages"]
+        if langs is None:
+            assert r["without_nulls"] is None and r["without_java"] is None
+            continue
+        assert r["without_nulls"] == [x for x in langs if x is not None]
+        assert r["without_java"] == [x for x in langs if x != "Java"]
+        assert r["shuffle_is_permutation"] is True
+
+
+def test_order_json_fields(spark, tables):
+    from tillroll.plans import orders
+
+    src = {}
+    for r in read_table(spark, tables, "retail_orders").collect():
+        src[r["order_id"]] = r
+    for r in orders.order_json_fields(spark, tables).collect():
+        o = src[r["order_id"]]
+        doc = json.loads(r["json"])
+        assert doc == {k: o[k] for k in ("order_id", "order_date", "customer_id", "order_status")}
+        assert r["id_text"] == str(o["order_id"])
+        assert r["status_text"] == o["order_status"]
+        assert r["customer_id"] == o["customer_id"]

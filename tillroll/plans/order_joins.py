@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import status_key
-from tillroll.operators.joins import cogroup_lists, presence_flag
+from tillroll.operators.joins import cogroup_lists, join_small_side, presence_flag
 from tillroll.sources.tables import fresh_output_dir, read_table
 
 
@@ -186,3 +186,36 @@ n AS (SELECT customer_id, count(*) AS closed_orders FROM c GROUP BY customer_id)
 r AS (SELECT c.customer_id, sum(CAST(i.subtotal AS DOUBLE)) AS revenue FROM c JOIN order_items i ON i.order_id = c.order_id GROUP BY c.customer_id)
 SELECT n.customer_id, n.closed_orders, r.revenue FROM n LEFT JOIN r USING (customer_id)
 """
+
+
+def order_line_join_strategies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the order-to-line join under each physical join strategy, and of the right join.
+
+    The inner join is planned as a sort-merge join, as a shuffled hash join and, when
+    the order side is proven small, as a broadcast join; all must give the same rows.
+    The right outer join keeps every line, with null order columns for lines whose
+    order is missing or whose order id is null.
+    """
+    orders = _orders(spark, tables_dir).select("order_id", "customer_id").where(F.col("order_id").isNotNull())
+    lines = _items(spark, tables_dir).select("order_id", "item_id")
+    keyed = lines.where(F.col("order_id").isNotNull())
+    variants = {
+        "sort_merge": orders.join(keyed.hint("merge"), "order_id"),
+        "shuffle_hash": orders.join(keyed.hint("shuffle_hash"), "order_id"),
+        "broadcast_checked": join_small_side(keyed, orders, "order_id"),
+        "right_outer": orders.join(lines, "order_id", "right"),
+    }
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(k).alias("strategy"), "rows") for k, df in variants.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+ORDER_LINE_JOIN_STRATEGIES_SQL = """
+WITH j AS (SELECT count(*) AS n FROM retail_orders o JOIN order_items i ON o.order_id = i.order_id)
+SELECT 'sort_merge' AS strategy, n AS rows FROM j
+UNION ALL SELECT 'shuffle_hash', n FROM j
+UNION ALL SELECT 'broadcast_checked', n FROM j
+UNION ALL SELECT 'right_outer', count(*) FROM retail_orders o RIGHT JOIN order_items i ON o.order_id = i.order_id
+"""

@@ -432,3 +432,69 @@ SELECT s.order_status, y.year,
        (SELECT count(*) FROM o WHERE o.order_status = s.order_status AND o.year = y.year) AS orders
 FROM s, y
 """
+
+
+def order_clock_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order times truncated, shifted between time zones and calendars, and labelled.
+
+    ``hour_start``: the order time cut to the hour (text); ``month_start``: first day of
+    its month; ``epoch_text``: epoch seconds written back as text (session time zone,
+    UTC in a UTC session); ``new_york_time``: the UTC wall clock moved to New York;
+    ``next_month`` and ``previous_month``: the order day shifted by a calendar month
+    (clamped to month end); ``label``: cleaned status and zero-padded order id;
+    ``in_past``: the order day lies before the day the query runs.
+    """
+    o = _orders(spark, tables_dir).select(
+        "order_id", "order_status", order_timestamp("order_date").alias("order_ts"), order_day("order_date").alias("order_day")
+    )
+    ts = F.col("order_ts")
+    return o.select(
+        "order_id",
+        "order_ts",
+        F.date_format(F.date_trunc("hour", ts), "yyyy-MM-dd HH:mm:ss").alias("hour_start"),
+        F.trunc(F.to_date(ts), "month").alias("month_start"),
+        F.from_unixtime(epoch_seconds_utc(ts), "yyyy-MM-dd HH:mm:ss").alias("epoch_text"),
+        F.convert_timezone(F.lit("UTC"), F.lit("America/New_York"), ts).alias("new_york_time"),
+        F.add_months("order_day", 1).alias("next_month"),
+        F.add_months("order_day", -1).alias("previous_month"),
+        F.format_string("%s-%06d", F.coalesce(status_key("order_status"), F.lit("NONE")), F.col("order_id")).alias("label"),
+        (F.col("order_day") < F.current_date()).alias("in_past"),
+    )
+
+
+ORDER_CLOCK_CONVERSIONS_SQL = r"""
+WITH t AS (
+  SELECT order_id, order_status,
+         CASE WHEN regexp_matches(trim(order_date), '^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$')
+              THEN TRY_CAST(trim(order_date) AS TIMESTAMP) END AS order_ts,
+         CASE WHEN regexp_matches(substr(trim(order_date), 1, 10), '^\d{4}-\d{2}-\d{2}$')
+              THEN try_strptime(substr(trim(order_date), 1, 10), '%Y-%m-%d')::DATE END AS order_day
+  FROM retail_orders
+)
+SELECT order_id, order_ts, strftime(date_trunc('hour', order_ts), '%Y-%m-%d %H:%M:%S') AS hour_start,
+       CAST(date_trunc('month', order_ts) AS DATE) AS month_start,
+       strftime(make_timestamp(CAST(epoch(order_ts) AS BIGINT) * 1000000), '%Y-%m-%d %H:%M:%S') AS epoch_text,
+       (order_ts AT TIME ZONE 'UTC') AT TIME ZONE 'America/New_York' AS new_york_time,
+       CAST(order_day + INTERVAL 1 MONTH AS DATE) AS next_month, CAST(order_day - INTERVAL 1 MONTH AS DATE) AS previous_month,
+       printf('%s-%06d', coalesce(upper(trim(order_status)), 'NONE'), order_id) AS label,
+       order_day < current_date AS in_past
+FROM t
+"""
+
+
+def order_json_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order written as one JSON object (null fields kept) and fields read back from the text.
+
+    ``id_text`` and ``status_text`` come out of the text as strings by name; ``customer_id``
+    is parsed back with the declared order schema. Text that is not valid JSON would
+    give nulls, never an error.
+    """
+    doc = F.to_json(F.struct(*ORDER_COLUMNS), {"ignoreNullFields": "false"})
+    o = _orders(spark, tables_dir).select("order_id", doc.alias("json"))
+    parsed = F.from_json("json", "order_id bigint, order_date string, customer_id bigint, order_status string")
+    return o.select(
+        "order_id",
+        "json",
+        F.json_tuple("json", "order_id", "order_status").alias("id_text", "status_text"),
+        parsed["customer_id"].alias("customer_id"),
+    )

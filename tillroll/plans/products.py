@@ -146,3 +146,38 @@ SELECT product_id, regexp_extract(product_image, '://([^/]*)', 1) AS host,
        replace(replace(product_name, ' ', '-'), '"', '') AS name_dashed
 FROM products
 """
+
+
+def product_name_text_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Further text forms of product names: capitalised words, one-sided trims, padding,
+    slices by position and by word, a position search, an overlay, repetition and a
+    formatted price."""
+    name = F.col("product_name")
+    return _products(spark, tables_dir).select(
+        "product_id",
+        F.initcap(name).alias("initcap_name"),
+        F.ltrim(name).alias("left_trimmed"),
+        F.rtrim(name).alias("right_trimmed"),
+        F.lpad(name, 25, "*").alias("left_padded"),
+        F.substring(name, 1, 3).alias("prefix_3"),
+        F.substring_index(name, " ", -1).alias("last_word"),
+        F.get(F.split(name, " "), 1).alias("second_word"),
+        F.locate("e", name, 3).alias("e_from_3"),
+        F.overlay(name, F.lit("###"), 1, 3).alias("overlaid"),
+        F.repeat(F.substring_index(name, " ", 1), 2).alias("first_word_twice"),
+        F.when(F.col("product_price").isNotNull(), F.format_string("%.2f", F.col("product_price"))).alias("price_text"),
+    )
+
+
+PRODUCT_NAME_TEXT_FORMS_SQL = """
+SELECT product_id,
+       array_to_string(list_transform(string_split(lower(product_name), ' '), lambda w: upper(substr(w, 1, 1)) || substr(w, 2)), ' ') AS initcap_name,
+       ltrim(product_name, ' ') AS left_trimmed, rtrim(product_name, ' ') AS right_trimmed,
+       lpad(product_name, 25, '*') AS left_padded, substr(product_name, 1, 3) AS prefix_3,
+       string_split(product_name, ' ')[-1] AS last_word, string_split(product_name, ' ')[2] AS second_word,
+       CAST(CASE WHEN instr(substr(product_name, 3), 'e') > 0 THEN instr(substr(product_name, 3), 'e') + 2 ELSE 0 END AS INTEGER) AS e_from_3,
+       '###' || substr(product_name, 4) AS overlaid,
+       repeat(string_split(product_name, ' ')[1], 2) AS first_word_twice,
+       CASE WHEN product_price IS NOT NULL THEN printf('%.2f', product_price) END AS price_text
+FROM products
+"""

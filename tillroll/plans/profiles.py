@@ -135,3 +135,40 @@ FROM profiles
 EXPLODE_PROPERTIES_SQL = """
 SELECT profile_id, e.key, e.value FROM (SELECT profile_id, unnest(properties) AS e FROM profiles)
 """
+
+
+def profile_language_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct non-null language of a profile: its first 1-based position and its count.
+
+    The per-profile map from language to first position is built from two arrays and
+    then exploded into rows.
+    """
+    langs = F.col("languages")
+    distinct = F.array_distinct(F.filter(langs, lambda x: x.isNotNull()))
+    positions = F.map_from_arrays(distinct, F.transform(distinct, lambda x: F.array_position(langs, x)))
+    p = _profiles(spark, tables_dir).select("profile_id", "languages", positions.alias("positions"))
+    rows = p.select("profile_id", "languages", F.explode("positions").alias("language", "first_pos"))
+    return rows.select(
+        "profile_id",
+        "language",
+        "first_pos",
+        F.size(F.filter("languages", lambda x: x == F.col("language"))).alias("occurrences"),
+    )
+
+
+PROFILE_LANGUAGE_POSITIONS_SQL = """
+WITH e AS (SELECT profile_id, unnest(languages) AS language, generate_subscripts(languages, 1) AS pos FROM profiles)
+SELECT profile_id, language, CAST(min(pos) AS BIGINT) AS first_pos, CAST(count(*) AS INTEGER) AS occurrences
+FROM e WHERE language IS NOT NULL GROUP BY profile_id, language
+"""
+
+
+def profile_language_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Languages without null elements, without 'Java', and a check that a shuffled copy is a permutation."""
+    langs = F.col("languages")
+    return _profiles(spark, tables_dir).select(
+        "profile_id",
+        F.filter(langs, lambda x: x.isNotNull()).alias("without_nulls"),
+        F.array_remove(langs, "Java").alias("without_java"),
+        (F.array_sort(F.shuffle(langs)) == F.array_sort(langs)).alias("shuffle_is_permutation"),
+    )
