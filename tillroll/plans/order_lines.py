@@ -402,3 +402,77 @@ TOP_ITEM_PER_ORDER_SQL = """
 SELECT order_id, arg_max(item_id, (subtotal, item_id)) AS item_id, max(subtotal) AS subtotal
 FROM order_items WHERE order_id IS NOT NULL AND subtotal IS NOT NULL AND NOT isnan(subtotal) GROUP BY order_id
 """
+
+
+def order_subtotal_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order, its line subtotals gathered in ascending order and folded back into a total.
+
+    The fold runs over the gathered list with ``aggregate``; it equals the order's
+    revenue. Lists hold one order's lines, so no list grows with the table.
+    """
+    lines = _items(spark, tables_dir).where(F.col("order_id").isNotNull())
+    gathered = lines.groupBy("order_id").agg(
+        F.sort_array(F.collect_list(F.col("subtotal").cast("double"))).alias("subtotals")
+    )
+    return gathered.select(
+        "order_id",
+        "subtotals",
+        F.when(
+            F.size("subtotals") > 0, F.aggregate("subtotals", F.lit(0.0), lambda acc, x: acc + x)
+        ).alias("folded_total"),
+    )
+
+
+ORDER_SUBTOTAL_LISTS_SQL = """
+SELECT order_id, coalesce(list_sort(list(CAST(subtotal AS DOUBLE)) FILTER (WHERE subtotal IS NOT NULL)), []) AS subtotals,
+       sum(CAST(subtotal AS DOUBLE)) AS folded_total
+FROM order_items WHERE order_id IS NOT NULL GROUP BY order_id
+"""
+
+
+def line_amount_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample and population variance and deviation of quantities and of usable subtotals."""
+    q = F.col("quantity").cast("double")
+    s = usable(F.col("subtotal").cast("double"))
+    return _items(spark, tables_dir).agg(
+        F.variance(q).alias("qty_variance"),
+        F.var_pop(q).alias("qty_var_pop"),
+        F.stddev(q).alias("qty_stddev"),
+        F.stddev_pop(q).alias("qty_stddev_pop"),
+        F.var_samp(s).alias("sub_var_samp"),
+        F.var_pop(s).alias("sub_var_pop"),
+        F.stddev_samp(s).alias("sub_stddev_samp"),
+        F.stddev_pop(s).alias("sub_stddev_pop"),
+    )
+
+
+LINE_AMOUNT_DISPERSION_SQL = """
+WITH l AS (SELECT CAST(quantity AS DOUBLE) AS q, CASE WHEN NOT isnan(subtotal) THEN CAST(subtotal AS DOUBLE) END AS s FROM order_items)
+SELECT var_samp(q) AS qty_variance, var_pop(q) AS qty_var_pop, stddev_samp(q) AS qty_stddev, stddev_pop(q) AS qty_stddev_pop,
+       var_samp(s) AS sub_var_samp, var_pop(s) AS sub_var_pop, stddev_samp(s) AS sub_stddev_samp, stddev_pop(s) AS sub_stddev_pop
+FROM l
+"""
+
+
+def line_roots_and_rounding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cube roots and cubes of subtotals, and subtotals to one decimal rounded half-down."""
+    cents = F.col("subtotal").try_cast("decimal(18,2)")
+    # Half-down: round to the nearest tenth, with an exact half (a trailing 5 cents) going toward zero.
+    half_down = F.when(
+        F.abs(cents * 100) % 10 == 5, cents - F.signum(cents) * F.lit(0.05).cast("decimal(18,2)")
+    ).otherwise(F.round(cents, 1))
+    return _items(spark, tables_dir).select(
+        "item_id",
+        F.cbrt(F.col("subtotal").cast("double")).alias("cbrt_sub"),
+        F.pow(F.col("subtotal").cast("double"), 3).alias("cube_sub"),
+        half_down.cast("decimal(18,1)").alias("half_down_1"),
+    )
+
+
+LINE_ROOTS_AND_ROUNDING_SQL = """
+WITH c AS (SELECT item_id, subtotal, CASE WHEN NOT isnan(subtotal) THEN CAST(round(CAST(subtotal AS DOUBLE), 2) AS DECIMAL(18, 2)) END AS v
+           FROM order_items)
+SELECT item_id, cbrt(CAST(subtotal AS DOUBLE)) AS cbrt_sub, pow(CAST(subtotal AS DOUBLE), 3) AS cube_sub,
+       CAST(CASE WHEN abs(v * 100) % 10 = 5 THEN v - sign(v) * 0.05 ELSE round(v, 1) END AS DECIMAL(18, 1)) AS half_down_1
+FROM c
+"""

@@ -498,3 +498,20 @@ def order_json_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.json_tuple("json", "order_id", "order_status").alias("id_text", "status_text"),
         parsed["customer_id"].alias("customer_id"),
     )
+
+
+# Status relabelling applied by order_status_relabel: old cleaned status, new label.
+STATUS_RELABELS = {"CANCELED": "CANCELLED", "ON_HOLD": "HOLD", "BACKORDERED": "BACK_ORDER"}
+
+
+def order_status_relabel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned statuses with a few values replaced by new labels; other values, and nulls, unchanged."""
+    o = _orders(spark, tables_dir).select("order_id", status_key("order_status").alias("order_status"))
+    return o.na.replace(STATUS_RELABELS, subset=["order_status"])
+
+
+ORDER_STATUS_RELABEL_SQL = """
+SELECT order_id, CASE upper(trim(order_status)) WHEN 'CANCELED' THEN 'CANCELLED' WHEN 'ON_HOLD' THEN 'HOLD'
+                      WHEN 'BACKORDERED' THEN 'BACK_ORDER' ELSE upper(trim(order_status)) END AS order_status
+FROM retail_orders
+"""

@@ -384,3 +384,28 @@ SELECT l.emp_id, CASE WHEN l.depth < (SELECT count(*) FROM staff) THEN CAST(l.de
        CASE WHEN l.depth < (SELECT count(*) FROM staff) THEN w.cur END AS top_id
 FROM last l JOIN walk w ON w.emp_id = l.emp_id AND w.depth = l.depth
 """
+
+
+def staff_dropna_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees kept by each missing-value rule over dept, state, salary and age.
+
+    ``any``: rows with none missing; ``all``: rows with at least one present;
+    ``thresh_3``: rows with at least three present.
+    """
+    cols = ["dept", "state", "salary", "age"]
+    s = _staff(spark, tables_dir).select(*cols)
+    kept = {
+        "any": s.dropna(how="any", subset=cols),
+        "all": s.dropna(how="all", subset=cols),
+        "thresh_3": s.dropna(thresh=3, subset=cols),
+    }
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(k).alias("rule"), "rows") for k, df in kept.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+STAFF_DROPNA_COUNTS_SQL = """
+WITH p AS (SELECT (dept IS NOT NULL)::INT + (state IS NOT NULL)::INT + (salary IS NOT NULL)::INT + (age IS NOT NULL)::INT AS n FROM staff)
+SELECT 'any' AS rule, count(*) FILTER (WHERE n = 4) AS rows FROM p
+UNION ALL SELECT 'all', count(*) FILTER (WHERE n >= 1) FROM p
+UNION ALL SELECT 'thresh_3', count(*) FILTER (WHERE n >= 3) FROM p
+"""
