@@ -230,3 +230,24 @@ def test_guarded_correlation_on_constant_columns(spark):
     assert got[1][0] == 2 and got[1][1] is None
     assert math.isclose(got[2][1], 1.0)
     assert got[3] == (1, None, None, 0.0)
+
+
+def test_positions_spread_a_hot_group_over_tasks(spark):
+    from tillroll.operators.ranking import sorted_positions
+
+    # Made-up rows: one group holds most rows and many value ties.
+    rows = [(i, "hot" if i % 10 else "cold", (i * 37) % 50) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id bigint, g string, v bigint")
+    # Keep the range partitions apart, as they would be on a large input.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = sorted_positions(df, "g", [F.col("v").desc(), F.col("id").asc()])
+        parts = out.select(F.spark_partition_id().alias("p"), "g").where("g = 'hot'").distinct().count()
+        got = {r["id"]: r["row_num"] for r in out.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    con = duckdb.connect()
+    con.register("t", pd.DataFrame(rows, columns=["id", "g", "v"]))
+    want = dict(con.execute("SELECT id, row_number() OVER (PARTITION BY g ORDER BY v DESC, id) FROM t").fetchall())
+    assert got == want
+    assert parts > 1

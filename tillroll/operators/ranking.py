@@ -4,7 +4,8 @@ Window functions partitioned by a low-cardinality key send each whole group to o
 task; a department or category holding a third of all rows would then sit on a single
 core. These operators instead reduce the rows to a per-(group, value) histogram with a
 partial aggregation, run the ordered window only over the distinct values, and attach
-the result back with an equi-join. Neighbour lookups (lag, lead, row frames) become
+the result back with an equi-join. Row positions come from a range-partitioned sort
+with per-task run offsets, and neighbour lookups (lag, lead, row frames) become
 equi-joins on (group, position), which spread evenly however skewed the groups are.
 
 Group and value columns compare null-safely: a null group is one group and null
@@ -51,6 +52,36 @@ def attach_by_group_value(df: DataFrame, stats: DataFrame, group: str, value: st
     return join_small_side(df, s, on, "left").drop("_g", "_v")
 
 
+def sorted_positions(df: DataFrame, group: str, order: list[Column], name: str = "row_num") -> DataFrame:
+    """Adds ``name``: the 1-based position of each row within ``group`` in ``order``.
+
+    Rows are range-partitioned and sorted on (group, order), so a group holding a large
+    share of the rows is spread over many tasks instead of one. Inside each task the
+    rows of a group form one contiguous run; its length and first row id are counted
+    per (task, group), a small table whose running sums over the task number give each
+    run's offset. ``order`` must be total within a group (end it with a unique column)
+    so that positions are repeatable.
+    """
+    keys = [F.col(group).asc_nulls_first(), *order]
+    spread = (
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumns({"_part": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
+    )
+    runs = spread.groupBy("_part", group).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_len"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(
+        F.col("_part").alias("_rpart"),
+        F.col(group).alias("_rgroup"),
+        "_first",
+        F.coalesce(F.sum("_len").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    on = (spread["_part"] == runs["_rpart"]) & spread[group].eqNullSafe(runs["_rgroup"])
+    placed = join_small_side(spread, runs, on, "inner")
+    position = (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int")
+    return placed.withColumn(name, position).drop("_part", "_seq", "_rpart", "_rgroup", "_first", "_offset")
+
+
 def order_statistics(
     df: DataFrame,
     group: str,
@@ -63,11 +94,14 @@ def order_statistics(
 
     Columns added: ``rank`` (1 + rows strictly before), ``dense_rank`` (1 + distinct
     values before), ``percent_rank`` ((rank - 1) / (n - 1), 0 for a single row),
-    ``cume_dist`` (rows up to the last peer / n) and ``group_size`` (n). With a
-    ``tiebreak`` column, also ``row_num``: the 1-based position in (value, tiebreak)
-    order. Only rows sharing both group and value meet in one window for ``row_num``;
-    every other statistic comes from the per-(group, value) histogram.
+    ``cume_dist`` (rows up to the last peer / n) and ``group_size`` (n), all from the
+    per-(group, value) histogram. With a ``tiebreak`` column, also ``row_num``: the
+    1-based position in (value, tiebreak) order, from :func:`sorted_positions`.
     """
+    if tiebreak is not None:
+        df = sorted_positions(
+            df, group, [_value_order(value, descending, nulls_last), F.col(tiebreak).asc_nulls_first()]
+        )
     hist = value_histogram(df, group, value, descending, nulls_last)
     out = attach_by_group_value(df, hist, group, value)
     rank = F.col("_before") + 1
@@ -78,9 +112,6 @@ def order_statistics(
         "cume_dist": (F.col("_before") + F.col("_peers")) / F.col("_n"),
         "group_size": F.col("_n"),
     }
-    if tiebreak is not None:
-        within = Window.partitionBy(group, value).orderBy(F.col(tiebreak).asc_nulls_first())
-        cols["row_num"] = (F.col("_before") + F.row_number().over(within)).cast("int")
     return out.withColumns(cols).drop("_peers", "_before", "_n", "_dense")
 
 
