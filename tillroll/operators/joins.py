@@ -93,11 +93,17 @@ def cogroup_lists(
     )
 
 
-def band_join(df: DataFrame, value: str, bands: DataFrame, low: str = "low", high: str = "high") -> DataFrame:
+def band_join(
+    df: DataFrame, value: str, bands: DataFrame, low: str = "low", high: str = "high", max_bands: int = 10_000
+) -> DataFrame:
     """Attach the band ``low <= value < high`` to every row, by a non-equality join.
 
-    ``bands`` is a small, fixed lookup; it is broadcast, so the join is a nested loop
-    inside each task over the few bands and ``df`` is never shuffled. Rows in no band are dropped.
+    ``bands`` is a small lookup; it is broadcast, so the join is a nested loop inside
+    each task over the few bands and ``df`` is never shuffled. Rows in no band are
+    dropped. A band table over ``max_bands`` rows is refused: a non-equality join
+    against a large side would compare every pair.
     """
+    if not has_at_most(bands, max_bands):
+        raise ValueError(f"band table has more than {max_bands} rows; band joins need a small lookup")
     cond = (F.col(value) >= F.col(low)) & (F.col(value) < F.col(high))
     return df.join(F.broadcast(bands), cond, "inner")
