@@ -51,16 +51,20 @@ def population_skewness(c: str | Column) -> Column:
 
 
 def guarded_correlation(x: str | Column, y: str | Column) -> tuple[Column, Column, Column, Column]:
-    """(n, corr, covar_samp, covar_pop) over pairs, without dividing by zero.
+    """(n, corr, covar_samp, covar_pop) over the rows where both ``x`` and ``y`` are present.
 
     Pearson correlation is covar_pop / (stddev_pop(x) * stddev_pop(y)); it is null when
     fewer than two pairs or either side is constant, instead of an ANSI division error.
     """
-    n = F.count(F.lit(1))
-    cov_pop = F.covar_pop(x, y)
-    denom = F.sqrt(F.var_pop(x) * F.var_pop(y))
+    xc = F.col(x) if isinstance(x, str) else x
+    yc = F.col(y) if isinstance(y, str) else y
+    both = xc.isNotNull() & yc.isNotNull()
+    xp, yp = F.when(both, xc), F.when(both, yc)
+    n = F.count(F.when(both, F.lit(1)))
+    cov_pop = F.covar_pop(xp, yp)
+    denom = F.sqrt(F.var_pop(xp) * F.var_pop(yp))
     corr = F.when((n >= 2) & (denom > 0), cov_pop / denom)
-    cov_samp = F.when(n >= 2, F.covar_samp(x, y))
+    cov_samp = F.when(n >= 2, F.covar_samp(xp, yp))
     return n, corr, cov_samp, F.when(n >= 1, cov_pop)
 
 

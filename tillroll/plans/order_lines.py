@@ -316,12 +316,18 @@ SELECT * FROM (
 def quantity_subtotal_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation and covariances of quantity and subtotal, per product and overall.
 
-    A rollup computes the per-product rows and the whole-table row (product_id null) in
-    one scan and one aggregation.
+    A pair counts when the quantity is present and the subtotal is neither null nor NaN;
+    a product whose lines hold no such pair still gets a row, with n = 0. A rollup
+    computes the per-product rows and the whole-table row (product_id null) in one scan
+    and one aggregation.
     """
-    pairs = _items(spark, tables_dir).select(
-        "product_id", F.col("quantity").cast("double").alias("x"), F.col("subtotal").cast("double").alias("y")
-    ).where(F.col("x").isNotNull() & usable("y").isNotNull())
+    items = _items(spark, tables_dir)
+    valid = F.col("quantity").isNotNull() & usable("subtotal").isNotNull()
+    pairs = items.select(
+        "product_id",
+        F.when(valid, F.col("quantity").cast("double")).alias("x"),
+        F.when(valid, F.col("subtotal").cast("double")).alias("y"),
+    )
     n, corr, cov_samp, cov_pop = guarded_correlation("x", "y")
     return pairs.rollup("product_id").agg(
         n.alias("n"), corr.alias("corr"), cov_samp.alias("covar_samp"), cov_pop.alias("covar_pop")
@@ -330,14 +336,16 @@ def quantity_subtotal_correlation(spark: SparkSession, tables_dir: str) -> DataF
 
 QUANTITY_SUBTOTAL_CORRELATION_SQL = """
 WITH p AS (
-  SELECT product_id, CAST(quantity AS DOUBLE) AS x, CAST(subtotal AS DOUBLE) AS y FROM order_items
-  WHERE quantity IS NOT NULL AND subtotal IS NOT NULL AND NOT isnan(subtotal)
+  SELECT product_id,
+         CASE WHEN quantity IS NOT NULL AND subtotal IS NOT NULL AND NOT isnan(subtotal) THEN CAST(quantity AS DOUBLE) END AS x,
+         CASE WHEN quantity IS NOT NULL AND subtotal IS NOT NULL AND NOT isnan(subtotal) THEN CAST(subtotal AS DOUBLE) END AS y
+  FROM order_items
 ), g AS (
-  SELECT product_id, count(*) AS n, covar_pop(x, y) AS cp, covar_samp(x, y) AS cs, var_pop(x) AS vx, var_pop(y) AS vy
+  SELECT product_id, count(x) AS n, covar_pop(x, y) AS cp, covar_samp(x, y) AS cs, var_pop(x) AS vx, var_pop(y) AS vy
   FROM p GROUP BY ROLLUP (product_id)
 )
 SELECT product_id, n, CASE WHEN n >= 2 AND vx * vy > 0 THEN cp / sqrt(vx * vy) END AS corr,
-       CASE WHEN n >= 2 THEN cs END AS covar_samp, cp AS covar_pop
+       CASE WHEN n >= 2 THEN cs END AS covar_samp, CASE WHEN n >= 1 THEN cp END AS covar_pop
 FROM g
 """
 
