@@ -464,11 +464,10 @@ FROM l
 
 def line_roots_and_rounding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cube roots and cubes of subtotals, and subtotals to one decimal rounded half-down."""
-    cents = F.col("subtotal").try_cast("decimal(18,2)")
-    # Half-down: round to the nearest tenth, with an exact half (a trailing 5 cents) going toward zero.
-    half_down = F.when(
-        F.abs(cents * 100) % 10 == 5, cents - F.signum(cents) * F.lit(0.05).cast("decimal(18,2)")
-    ).otherwise(F.round(cents, 1))
+    cents = (F.col("subtotal").try_cast("decimal(18,2)") * 100).cast("bigint")
+    # Half-down on whole cents: drop the last digit, rounding up only when it exceeds 5.
+    tenths = F.floor(F.abs(cents) / 10) + F.when(F.abs(cents) % 10 > 5, 1).otherwise(0)
+    half_down = (F.signum(cents) * tenths).cast("decimal(18,0)") / 10
     return _items(spark, tables_dir).select(
         "item_id",
         F.cbrt(F.col("subtotal").cast("double")).alias("cbrt_sub"),
