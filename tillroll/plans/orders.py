@@ -21,6 +21,7 @@ from tillroll.functions.dates import (
     status_key,
 )
 from tillroll.operators.aggregates import bag_counts
+from tillroll.operators.ranking import group_stats_on_rows, sorted_positions
 from tillroll.operators.sampling import sample_exact
 from tillroll.sources.tables import read_table
 
@@ -515,3 +516,80 @@ SELECT order_id, CASE upper(trim(order_status)) WHEN 'CANCELED' THEN 'CANCELLED'
                       WHEN 'BACKORDERED' THEN 'BACK_ORDER' ELSE upper(trim(order_status)) END AS order_status
 FROM retail_orders
 """
+
+
+def order_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's orders in id order with the previous order's cleaned status and whether it changed.
+
+    Orders are deduplicated on id first. Positions within a customer come from a
+    range-partitioned sort and the previous order is found by an equi-join on
+    (customer, position - 1), so the marketplace account holding a large share of all
+    orders is spread over many tasks. ``changed`` is null on a customer's first order.
+    """
+    o = (
+        _orders(spark, tables_dir)
+        .dropDuplicates(["order_id"])
+        .where(F.col("customer_id").isNotNull())
+        .select("customer_id", "order_id", status_key("order_status").alias("order_status"))
+    )
+    placed = sorted_positions(o, "customer_id", [F.col("order_id").asc()], name="_pos")
+    prev = placed.select(
+        F.col("customer_id").alias("_pc"),
+        (F.col("_pos") + 1).alias("_next_pos"),
+        F.col("order_status").alias("previous_status"),
+        F.lit(True).alias("_has_prev"),
+    )
+    joined = placed.join(
+        prev, (placed["customer_id"] == prev["_pc"]) & (placed["_pos"] == prev["_next_pos"]), "left"
+    )
+    return joined.select(
+        "customer_id",
+        "order_id",
+        "order_status",
+        "previous_status",
+        F.when(F.col("_has_prev"), ~F.col("order_status").eqNullSafe(F.col("previous_status"))).alias("changed"),
+    )
+
+
+ORDER_STATUS_CHANGES_SQL = """
+WITH o AS (SELECT DISTINCT customer_id, order_id, upper(trim(order_status)) AS order_status FROM retail_orders
+           WHERE customer_id IS NOT NULL),
+l AS (SELECT customer_id, order_id, order_status,
+             lag(order_status) OVER (PARTITION BY customer_id ORDER BY order_id) AS previous_status,
+             row_number() OVER (PARTITION BY customer_id ORDER BY order_id) AS rn FROM o)
+SELECT customer_id, order_id, order_status, previous_status,
+       CASE WHEN rn > 1 THEN order_status IS DISTINCT FROM previous_status END AS changed
+FROM l
+"""
+
+
+def customer_order_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct order of a known customer with that customer's first and last order id and order count.
+
+    The whole-history first and last values are per-customer aggregates copied back onto
+    the order rows, not a window holding each customer's orders in one task.
+    """
+    o = (
+        _orders(spark, tables_dir)
+        .dropDuplicates(["order_id"])
+        .where(F.col("customer_id").isNotNull())
+        .select("customer_id", "order_id")
+    )
+    out = group_stats_on_rows(
+        o,
+        "customer_id",
+        {
+            "first_order_id": F.min("order_id"),
+            "last_order_id": F.max("order_id"),
+            "customer_orders": F.count(F.lit(1)),
+        },
+    )
+    return out.select("customer_id", "order_id", "first_order_id", "last_order_id", "customer_orders")
+
+
+CUSTOMER_ORDER_BOUNDS_SQL = """
+WITH o AS (SELECT DISTINCT customer_id, order_id FROM retail_orders WHERE customer_id IS NOT NULL)
+SELECT customer_id, order_id, first_value(order_id) OVER w AS first_order_id, last_value(order_id) OVER w AS last_order_id,
+       count(*) OVER (PARTITION BY customer_id) AS customer_orders
+FROM o WINDOW w AS (PARTITION BY customer_id ORDER BY order_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+"""
