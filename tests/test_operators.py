@@ -251,3 +251,22 @@ def test_positions_spread_a_hot_group_over_tasks(spark):
     want = dict(con.execute("SELECT id, row_number() OVER (PARTITION BY g ORDER BY v DESC, id) FROM t").fetchall())
     assert got == want
     assert parts > 1
+
+
+def test_running_total_over_a_hot_group(spark):
+    from tillroll.operators.ranking import running_total
+
+    # Made-up rows: one hot group, null values (including a leading run of nulls) and a small group.
+    rows = [(i, "hot" if i % 7 else "cold", None if i % 11 == 0 or i < 3 else float(i % 13)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "id bigint, g string, v double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["id"]: r["run"] for r in running_total(df, "g", [F.col("id").asc()], "v", "run").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    con = duckdb.connect()
+    con.register("t", pd.DataFrame(rows, columns=["id", "g", "v"]))
+    want = dict(con.execute("SELECT id, sum(v) OVER (PARTITION BY g ORDER BY id ROWS UNBOUNDED PRECEDING) FROM t").fetchall())
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        assert (got[k] is None and (w is None or math.isnan(w))) or math.isclose(got[k], w)

@@ -82,6 +82,33 @@ def sorted_positions(df: DataFrame, group: str, order: list[Column], name: str =
     return placed.withColumn(name, position).drop("_part", "_seq", "_rpart", "_rgroup", "_first", "_offset")
 
 
+def running_total(df: DataFrame, group: str, order: list[Column], value: str, name: str) -> DataFrame:
+    """Adds ``name``: the sum of ``value`` over the group's rows up to and including this one in ``order``.
+
+    As in SQL, nulls are skipped and the total is null until the first non-null value.
+    Rows are range-partitioned on (group, order) so a hot group spans many tasks; each
+    task sums its run of a group locally, and the runs' totals, a small table, give each
+    run the offset of all earlier runs of the same group. ``order`` must be total within
+    a group.
+    """
+    keys = [F.col(group).asc_nulls_first(), *order]
+    spread = df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
+    local_frame = Window.partitionBy("_part", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = spread.withColumn("_local", F.sum(value).over(local_frame))
+    runs = spread.groupBy("_part", group).agg(F.sum(value).alias("_run"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(
+        F.col("_part").alias("_rpart"), F.col(group).alias("_rgroup"), F.sum("_run").over(earlier).alias("_offset")
+    )
+    on = (local["_part"] == runs["_rpart"]) & local[group].eqNullSafe(runs["_rgroup"])
+    placed = join_small_side(local, runs, on, "inner")
+    total = F.when(
+        F.col("_offset").isNotNull() | F.col("_local").isNotNull(),
+        F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0)),
+    )
+    return placed.withColumn(name, total).drop("_part", "_local", "_rpart", "_rgroup", "_offset")
+
+
 def order_statistics(
     df: DataFrame,
     group: str,

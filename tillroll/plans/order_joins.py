@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import status_key
 from tillroll.operators.joins import cogroup_lists, join_small_side, presence_flag
+from tillroll.operators.ranking import running_total
 from tillroll.sources.tables import fresh_output_dir, read_table
 
 
@@ -219,3 +220,36 @@ UNION ALL SELECT 'shuffle_hash', n FROM j
 UNION ALL SELECT 'broadcast_checked', n FROM j
 UNION ALL SELECT 'right_outer', count(*) FROM retail_orders o RIGHT JOIN order_items i ON o.order_id = i.order_id
 """
+
+
+def customer_running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each known customer's distinct orders in id order, with the order's line revenue and
+    the customer's running revenue up to and including it.
+
+    Line revenue is aggregated per order before it meets the orders; the running sum is
+    computed without a per-customer window, so the busiest account is spread over tasks.
+    """
+    o = (
+        _orders(spark, tables_dir)
+        .dropDuplicates(["order_id"])
+        .where(F.col("customer_id").isNotNull())
+        .select("customer_id", "order_id")
+    )
+    revenue = (
+        _items(spark, tables_dir)
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.sum(F.col("subtotal").cast("double")).alias("order_revenue"))
+    )
+    with_revenue = o.join(revenue, "order_id", "left").select("customer_id", "order_id", "order_revenue")
+    return running_total(with_revenue, "customer_id", [F.col("order_id").asc()], "order_revenue", "running_revenue")
+
+
+CUSTOMER_RUNNING_REVENUE_SQL = """
+WITH o AS (SELECT DISTINCT customer_id, order_id FROM retail_orders WHERE customer_id IS NOT NULL),
+r AS (SELECT order_id, sum(CAST(subtotal AS DOUBLE)) AS order_revenue FROM order_items WHERE order_id IS NOT NULL GROUP BY order_id),
+j AS (SELECT o.customer_id, o.order_id, r.order_revenue FROM o LEFT JOIN r USING (order_id))
+SELECT customer_id, order_id, order_revenue,
+       sum(order_revenue) OVER (PARTITION BY customer_id ORDER BY order_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_revenue
+FROM j
+"""
