@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import arg_max_by_key, column_summary, guarded_correlation, usable
 from tillroll.operators.joins import band_join, join_small_side
-from tillroll.operators.ranking import top_n_per_group
+from tillroll.operators.ranking import group_stats_on_rows, running_total, top_n_per_group
 from tillroll.sources.tables import read_table
 
 
@@ -483,3 +483,49 @@ SELECT item_id, cbrt(CAST(subtotal AS DOUBLE)) AS cbrt_sub, pow(CAST(subtotal AS
        CAST(CASE WHEN abs(v * 100) % 10 = 5 THEN v - sign(v) * 0.05 ELSE round(v, 1) END AS DECIMAL(18, 1)) AS half_down_1
 FROM c
 """
+
+
+def category_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's share of its category's line revenue, and the cumulative share of the
+    category taken by it and all higher-revenue products (ties by product id).
+
+    Products with a category and a non-null revenue take part. The category total is an
+    aggregate copied back onto its products and the cumulative revenue a running total
+    over a range-partitioned sort, so a category holding most products is spread over tasks.
+    """
+    revenue = (
+        _items(spark, tables_dir)
+        .groupBy("product_id")
+        .agg(F.sum(usable(F.col("subtotal").cast("double"))).alias("revenue"))
+        .where(F.col("revenue").isNotNull())
+    )
+    products = read_table(spark, tables_dir, "products").where(F.col("category_id").isNotNull()).select(
+        "product_id", "category_id"
+    )
+    rows = revenue.join(products, "product_id")
+    rows = group_stats_on_rows(rows, "category_id", {"_category_revenue": F.sum("revenue")})
+    rows = running_total(
+        rows, "category_id", [F.col("revenue").desc(), F.col("product_id").asc()], "revenue", "_cumulative"
+    )
+    total = F.col("_category_revenue")
+    return rows.select(
+        "category_id",
+        "product_id",
+        "revenue",
+        F.when(total != 0, F.col("revenue") / total).alias("share"),
+        F.when(total != 0, F.col("_cumulative") / total).alias("cumulative_share"),
+    )
+
+
+CATEGORY_REVENUE_SHARE_SQL = """
+WITH r AS (SELECT product_id, sum(CASE WHEN NOT isnan(subtotal) THEN CAST(subtotal AS DOUBLE) END) AS revenue
+           FROM order_items GROUP BY product_id),
+j AS (SELECT p.category_id, r.product_id, r.revenue FROM r JOIN products p USING (product_id)
+      WHERE p.category_id IS NOT NULL AND r.revenue IS NOT NULL),
+w AS (SELECT category_id, product_id, revenue, sum(revenue) OVER (PARTITION BY category_id) AS total,
+             sum(revenue) OVER (PARTITION BY category_id ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING) AS cum
+      FROM j)
+SELECT category_id, product_id, revenue, CASE WHEN total <> 0 THEN revenue / total END AS share,
+       CASE WHEN total <> 0 THEN cum / total END AS cumulative_share
+FROM w
+"""
