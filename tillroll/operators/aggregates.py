@@ -45,11 +45,6 @@ def bag_counts(df: DataFrame, key: str, side: Column, left_name: str, right_name
     )
 
 
-def population_skewness(c: str | Column) -> Column:
-    """Population skewness; null for no values or zero deviation."""
-    return F.skewness(c)
-
-
 def guarded_correlation(x: str | Column, y: str | Column) -> tuple[Column, Column, Column, Column]:
     """(n, corr, covar_samp, covar_pop) over the rows where both ``x`` and ``y`` are present.
 

@@ -27,9 +27,6 @@ from tillroll.sources.exports import (
 )
 from tillroll.sources.tables import fresh_output_dir, read_table, shared_work_dir
 
-ORDER_SCHEMA = ORDER_EXPORT_SCHEMA
-
-
 def _stable_dir(spark: SparkSession, job: str, source: str) -> str:
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return f"{shared_work_dir(spark)}/tillroll/{job}/{digest}"
@@ -59,7 +56,7 @@ def orders_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw order export loaded into a typed, deduplicated orders table (invalid lines quarantined)."""
     base = _stable_dir(spark, "orders-export", tables_dir)
     load_order_export(read_table(spark, tables_dir, "orders_csv"), f"{base}/orders", f"{base}/quarantine")
-    return spark.read.schema(ORDER_SCHEMA).parquet(f"{base}/orders")
+    return spark.read.schema(ORDER_EXPORT_SCHEMA).parquet(f"{base}/orders")
 
 
 def load_product_export(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
@@ -144,7 +141,7 @@ def orders_format_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = []
     for fmt in ("orc", "json"):
         sinks.write_format(orders, f"{out}/{fmt}", fmt)
-        back = sinks.read_format(spark, f"{out}/{fmt}", fmt, ORDER_SCHEMA)
+        back = sinks.read_format(spark, f"{out}/{fmt}", fmt, ORDER_EXPORT_SCHEMA)
         parts.append(back.select(F.lit(fmt).alias("fmt"), *ORDER_EXPORT_FIELDS))
     return parts[0].unionByName(parts[1])
 
@@ -153,7 +150,7 @@ def orders_avro_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders written as Avro and read back; fails with a clear message where Avro is not installed."""
     out = fresh_output_dir(spark, "orders-avro")
     sinks.write_format(_orders(spark, tables_dir), out, "avro")
-    return sinks.read_format(spark, out, "avro", ORDER_SCHEMA)
+    return sinks.read_format(spark, out, "avro", ORDER_EXPORT_SCHEMA)
 
 
 def write_mode_sequence(df: DataFrame, path: str, compression: str = "zstd") -> list[tuple[str, int, bool]]:
@@ -198,7 +195,7 @@ def partitioned_orders_read(spark: SparkSession, tables_dir: str, status: str =
     out = fresh_output_dir(spark, "orders-by-status")
     orders = _orders(spark, tables_dir).withColumn("order_status", status_key("order_status"))
     sinks.write_partitioned_parquet(orders, out, ["order_status"])
-    back = spark.read.schema(ORDER_SCHEMA).parquet(out)
+    back = spark.read.schema(ORDER_EXPORT_SCHEMA).parquet(out)
     return back.where(F.col("order_status") == status).select(*ORDER_EXPORT_FIELDS)
 
 
