@@ -27,6 +27,7 @@ from tillroll.sources.exports import (
 )
 from tillroll.sources.tables import fresh_output_dir, read_table, shared_work_dir
 
+
 def _stable_dir(spark: SparkSession, job: str, source: str) -> str:
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return f"{shared_work_dir(spark)}/tillroll/{job}/{digest}"
