@@ -16,6 +16,7 @@ from tillroll.streaming.jobs import (
     order_revenue,
     overwrite_each_batch,
     read_ingested_orders,
+    read_stream,
     read_table_stream,
     run_until_drained,
     status_counts,
@@ -37,7 +38,7 @@ def test_export_ingest_survives_restart(spark, tables_dir, scratch):
     out, quarantine, checkpoints = f"{scratch}/orders", f"{scratch}/quarantine", f"{scratch}/ckpt"
 
     def run():
-        stream = read_table_stream(spark, source, EXPORT_LINES_SCHEMA, "*.parquet", max_files_per_trigger=1)
+        stream = read_stream(spark, source, EXPORT_LINES_SCHEMA, max_files_per_trigger=1)
         for writer in ingest_order_export(stream, out, quarantine, checkpoints):
             run_until_drained(writer)
 
@@ -60,7 +61,7 @@ def test_export_ingest_survives_restart(spark, tables_dir, scratch):
 
 
 def test_status_counts_stream_equals_batch(spark, tables_dir, scratch):
-    orders = read_table_stream(spark, tables_dir, ORDERS_SCHEMA, "retail_orders.parquet")
+    orders = read_table_stream(spark, tables_dir, "retail_orders", ORDERS_SCHEMA)
     writer = (
         status_counts(orders)
         .writeStream.outputMode("complete")
@@ -107,6 +108,23 @@ def test_monthly_revenue_counts_late_orders(spark, scratch):
 
 
 def test_stream_source_reads_only_the_named_table(spark, tables_dir):
-    stream = read_table_stream(spark, tables_dir, ORDERS_SCHEMA, "retail_orders.parquet")
+    stream = read_table_stream(spark, tables_dir, "retail_orders", ORDERS_SCHEMA)
     assert stream.isStreaming
     assert [f.name for f in stream.schema.fields] == ["order_id", "order_date", "customer_id", "order_status"]
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, tables_dir, scratch):
+    orders = read_table(spark, tables_dir, "retail_orders")
+    orders.repartition(3).write.parquet(f"{scratch}/retail_orders.parquet")
+    # Made-up neighbour table for the test; it must not leak into the stream.
+    orders.limit(5).write.parquet(f"{scratch}/retail_orders_extra.parquet")
+    stream = read_table_stream(spark, scratch, "retail_orders", ORDERS_SCHEMA)
+    writer = (
+        status_counts(stream)
+        .writeStream.outputMode("complete")
+        .option("checkpointLocation", f"{scratch}/ckpt")
+        .foreachBatch(overwrite_each_batch(f"{scratch}/result"))
+    )
+    run_until_drained(writer)
+    total = sum(r["orders"] for r in spark.read.parquet(f"{scratch}/result").collect())
+    assert total == orders.count()

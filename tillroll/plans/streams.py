@@ -15,6 +15,7 @@ from tillroll.sources.tables import read_table, shared_work_dir
 from tillroll.streaming.jobs import (
     EXPORT_LINES_SCHEMA,
     ORDERS_SCHEMA,
+    ensure_result_table,
     ingest_order_export,
     monthly_revenue,
     order_revenue,
@@ -28,7 +29,7 @@ from tillroll.streaming.jobs import (
 
 # Part of every checkpoint folder name; raise it when a job's state layout changes so
 # that old checkpoints are not resumed by incompatible code.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def _job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -39,7 +40,7 @@ def _job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
 def orders_csv_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw order export ingested as a stream into a status-partitioned orders table."""
     base = _job_dir(spark, "orders-export-stream", tables_dir)
-    lines = read_table_stream(spark, tables_dir, EXPORT_LINES_SCHEMA, "orders_csv.parquet")
+    lines = read_table_stream(spark, tables_dir, "orders_csv", EXPORT_LINES_SCHEMA)
     for writer in ingest_order_export(lines, f"{base}/orders", f"{base}/quarantine", f"{base}/checkpoints"):
         run_until_drained(writer)
     return read_ingested_orders(spark, f"{base}/orders")
@@ -48,7 +49,8 @@ def orders_csv_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_status_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per cleaned status, counted by a stateful stream over the order table."""
     base = _job_dir(spark, "order-status-stream", tables_dir)
-    orders = read_table_stream(spark, tables_dir, ORDERS_SCHEMA, "retail_orders.parquet")
+    orders = read_table_stream(spark, tables_dir, "retail_orders", ORDERS_SCHEMA)
+    ensure_result_table(spark, f"{base}/result", "order_status string, orders bigint")
     writer = (
         status_counts(orders)
         .writeStream.outputMode("complete")
@@ -68,7 +70,8 @@ def monthly_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = _job_dir(spark, "monthly-revenue-stream", tables_dir)
     order_revenue(read_table(spark, tables_dir, "order_items")).write.mode("overwrite").parquet(f"{base}/order_revenue")
     revenue_per_order = spark.read.parquet(f"{base}/order_revenue")
-    orders = read_table_stream(spark, tables_dir, ORDERS_SCHEMA, "retail_orders.parquet")
+    orders = read_table_stream(spark, tables_dir, "retail_orders", ORDERS_SCHEMA)
+    ensure_result_table(spark, f"{base}/result", "month string, revenue double")
     writer = (
         monthly_revenue(orders, revenue_per_order)
         .writeStream.outputMode("complete")

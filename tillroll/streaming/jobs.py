@@ -15,19 +15,31 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.functions.dates import month_start, order_month, order_timestamp, status_key
 from tillroll.sources.exports import ORDER_EXPORT_FIELDS, invalid_rows, parse_order_export, valid_rows
+from tillroll.sources.tables import table_path
 
 ORDERS_SCHEMA = "order_id bigint, order_date string, customer_id bigint, order_status string"
 EXPORT_LINES_SCHEMA = "line string"
 
 
-def read_table_stream(
-    spark: SparkSession, folder: str, schema: str, file_glob: str = "*", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Files of ``folder`` matching ``file_glob`` as a stream of rows, in arrival order."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files under ``path`` (a folder or a glob) as a stream of rows, oldest files first."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def read_table_stream(
+    spark: SparkSession, tables_dir: str, name: str, schema: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """One table of a tables folder as a stream.
+
+    A table is either one Parquet file or a folder of part files. Ending its path in a
+    one-character class makes it a glob, which the file-stream source resolves to the
+    table's files in both layouts, and never to the other tables beside it.
+    """
+    path = table_path(tables_dir, name)
+    return read_stream(spark, f"{path[:-1]}[{path[-1]}]", schema, max_files_per_trigger)
 
 
 def run_until_drained(writer: DataStreamWriter) -> StreamingQuery:
@@ -82,7 +94,9 @@ def overwrite_each_batch(result_path: str):
     """A foreachBatch function that replaces ``result_path`` with the batch.
 
     Used with complete output mode, where every batch is the whole (small) result, so
-    replaying a batch after a failure writes the same table again.
+    replaying a batch after a failure writes the same table again. Call
+    :func:`ensure_result_table` first so that a stream with no input still leaves an
+    (empty) result behind.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -91,6 +105,11 @@ def overwrite_each_batch(result_path: str):
     return write
 
 
+def ensure_result_table(spark: SparkSession, result_path: str, schema: str) -> None:
+    """Creates an empty result table at ``result_path`` unless one is already there."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(result_path)
+
+
 def order_revenue(lines: DataFrame) -> DataFrame:
     """Line revenue per order id: sum of non-null subtotals (null when none), repeated lines counted."""
     return (
