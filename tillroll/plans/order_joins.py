@@ -147,8 +147,8 @@ def sql_customer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Orders are registered as a session view and as a global view, lines as a session
     view; the report reads orders through the global view. Line revenue is aggregated per
-    order before the join, which gives the same sums as joining every line. The views are
-    dropped before returning, so the result is computed first and kept as a small table.
+    order before the join, which gives the same sums as joining every line. The query is
+    analysed while the views exist, so they can be dropped before the result is used.
     """
     tag = uuid.uuid4().hex[:12]
     orders_view, items_view, global_view = f"orders_{tag}", f"items_{tag}", f"orders_g_{tag}"
@@ -172,13 +172,11 @@ def sql_customer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             GROUP BY c.customer_id
             """
         )
-        out = fresh_output_dir(spark, "sql-customer-report")
-        report.write.parquet(out)
     finally:
         spark.catalog.dropTempView(orders_view)
         spark.catalog.dropTempView(items_view)
         spark.catalog.dropGlobalTempView(global_view)
-    return spark.read.parquet(out)
+    return report
 
 
 SQL_CUSTOMER_REPORT_SQL = """

@@ -2,7 +2,7 @@
 
 Order rows arrive as loaded: some orders appear twice as exact copies, dates are text
 in several layouts, statuses vary in case and padding. Each report states how it
-treats those rows. Every report is a lazy DataFrame; nothing is collected.
+treats those rows. Every report is a lazy DataFrame; nothing table-sized is collected.
 """
 
 from __future__ import annotations
