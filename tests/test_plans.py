@@ -40,9 +40,10 @@ def test_small_product_side_is_copied(spark, tables_dir):
     assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
 
 
-def test_positions_use_range_partitioning(spark, tables_dir):
+def test_positions_come_from_the_written_range_partitioned_rows(spark, tables_dir):
     plan = _plan(staff.salary_rank_by_dept(spark, tables_dir))
-    assert "rangepartitioning" in plan.lower()
+    assert "tillroll/positions-" in plan and "tillroll/position-runs-" in plan
+    assert "tillroll/group-value-stats-" in plan
 
 
 def test_aggregations_combine_before_shuffling(spark, tables_dir):

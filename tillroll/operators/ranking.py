@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_small_side
+from tillroll.sources.tables import materialize
 
 
 def _value_order(value: str, descending: bool, nulls_last: bool) -> Column:
@@ -46,12 +47,30 @@ def value_histogram(df: DataFrame, group: str, value: str, descending: bool, nul
 
 
 def attach_by_group_value(df: DataFrame, stats: DataFrame, group: str, value: str) -> DataFrame:
-    """Join per-(group, value) statistics back onto the rows, null-safely."""
-    s = stats.withColumnsRenamed({group: "_g", value: "_v"})
+    """Join per-(group, value) statistics back onto the rows, null-safely.
+
+    The statistics are written once, then copied to the tasks when proven small.
+    """
+    s = materialize(stats.withColumnsRenamed({group: "_g", value: "_v"}), "group-value-stats")
     on = df[group].eqNullSafe(s["_g"]) & df[value].eqNullSafe(s["_v"])
     return join_small_side(df, s, on, "left").drop("_g", "_v")
 
 
+def _range_spread(df: DataFrame, keys: list[Column], label: str) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``keys``, tagged with its task number and row id, and written once.
+
+    Range bounds are drawn from a sample each time a plan runs, so the tagged rows are
+    written to the shared work folder: every later step reads the same task numbers and
+    row ids, however often it is recomputed or whichever executor recomputes it.
+    """
+    tagged = (
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumns({"_part": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
+    )
+    return materialize(tagged, label)
+
+
 def sorted_positions(df: DataFrame, group: str, order: list[Column], name: str = "row_num") -> DataFrame:
     """Adds ``name``: the 1-based position of each row within ``group`` in ``order``.
 
@@ -62,19 +81,17 @@ def sorted_positions(df: DataFrame, group: str, order: list[Column], name: str =
     run's offset. ``order`` must be total within a group (end it with a unique column)
     so that positions are repeatable.
     """
-    keys = [F.col(group).asc_nulls_first(), *order]
-    spread = (
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumns({"_part": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
-    )
+    spread = _range_spread(df, [F.col(group).asc_nulls_first(), *order], "positions")
     runs = spread.groupBy("_part", group).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_len"))
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select(
-        F.col("_part").alias("_rpart"),
-        F.col(group).alias("_rgroup"),
-        "_first",
-        F.coalesce(F.sum("_len").over(earlier), F.lit(0)).alias("_offset"),
+    runs = materialize(
+        runs.select(
+            F.col("_part").alias("_rpart"),
+            F.col(group).alias("_rgroup"),
+            "_first",
+            F.coalesce(F.sum("_len").over(earlier), F.lit(0)).alias("_offset"),
+        ),
+        "position-runs",
     )
     on = (spread["_part"] == runs["_rpart"]) & spread[group].eqNullSafe(runs["_rgroup"])
     placed = join_small_side(spread, runs, on, "inner")
@@ -87,18 +104,20 @@ def running_total(df: DataFrame, group: str, order: list[Column], value: str, na
 
     As in SQL, nulls are skipped and the total is null until the first non-null value.
     Rows are range-partitioned on (group, order) so a hot group spans many tasks; each
-    task sums its run of a group locally, and the runs' totals, a small table, give each
-    run the offset of all earlier runs of the same group. ``order`` must be total within
-    a group.
+    task's run of a group is summed locally, and the runs' totals, a small table, give
+    each run the offset of all earlier runs of the same group. ``order`` must be total
+    within a group.
     """
-    keys = [F.col(group).asc_nulls_first(), *order]
-    spread = df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
-    local_frame = Window.partitionBy("_part", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    spread = _range_spread(df, [F.col(group).asc_nulls_first(), *order], "running-total")
+    local_frame = Window.partitionBy("_part", group).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
     local = spread.withColumn("_local", F.sum(value).over(local_frame))
     runs = spread.groupBy("_part", group).agg(F.sum(value).alias("_run"))
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select(
-        F.col("_part").alias("_rpart"), F.col(group).alias("_rgroup"), F.sum("_run").over(earlier).alias("_offset")
+    runs = materialize(
+        runs.select(
+            F.col("_part").alias("_rpart"), F.col(group).alias("_rgroup"), F.sum("_run").over(earlier).alias("_offset")
+        ),
+        "running-total-runs",
     )
     on = (local["_part"] == runs["_rpart"]) & local[group].eqNullSafe(runs["_rgroup"])
     placed = join_small_side(local, runs, on, "inner")
@@ -106,7 +125,7 @@ def running_total(df: DataFrame, group: str, order: list[Column], value: str, na
         F.col("_offset").isNotNull() | F.col("_local").isNotNull(),
         F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0)),
     )
-    return placed.withColumn(name, total).drop("_part", "_local", "_rpart", "_rgroup", "_offset")
+    return placed.withColumn(name, total).drop("_part", "_seq", "_local", "_rpart", "_rgroup", "_offset")
 
 
 def order_statistics(
@@ -204,7 +223,9 @@ def group_stats_on_rows(df: DataFrame, group: str, aggs: dict[str, Column]) -> D
     The aggregates are computed with a partial (map-side) aggregation, then joined back;
     the per-group table has one row per group and is copied to the tasks when small.
     """
-    stats = df.groupBy(group).agg(*[c.alias(n) for n, c in aggs.items()]).withColumnRenamed(group, "_sg")
+    stats = materialize(
+        df.groupBy(group).agg(*[c.alias(n) for n, c in aggs.items()]).withColumnRenamed(group, "_sg"), "group-stats"
+    )
     on = df[group].eqNullSafe(stats["_sg"])
     return join_small_side(df, stats, on, "left").drop("_sg")
 

@@ -46,3 +46,16 @@ def fresh_output_dir(spark: SparkSession, label: str) -> str:
     each call gets its own folder and never reuses or clears an existing one.
     """
     return f"{shared_work_dir(spark)}/tillroll/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` once to a fresh folder under the shared work folder and returns the written table.
+
+    Used for a side table computed from a large input (a histogram, per-group
+    statistics) that is then both measured and joined: the input is read once, the
+    measurement reads only the written files' metadata, and the lineage of everything
+    built on it starts at the written table, so a lost executor does not recompute it.
+    """
+    path = fresh_output_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
