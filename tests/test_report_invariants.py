@@ -60,6 +60,15 @@ def test_fixed_sample(spark, tables):
     assert all(c <= src[r] for r, c in rows.items())
 
 
+def test_fixed_sample_with_replacement(spark, tables):
+    src = Counter(tuple(r) for r in read_table(spark, tables, "retail_orders").collect())
+    first = Counter(tuple(r) for r in orders.orders_sample_with_replacement(spark, tables).collect())
+    assert sum(first.values()) == 1000
+    assert all(r in src for r in first)
+    again = Counter(tuple(r) for r in orders.orders_sample_with_replacement(spark, tables).collect())
+    assert again == first
+
+
 def test_random_columns(spark, tables):
     rows = staff.staff_random_columns(spark, tables).collect()
     n = len(rows)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.ranking import sorted_positions
+
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int, with_replacement: bool = False) -> DataFrame:
     """About ``fraction`` of the rows; with replacement a row may appear several times (Poisson draws)."""
@@ -25,3 +27,22 @@ def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
     """
     keyed = df.withColumn("_draw", F.rand(seed))
     return keyed.orderBy("_draw").limit(n).drop("_draw")
+
+
+def sample_exact_with_replacement(df: DataFrame, n: int, seed: int) -> DataFrame:
+    """Exactly ``n`` rows drawn with replacement, each draw equally likely to be any row.
+
+    Rows are numbered 1..N (a range-partitioned numbering, written once), ``n`` seeded
+    draws of a number in 1..N are generated in parallel, and the draws are joined to the
+    numbered rows; a row drawn k times appears k times. An empty input gives no rows.
+    """
+    spark = df.sparkSession
+    numbered = sorted_positions(
+        df.withColumns({"_all": F.lit(0), "_id": F.monotonically_increasing_id()}), "_all", [F.col("_id")], "_row"
+    )
+    total = numbered.count()
+    if total == 0:
+        return df.limit(0)
+    draws = spark.range(n).select((F.floor(F.rand(seed) * total) + 1).cast("int").alias("_draw"))
+    picked = draws.join(numbered, draws["_draw"] == numbered["_row"])
+    return picked.select(*df.columns)

@@ -22,7 +22,7 @@ from tillroll.functions.dates import (
 )
 from tillroll.operators.aggregates import bag_counts
 from tillroll.operators.ranking import group_stats_on_rows, sorted_positions
-from tillroll.operators.sampling import sample_exact
+from tillroll.operators.sampling import sample_exact, sample_exact_with_replacement
 from tillroll.sources.tables import read_table
 
 ORDER_COLUMNS = ["order_id", "order_date", "customer_id", "order_status"]
@@ -593,3 +593,8 @@ SELECT customer_id, order_id, first_value(order_id) OVER w AS first_order_id, la
        count(*) OVER (PARTITION BY customer_id) AS customer_orders
 FROM o WINDOW w AS (PARTITION BY customer_id ORDER BY order_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 """
+
+
+def orders_sample_with_replacement(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 7) -> DataFrame:
+    """Exactly ``n`` order rows drawn with replacement with a fixed seed."""
+    return sample_exact_with_replacement(_orders(spark, tables_dir), n, seed)
