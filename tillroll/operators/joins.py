@@ -107,3 +107,18 @@ def band_join(
         raise ValueError(f"band table has more than {max_bands} rows; band joins need a small lookup")
     cond = (F.col(value) >= F.col(low)) & (F.col(value) < F.col(high))
     return df.join(F.broadcast(bands), cond, "inner")
+
+
+def subtract_keeping_copies(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every ``left`` row whose ``columns`` match no ``right`` row, null equal to null; copies kept.
+
+    Unlike EXCEPT (which also removes duplicates) and EXCEPT ALL (which cancels copies
+    one for one), each left copy survives exactly when its value is absent on the right.
+    The right side is reduced to its distinct values before the anti join.
+    """
+    keys = right.select(*[F.col(c).alias(f"_r_{c}") for c in columns]).distinct()
+    cond = None
+    for c in columns:
+        term = left[c].eqNullSafe(keys[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(keys, cond, "left_anti")

@@ -21,6 +21,7 @@ from tillroll.functions.dates import (
     status_key,
 )
 from tillroll.operators.aggregates import bag_counts
+from tillroll.operators.joins import subtract_keeping_copies
 from tillroll.operators.ranking import group_stats_on_rows, sorted_positions
 from tillroll.operators.sampling import sample_exact, sample_exact_with_replacement
 from tillroll.sources.tables import read_table
@@ -598,3 +599,24 @@ FROM o WINDOW w AS (PARTITION BY customer_id ORDER BY order_id ROWS BETWEEN UNBO
 def orders_sample_with_replacement(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 7) -> DataFrame:
     """Exactly ``n`` order rows drawn with replacement with a fixed seed."""
     return sample_exact_with_replacement(_orders(spark, tables_dir), n, seed)
+
+
+def july_not_august_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """July orders (any year) of customers with no August order, every order row kept.
+
+    Customers are compared null-safely through an anti join against the distinct
+    August customers, so repeated July rows all survive.
+    """
+    o = _orders(spark, tables_dir).select("order_id", "customer_id", order_month_number("order_date").alias("_m"))
+    july = o.where(F.col("_m") == "07").drop("_m")
+    august = o.where(F.col("_m") == "08").select("customer_id")
+    return subtract_keeping_copies(july, august, ["customer_id"])
+
+
+JULY_NOT_AUGUST_ORDERS_SQL = r"""
+WITH m AS (SELECT order_id, customer_id,
+                  CASE WHEN regexp_matches(trim(order_date), '^\d{4}-\d{2}') THEN substr(trim(order_date), 6, 2) END AS month
+           FROM retail_orders)
+SELECT order_id, customer_id FROM m j
+WHERE month = '07' AND NOT EXISTS (SELECT 1 FROM m a WHERE a.month = '08' AND a.customer_id IS NOT DISTINCT FROM j.customer_id)
+"""

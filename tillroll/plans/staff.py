@@ -240,8 +240,8 @@ def staff_sample_by_state(spark: SparkSession, tables_dir: str, seed: int = 0) -
 
 def salary_age_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row-wise larger and smaller of salary and age, skipping a null argument."""
-    return _staff(spark, tables_dir).select(
-        "emp_id", F.greatest("salary", "age").alias("greatest"), F.least("salary", "age").alias("least")
+    return _staff(spark, tables_dir).selectExpr(
+        "emp_id", "greatest(salary, age) AS greatest", "least(salary, age) AS least"
     )
 
 
