@@ -158,14 +158,17 @@ def test_write_modes_sequence(spark, tables_dir):
 
 def test_catalog_table_overwrite_leaves_one_copy(spark, tables_dir):
     out = exports.orders_catalog_table(spark, tables_dir)
-    assert out.count() == read_table(spark, tables_dir, "retail_orders").count()
+    orders = read_table(spark, tables_dir, "retail_orders").withColumn("order_status", F.upper(F.trim("order_status")))
+    assert out.exceptAll(orders).count() == 0 and orders.exceptAll(out).count() == 0
 
 
 def test_partitioned_read_prunes_folders(spark, tables_dir):
     out = exports.partitioned_orders_read(spark, tables_dir)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "CLOSED" in plan
-    assert out.where(F.col("order_status") != "CLOSED").count() == 0
+    orders = read_table(spark, tables_dir, "retail_orders").withColumn("order_status", F.upper(F.trim("order_status")))
+    closed = orders.where(F.col("order_status") == "CLOSED")
+    assert out.exceptAll(closed).count() == 0 and closed.exceptAll(out).count() == 0
 
 
 def test_lines_by_order_layout(spark, tables_dir, scratch):
