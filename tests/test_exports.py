@@ -176,6 +176,13 @@ def test_lines_by_order_layout(spark, tables_dir, scratch):
     report = {r["layout"]: (r["rows"], r["files"]) for r in exports.write_lines_by_order(lines, scratch).collect()}
     assert report["by_order"][0] == report["compacted"][0] == lines.count()
     assert report["compacted"][1] <= report["by_order"][1]
+    import pyarrow.parquet as pq
+
+    for f in os.listdir(f"{scratch}/by_order"):
+        if f.endswith(".parquet"):
+            t = pq.read_table(f"{scratch}/by_order/{f}", columns=["order_id", "item_id"]).to_pylist()
+            keys = [(r["order_id"] is not None, r["order_id"] or 0, r["item_id"]) for r in t]
+            assert keys == sorted(keys)
     back = spark.read.parquet(f"{scratch}/by_order").withColumn("f", F.input_file_name())
     assert back.groupBy("order_id").agg(F.count_distinct("f").alias("n")).where("n > 1").count() == 0
 
