@@ -49,3 +49,13 @@ def test_positions_come_from_the_written_range_partitioned_rows(spark, tables_di
 def test_aggregations_combine_before_shuffling(spark, tables_dir):
     plan = _plan(order_lines.order_revenue_and_lines(spark, tables_dir))
     assert "partial_sum" in plan and "partial_count" in plan
+
+
+def test_bucketed_tables_join_without_shuffle(spark, tables_dir):
+    # Keep the planner from copying either side so the bucketed join itself is visible.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(order_joins.order_lines_bucketed_join(spark, tables_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange" not in plan

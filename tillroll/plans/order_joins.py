@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import status_key
 from tillroll.operators.joins import cogroup_lists, join_small_side, presence_flag
 from tillroll.operators.ranking import running_total
+from tillroll.sources import sinks
 from tillroll.sources.tables import fresh_output_dir, read_table
 
 
@@ -251,3 +252,24 @@ SELECT customer_id, order_id, order_revenue,
        sum(order_revenue) OVER (PARTITION BY customer_id ORDER BY order_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_revenue
 FROM j
 """
+
+
+def order_lines_bucketed_join(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
+    """Order lines matched to their order's customer through tables bucketed on order id.
+
+    Orders and lines are each saved once as catalog tables bucketed and sorted on
+    ``order_id`` in the same number of buckets; every later join on ``order_id`` reads
+    matching buckets side by side, without shuffling either table. The result has the
+    rows of the plain inner join: order id, item id, customer id and subtotal.
+    """
+    tag = uuid.uuid4().hex[:12]
+    orders_table, lines_table = f"orders_by_order_{tag}", f"lines_by_order_{tag}"
+    orders = _orders(spark, tables_dir).select("order_id", "customer_id").where(F.col("order_id").isNotNull())
+    lines = _items(spark, tables_dir).select("order_id", "item_id", "subtotal").where(F.col("order_id").isNotNull())
+    sinks.save_bucketed(orders, orders_table, fresh_output_dir(spark, "orders-by-order"), "order_id", buckets)
+    sinks.save_bucketed(lines, lines_table, fresh_output_dir(spark, "lines-by-order"), "order_id", buckets)
+    joined = spark.table(orders_table).join(spark.table(lines_table), "order_id")
+    return joined.select("order_id", "item_id", "customer_id", "subtotal")
+
+
+ORDER_LINES_BUCKETED_JOIN_SQL = ORDER_CUSTOMER_SUBTOTALS_SQL

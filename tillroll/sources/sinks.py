@@ -106,3 +106,22 @@ def insert_into(df: DataFrame, table: str, overwrite: bool = False) -> None:
 def file_count(df: DataFrame) -> DataFrame:
     """One row, one column ``files``: how many distinct files the rows of ``df`` were read from."""
     return df.select(F.input_file_name().alias("_f")).agg(F.count_distinct("_f").alias("files"))
+
+
+def save_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int, mode: str = "overwrite") -> None:
+    """Saves a catalog table hash-bucketed and sorted on ``key``, one file per bucket.
+
+    Rows are first hash-partitioned on ``key`` into ``buckets`` tasks, the same hash the
+    bucketed writer uses, so each task writes exactly one bucket's file. Two tables
+    bucketed the same way on their join key join without shuffling either side: the
+    planner reads matching buckets together.
+    """
+    (
+        df.repartition(buckets, key)
+        .write.mode(mode)
+        .format("parquet")
+        .option("path", path)
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .saveAsTable(table)
+    )
