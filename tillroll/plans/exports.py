@@ -1,14 +1,13 @@
 """Jobs that load raw exports and publish tables and files, each reading its output back.
 
-File outputs go to folders under the session's shared work folder (see
-:func:`tillroll.sources.tables.shared_work_dir`). Table-like outputs that a rerun must
-replace use a stable folder per input and overwrite it; one-off publications use a
-fresh folder per call, because the returned DataFrame reads the files lazily.
+File outputs go to new folders under the session's shared work folder (see
+:func:`tillroll.sources.tables.fresh_output_dir`), one per call: a rerun writes and
+returns a new table instead of appending to or deleting an earlier one, and the
+returned DataFrame, which reads the files lazily, keeps its files.
 """
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -25,12 +24,7 @@ from tillroll.sources.exports import (
     parse_product_export,
     valid_rows,
 )
-from tillroll.sources.tables import fresh_output_dir, read_table, shared_work_dir
-
-
-def _stable_dir(spark: SparkSession, job: str, source: str) -> str:
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return f"{shared_work_dir(spark)}/tillroll/{job}/{digest}"
+from tillroll.sources.tables import fresh_output_dir, read_table
 
 
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,19 +37,19 @@ def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_order_export(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Parses order export lines and replaces the orders and quarantine tables.
+    """Parses order export lines into a new orders table and a new quarantine table.
 
     Valid lines become distinct typed orders; invalid lines are kept once each with the
-    reason they failed. Both tables are overwritten, so rerunning gives the same tables.
+    reason they failed. Loading the same lines again gives the same tables.
     """
     parsed = parse_order_export(lines, strict_customer=True)
-    valid_rows(parsed, ORDER_EXPORT_FIELDS).distinct().write.mode("overwrite").parquet(table_path)
-    invalid_rows(parsed).distinct().write.mode("overwrite").parquet(quarantine_path)
+    valid_rows(parsed, ORDER_EXPORT_FIELDS).distinct().write.mode("error").parquet(table_path)
+    invalid_rows(parsed).distinct().write.mode("error").parquet(quarantine_path)
 
 
 def orders_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw order export loaded into a typed, deduplicated orders table (invalid lines quarantined)."""
-    base = _stable_dir(spark, "orders-export", tables_dir)
+    base = fresh_output_dir(spark, "orders-export")
     load_order_export(read_table(spark, tables_dir, "orders_csv"), f"{base}/orders", f"{base}/quarantine")
     return spark.read.schema(ORDER_EXPORT_SCHEMA).parquet(f"{base}/orders")
 
@@ -64,13 +58,13 @@ def load_product_export(lines: DataFrame, table_path: str, quarantine_path: str)
     """Parses product export lines (quoted commas honoured) into a products table and a quarantine table."""
     parsed = parse_product_export(lines)
     columns = ["product_id", "category_id", "product_name", "product_description", "product_price", "product_image"]
-    valid_rows(parsed, columns).write.mode("overwrite").parquet(table_path)
-    invalid_rows(parsed).write.mode("overwrite").parquet(quarantine_path)
+    valid_rows(parsed, columns).write.mode("error").parquet(table_path)
+    invalid_rows(parsed).write.mode("error").parquet(quarantine_path)
 
 
 def products_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw product export as typed products; empty prices are null, malformed lines quarantined."""
-    base = _stable_dir(spark, "products-export", tables_dir)
+    base = fresh_output_dir(spark, "products-export")
     load_product_export(read_table(spark, tables_dir, "products_csv"), f"{base}/products", f"{base}/quarantine")
     return spark.read.parquet(f"{base}/products").select("product_id", "category_id", "product_name", "product_price")
 
@@ -91,29 +85,30 @@ def all_orders_union(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def publish_status_counts(lines: DataFrame, out_dir: str) -> None:
+def publish_status_counts(lines: DataFrame, out_dir: str, mode: str = "error") -> None:
     """Counts valid export orders per status and publishes them in three layouts.
 
     ``orders``: the valid orders as Parquet with one folder per status;
     ``counts_csv``: CSV with a header in four files; ``counts_gz``: one gzip text file of
-    status and count joined by a tab. Existing folders are overwritten.
+    status and count joined by a tab. ``mode`` says what happens to existing folders.
 
     The export is parsed once, into the orders folder; the counts are then taken from
     that folder, where counting rows per status reads no column data.
     """
     spark = lines.sparkSession
     orders = valid_rows(parse_order_export(lines, strict_customer=False), ORDER_EXPORT_FIELDS)
-    sinks.write_partitioned_parquet(orders, f"{out_dir}/orders", ["order_status"])
+    sinks.write_partitioned_parquet(orders, f"{out_dir}/orders", ["order_status"], mode=mode)
     published = spark.read.schema(ORDER_EXPORT_SCHEMA).parquet(f"{out_dir}/orders")
     counts = published.groupBy("order_status").agg(F.count(F.lit(1)).alias("count"))
-    sinks.write_csv(counts, f"{out_dir}/counts_csv", files=4)
-    sinks.write_gzip_text(counts, f"{out_dir}/counts_gz", ["order_status", "count"])
+    sinks.write_csv(counts, f"{out_dir}/counts_csv", files=4, mode=mode)
+    sinks.write_gzip_text(counts, f"{out_dir}/counts_gz", ["order_status", "count"], mode=mode)
 
 
 def order_status_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid export orders counted per status, as read back from the published CSV."""
     out = fresh_output_dir(spark, "order-status-export")
-    publish_status_counts(read_table(spark, tables_dir, "orders_csv"), out)
+    # The folder is new; overwrite only says that a rerun into it would replace the layouts.
+    publish_status_counts(read_table(spark, tables_dir, "orders_csv"), out, mode="overwrite")
     return sinks.read_csv(spark, f"{out}/counts_csv", "order_status string, count bigint")
 
 
@@ -210,10 +205,10 @@ def write_lines_by_order(lines: DataFrame, out_dir: str, compact_factor: int = 4
     """
     spark = lines.sparkSession
     by_order = lines.repartition("order_id").sortWithinPartitions("order_id", "item_id")
-    by_order.write.mode("overwrite").parquet(f"{out_dir}/by_order")
+    by_order.write.mode("error").parquet(f"{out_dir}/by_order")
     written = spark.read.schema(lines.schema).parquet(f"{out_dir}/by_order")
     files = sinks.file_count(written).first()["files"]
-    written.coalesce(max(1, files // compact_factor)).write.mode("overwrite").parquet(f"{out_dir}/compacted")
+    written.coalesce(max(1, files // compact_factor)).write.mode("error").parquet(f"{out_dir}/compacted")
     reports = []
     for layout in ("by_order", "compacted"):
         back = spark.read.schema(lines.schema).parquet(f"{out_dir}/{layout}")

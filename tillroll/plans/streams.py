@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.tables import read_table, shared_work_dir
+from tillroll.sources.tables import fresh_output_dir, read_table, shared_work_dir
 from tillroll.streaming.jobs import (
     EXPORT_LINES_SCHEMA,
     ORDERS_SCHEMA,
@@ -68,8 +68,9 @@ def monthly_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     micro-batch joins against one row per order instead of rescanning every line.
     """
     base = _job_dir(spark, "monthly-revenue-stream", tables_dir)
-    order_revenue(read_table(spark, tables_dir, "order_items")).write.mode("overwrite").parquet(f"{base}/order_revenue")
-    revenue_per_order = spark.read.parquet(f"{base}/order_revenue")
+    revenue_path = fresh_output_dir(spark, "order-revenue")
+    order_revenue(read_table(spark, tables_dir, "order_items")).write.parquet(revenue_path)
+    revenue_per_order = spark.read.parquet(revenue_path)
     orders = read_table_stream(spark, tables_dir, "retail_orders", ORDERS_SCHEMA)
     ensure_result_table(spark, f"{base}/result", "month string, revenue double")
     writer = (

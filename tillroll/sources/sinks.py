@@ -1,8 +1,9 @@
 """File and catalog sinks, each with the matching reader for a round trip.
 
 Writers take an explicit output path and use Spark's DataFrame writers, so they work
-the same on a local folder or on shared cluster storage. Readers always declare the
-schema instead of inferring it.
+the same on a local folder or on shared cluster storage. By default a writer refuses a
+path that already exists; replacing or appending is the caller's explicit choice.
+Readers always declare the schema instead of inferring it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ class FormatUnavailableError(RuntimeError):
     """A requested file format has no data source installed in this Spark deployment."""
 
 
-def write_csv(df: DataFrame, path: str, files: int, header: bool = True, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, files: int, header: bool = True, mode: str = "error") -> None:
     """CSV with a header in exactly ``files`` parts (a round-robin shuffle into that many partitions)."""
     df.repartition(files).write.mode(mode).option("header", header).csv(path)
 
@@ -28,7 +29,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType, header: b
     return spark.read.schema(schema).option("header", header).csv(path)
 
 
-def write_gzip_text(df: DataFrame, path: str, columns: Sequence[str], sep: str = "\t", mode: str = "overwrite") -> None:
+def write_gzip_text(df: DataFrame, path: str, columns: Sequence[str], sep: str = "\t", mode: str = "error") -> None:
     """One gzip text file of ``columns`` joined by ``sep``.
 
     Everything funnels through one task, so this is meant for small results such as
@@ -42,13 +43,13 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def write_text_parts(df: DataFrame, path: str, columns: Sequence[str], parts: int, sep: str = ",", mode: str = "overwrite") -> None:
+def write_text_parts(df: DataFrame, path: str, columns: Sequence[str], parts: int, sep: str = ",", mode: str = "error") -> None:
     """Delimited text lines in ``parts`` files."""
     lines = df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in columns]).alias("value"))
     lines.repartition(parts).write.mode(mode).text(path)
 
 
-def write_partitioned_parquet(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite", compression: str = "snappy") -> None:
+def write_partitioned_parquet(df: DataFrame, path: str, by: Sequence[str], mode: str = "error", compression: str = "snappy") -> None:
     """Parquet with one folder per value of ``by``; readers filtering on ``by`` skip other folders."""
     df.write.mode(mode).option("compression", compression).partitionBy(*by).parquet(path)
 
@@ -68,7 +69,7 @@ def read_sequence_file(spark: SparkSession, path: str, key: str = "key", value:
     return spark.createDataFrame(pairs, f"`{key}` string, `{value}` string")
 
 
-def write_format(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", **options: str) -> None:
+def write_format(df: DataFrame, path: str, fmt: str, mode: str = "error", **options: str) -> None:
     """Writes ``df`` in a named format (parquet, orc, json, csv, avro, ...).
 
     Raises :class:`FormatUnavailableError` naming the format when no data source for it
@@ -90,7 +91,7 @@ def read_format(spark: SparkSession, path: str, fmt: str, schema: str | StructTy
     return spark.read.format(fmt).schema(schema).options(**options).load(path)
 
 
-def save_as_table(df: DataFrame, table: str, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+def save_as_table(df: DataFrame, table: str, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:
     """Saves a catalog table whose files live at ``path`` (an external table; no metastore service needed)."""
     writer = df.write.mode(mode).format("parquet").option("path", path)
     if partition_by:
@@ -108,7 +109,7 @@ def file_count(df: DataFrame) -> DataFrame:
     return df.select(F.input_file_name().alias("_f")).agg(F.count_distinct("_f").alias("files"))
 
 
-def save_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int, mode: str = "overwrite") -> None:
+def save_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int, mode: str = "error") -> None:
     """Saves a catalog table hash-bucketed and sorted on ``key``, one file per bucket.
 
     Rows are first hash-partitioned on ``key`` into ``buckets`` tasks, the same hash the
