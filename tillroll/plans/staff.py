@@ -2,7 +2,8 @@
 
 Departments are few and skewed, so per-department statistics never rely on a window
 that holds a whole department in one task: group statistics are aggregated and joined
-back, rank statistics come from per-(department, salary) histograms, and neighbour
+back, rank statistics come from per-(department, salary) histograms, positions from a
+range-partitioned sort that spreads a large department over many tasks, and neighbour
 lookups are equi-joins on (department, position). A null department is one group and
 null salaries tie with each other.
 """
