@@ -270,3 +270,30 @@ def test_running_total_over_a_hot_group(spark):
     assert got.keys() == want.keys()
     for k, w in want.items():
         assert (got[k] is None and (w is None or math.isnan(w))) or math.isclose(got[k], w)
+
+
+def test_hot_keys_are_split_off(spark):
+    from tillroll.operators.joins import join_splitting_hot_keys
+
+    # Made-up facts: key 1 holds about a third of the rows, key None a few, the rest spread out.
+    facts = spark.createDataFrame(
+        [(i, 1 if i % 3 == 0 else (None if i % 97 == 0 else i % 50)) for i in range(6000)], "id bigint, k bigint"
+    )
+    dims = spark.createDataFrame([(k, f"name{k}") for k in range(0, 40)], "k bigint, name string")
+    for how in ("inner", "left"):
+        split = join_splitting_hot_keys(facts, dims, "k", how, sample_fraction=0.2)
+        plain = facts.join(dims, "k", how)
+        assert Counter(map(tuple, split.select("id", "k", "name").collect())) == Counter(
+            map(tuple, plain.select("id", "k", "name").collect())
+        )
+    plan = join_splitting_hot_keys(facts, dims, "k", "inner", sample_fraction=0.2)._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "BroadcastHashJoin" in plan
+
+
+def test_large_side_falls_back_to_hot_key_split(spark):
+    facts = spark.createDataFrame([(i, 1 if i % 2 else i % 10) for i in range(2000)], "id bigint, k bigint")
+    dims = spark.createDataFrame([(k, f"name{k}") for k in range(10)], "k bigint, name string")
+    out = join_small_side(facts, dims, "k", "left", max_rows=5)
+    assert Counter(map(tuple, out.select("id", "k", "name").collect())) == Counter(
+        map(tuple, facts.join(dims, "k", "left").select("id", "k", "name").collect())
+    )

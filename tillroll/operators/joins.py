@@ -30,17 +30,55 @@ def join_small_side(
     """Join ``big`` to ``small``, copying ``small`` to every task when its size is proven small.
 
     A broadcast join never shuffles ``big``, so a hot key on the big side cannot
-    overload one task. When ``small`` is larger than ``max_rows`` the join is left to
-    the planner (sort-merge, with adaptive skew splitting). Only left-preserving and
-    inner joins may copy the right side.
+    overload one task. When ``small`` is larger than ``max_rows`` and the join is on one
+    named key, hot keys are split off (:func:`join_splitting_hot_keys`); otherwise the
+    join is left to the planner (sort-merge, with adaptive skew splitting). Only
+    left-preserving and inner joins may copy the right side.
     """
-    if how in ("inner", "left", "left_outer", "left_semi", "left_anti", "semi", "anti") and has_at_most(
-        small, max_rows
-    ):
-        small = F.broadcast(small)
+    copyable = how in ("inner", "left", "left_outer", "left_semi", "left_anti", "semi", "anti")
+    if copyable and has_at_most(small, max_rows):
+        return big.join(F.broadcast(small), on, how)
+    if isinstance(on, str) and how in ("inner", "left", "left_outer"):
+        return join_splitting_hot_keys(big, small, on, how, max_rows=max_rows)
     return big.join(small, on, how)
 
 
+def join_splitting_hot_keys(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_share: float = 0.01,
+    sample_fraction: float = 0.01,
+    seed: int = 0,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Equi-join on ``key`` that sends the rows of hot keys through a broadcast.
+
+    A key is hot when it holds at least ``hot_share`` of a seeded sample of ``big``;
+    there are at most ``1 / hot_share`` such keys, so their list is small. ``big`` rows
+    with a hot key join the matching ``small`` rows copied to every task (after a size
+    check), so a key holding a third of all rows is spread over every task that read
+    it; all other rows take the planner's shuffled join. The two parts are unioned.
+    Inner and left joins only.
+    """
+    sample = big.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
+    sampled = sample.count()
+    if sampled == 0:
+        return big.join(small, key, how)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = [r[key] for r in counts.where(F.col("_n") >= hot_share * sampled).select(key).collect()]
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_small = small.where(is_hot)
+    if not has_at_most(hot_small, max_rows):
+        return big.join(small, key, how)
+    hot_part = big.where(is_hot).join(F.broadcast(hot_small), key, how)
+    cold_part = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)
+
+
 def presence_flag(left: DataFrame, right: DataFrame, key: str, flag: str) -> DataFrame:
     """Every ``left`` row once, with ``flag`` true when ``right`` has a row with the same non-null key.
 
