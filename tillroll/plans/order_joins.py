@@ -273,3 +273,38 @@ def order_lines_bucketed_join(spark: SparkSession, tables_dir: str, buckets: int
 
 
 ORDER_LINES_BUCKETED_JOIN_SQL = ORDER_CUSTOMER_SUBTOTALS_SQL
+
+
+def category_customer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct known customers buying in each product category, with their order lines.
+
+    Lines meet the product table through a size-checked copy, are reduced to distinct
+    (order, category) pairs, then meet the orders; the busiest product and account are
+    combined in each task before any shuffle. Lines of missing products or orders, and
+    null categories or customers, are left out.
+    """
+    products = read_table(spark, tables_dir, "products").where(F.col("category_id").isNotNull()).select(
+        "product_id", "category_id"
+    )
+    lines = _items(spark, tables_dir).where(F.col("order_id").isNotNull()).select("order_id", "product_id")
+    per_order = (
+        join_small_side(lines, products, "product_id", "inner")
+        .groupBy("order_id", "category_id")
+        .agg(F.count(F.lit(1)).alias("_lines"))
+    )
+    orders = _orders(spark, tables_dir).where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
+    # Repeated order rows would multiply lines; one row per (order, customer) keeps each line once.
+    orders = orders.distinct()
+    bought = per_order.join(orders, "order_id")
+    return bought.groupBy("category_id").agg(
+        F.count_distinct("customer_id").alias("customers"), F.sum("_lines").alias("lines")
+    )
+
+
+CATEGORY_CUSTOMER_COUNTS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id FROM retail_orders WHERE customer_id IS NOT NULL)
+SELECT p.category_id, count(DISTINCT o.customer_id) AS customers, count(*) AS lines
+FROM order_items i JOIN products p ON p.product_id = i.product_id JOIN o ON o.order_id = i.order_id
+WHERE p.category_id IS NOT NULL
+GROUP BY p.category_id
+"""
