@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import sorted_positions
+from tillroll.sources.tables import materialize
+
+# A row id from monotonically_increasing_id holds the task number above this bit.
+_TASK_SHIFT = 33
 
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int, with_replacement: bool = False) -> DataFrame:
@@ -32,17 +35,26 @@ def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
 def sample_exact_with_replacement(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` rows drawn with replacement, each draw equally likely to be any row.
 
-    Rows are numbered 1..N (a range-partitioned numbering, written once), ``n`` seeded
-    draws of a number in 1..N are generated in parallel, and the draws are joined to the
+    Rows are numbered 1..N without sorting: each row's id encodes its task and its place
+    in that task, the rows with their ids are written once so the numbers never change,
+    and per-task row counts (one small row per task) give each task's offset. ``n``
+    seeded draws of a number in 1..N are generated in parallel and joined to the
     numbered rows; a row drawn k times appears k times. An empty input gives no rows.
     """
     spark = df.sparkSession
-    numbered = sorted_positions(
-        df.withColumns({"_all": F.lit(0), "_id": F.monotonically_increasing_id()}), "_all", [F.col("_id")], "_row"
-    )
-    total = numbered.count()
+    tagged = materialize(df.withColumn("_id", F.monotonically_increasing_id()), "sample-rows")
+    task = F.shiftright(F.col("_id"), _TASK_SHIFT)
+    place = F.col("_id").bitwiseAND((1 << _TASK_SHIFT) - 1)
+    sizes = tagged.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_len"))
+    # One row per task, so this window and the copy below stay small.
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_task", "_len", F.coalesce(F.sum("_len").over(earlier), F.lit(0)).alias("_offset"))
+    total = offsets.agg(F.sum("_len")).first()[0] or 0
     if total == 0:
         return df.limit(0)
-    draws = spark.range(n).select((F.floor(F.rand(seed) * total) + 1).cast("int").alias("_draw"))
+    numbered = tagged.join(F.broadcast(offsets), task == offsets["_task"]).withColumn(
+        "_row", F.col("_offset") + place + 1
+    )
+    draws = spark.range(n).select((F.floor(F.rand(seed) * total) + 1).cast("long").alias("_draw"))
     picked = draws.join(numbered, draws["_draw"] == numbered["_row"])
     return picked.select(*df.columns)
