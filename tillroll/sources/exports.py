@@ -3,9 +3,10 @@
 The shop's exports are headerless CSV text with the usual defects: a header line,
 blank lines, too few or too many fields, non-numeric ids, fields wrapped in double
 quotes (with ``""`` standing for one quote), and trailing carriage returns. Parsing
-stays inside Catalyst: the field count comes from counting the commas outside quoted
-sections, and the values from ``from_csv`` with CSV quoting rules and a declared
-schema of text columns, which are then typed with ``try_cast``. Invalid lines are not
+stays inside Catalyst: whether a line is valid is one regular expression per rule over
+the raw line (field count from the commas outside quoted sections), and the values come
+from ``from_csv`` with CSV quoting rules and a declared schema of text columns, typed
+with ``try_cast``. Invalid lines are not
 dropped silently; they carry a ``reason`` so a job can quarantine them.
 """
 
@@ -123,8 +124,10 @@ def parse_product_export(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def valid_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """The parsed lines that passed every rule, as the given typed columns."""
     return parsed.where(F.col("reason").isNull()).select(*columns)
 
 
 def invalid_rows(parsed: DataFrame) -> DataFrame:
+    """The lines that failed a rule, as written, with the first rule they failed."""
     return parsed.where(F.col("reason").isNotNull()).select("line", "reason")

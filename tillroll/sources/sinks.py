@@ -26,6 +26,7 @@ def write_csv(df: DataFrame, path: str, files: int, header: bool = True, mode: s
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType, header: bool = True) -> DataFrame:
+    """CSV files read with a declared schema; ``header`` says whether each file starts with one."""
     return spark.read.schema(schema).option("header", header).csv(path)
 
 
@@ -40,6 +41,7 @@ def write_gzip_text(df: DataFrame, path: str, columns: Sequence[str], sep: str =
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as one ``value`` column, one row per line."""
     return spark.read.text(path)
 
 
@@ -65,6 +67,7 @@ def write_sequence_file(df: DataFrame, path: str, key: str, value: str) -> None:
 
 
 def read_sequence_file(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:
+    """A SequenceFile of text pairs as a two-column DataFrame."""
     pairs = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.Text")
     return spark.createDataFrame(pairs, f"`{key}` string, `{value}` string")
 
@@ -88,6 +91,7 @@ def write_format(df: DataFrame, path: str, fmt: str, mode: str = "error", **opti
 
 
 def read_format(spark: SparkSession, path: str, fmt: str, schema: str | StructType, **options: str) -> DataFrame:
+    """Files of a named format read with a declared schema."""
     return spark.read.format(fmt).schema(schema).options(**options).load(path)
 
 
