@@ -34,6 +34,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Parses ``argv`` and lists the reports or runs one; returns the exit status."""
     parser = argparse.ArgumentParser(prog="tillroll", description="Retail and staff reports on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the report names")
