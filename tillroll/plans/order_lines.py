@@ -529,3 +529,76 @@ SELECT category_id, product_id, revenue, CASE WHEN total <> 0 THEN revenue / tot
        CASE WHEN total <> 0 THEN cum / total END AS cumulative_share
 FROM w
 """
+
+
+def product_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, how often and by how much the unit price charged differs from the list price.
+
+    Lines with a usable unit price meet their product's list price through a size-checked
+    copy of the product table. ``repriced_lines`` counts lines more than half a cent off
+    the list price; ``avg_difference`` is the mean of charged minus list price.
+    """
+    products = (
+        read_table(spark, tables_dir, "products")
+        .where(F.col("product_price").isNotNull())
+        .select("product_id", F.col("product_price").cast("double").alias("_list"))
+    )
+    lines = _items(spark, tables_dir).select(
+        "product_id", usable(F.col("product_price").cast("double")).alias("_paid")
+    ).where(F.col("_paid").isNotNull())
+    joined = join_small_side(lines, products, "product_id", "inner")
+    diff = F.col("_paid") - F.col("_list")
+    return joined.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.abs(diff) > 0.005).alias("repriced_lines"),
+        F.avg(diff).alias("avg_difference"),
+    )
+
+
+PRODUCT_PRICE_DRIFT_SQL = """
+WITH j AS (
+  SELECT i.product_id, CAST(i.product_price AS DOUBLE) - CAST(p.product_price AS DOUBLE) AS d
+  FROM order_items i JOIN products p ON p.product_id = i.product_id
+  WHERE i.product_price IS NOT NULL AND NOT isnan(i.product_price) AND p.product_price IS NOT NULL
+)
+SELECT product_id, count(*) AS lines, count(*) FILTER (WHERE abs(d) > 0.005) AS repriced_lines, avg(d) AS avg_difference
+FROM j GROUP BY product_id
+"""
+
+
+def subtotal_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines whose subtotal is more than half a cent away from quantity times unit price.
+
+    Only lines with all three values present (and no NaN) are checked; negative
+    quantities (returns) are checked like any other.
+    """
+    q = F.col("quantity").cast("double")
+    p = F.col("product_price").cast("double")
+    s = F.col("subtotal").cast("double")
+    lines = _items(spark, tables_dir).where(
+        q.isNotNull() & usable(p).isNotNull() & usable(s).isNotNull()
+    )
+    expected = q * p
+    return lines.where(F.abs(s - expected) > 0.005).select(
+        "item_id",
+        "order_id",
+        "quantity",
+        "product_price",
+        "subtotal",
+        expected.alias("expected_subtotal"),
+        (s - expected).alias("difference"),
+    )
+
+
+SUBTOTAL_MISMATCHES_SQL = """
+WITH l AS (
+  SELECT item_id, order_id, quantity, product_price, subtotal,
+         CAST(quantity AS DOUBLE) * CAST(product_price AS DOUBLE) AS expected_subtotal
+  FROM order_items
+  WHERE quantity IS NOT NULL AND product_price IS NOT NULL AND NOT isnan(product_price)
+    AND subtotal IS NOT NULL AND NOT isnan(subtotal)
+)
+SELECT item_id, order_id, quantity, product_price, subtotal, expected_subtotal,
+       CAST(subtotal AS DOUBLE) - expected_subtotal AS difference
+FROM l WHERE abs(CAST(subtotal AS DOUBLE) - expected_subtotal) > 0.005
+"""

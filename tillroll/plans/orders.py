@@ -620,3 +620,44 @@ WITH m AS (SELECT order_id, customer_id,
 SELECT order_id, customer_id FROM m j
 WHERE month = '07' AND NOT EXISTS (SELECT 1 FROM m a WHERE a.month = '08' AND a.customer_id IS NOT DISTINCT FROM j.customer_id)
 """
+
+
+def late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders dated earlier than the order with the next lower id, and by how many days.
+
+    Order ids rise with time, so an order dated before its predecessor arrived late.
+    Distinct orders with a usable date are numbered in id order by a range-partitioned
+    sort over the whole table (no single task holds it all) and each is compared with
+    the one numbered just before it by an equi-join on the position.
+    """
+    o = (
+        _orders(spark, tables_dir)
+        .dropDuplicates(["order_id"])
+        .select("order_id", order_day("order_date").alias("order_day"))
+        .where(F.col("order_day").isNotNull())
+        .withColumn("_all", F.lit(0))
+    )
+    placed = sorted_positions(o, "_all", [F.col("order_id").asc()], name="_pos")
+    prev = placed.select(
+        (F.col("_pos") + 1).alias("_next"),
+        F.col("order_id").alias("previous_order_id"),
+        F.col("order_day").alias("previous_day"),
+    )
+    joined = placed.join(prev, placed["_pos"] == prev["_next"])
+    return joined.where(F.col("order_day") < F.col("previous_day")).select(
+        "order_id",
+        "order_day",
+        "previous_order_id",
+        "previous_day",
+        F.date_diff("previous_day", "order_day").alias("days_earlier"),
+    )
+
+
+LATE_ORDERS_SQL = f"""
+WITH d AS (SELECT DISTINCT order_id, {_ORDER_DAY_SQL} AS order_day FROM retail_orders),
+v AS (SELECT order_id, order_day FROM d WHERE order_day IS NOT NULL),
+l AS (SELECT order_id, order_day, lag(order_id) OVER (ORDER BY order_id) AS previous_order_id,
+             lag(order_day) OVER (ORDER BY order_id) AS previous_day FROM v)
+SELECT order_id, order_day, previous_order_id, previous_day, CAST(previous_day - order_day AS INTEGER) AS days_earlier
+FROM l WHERE order_day < previous_day
+"""
