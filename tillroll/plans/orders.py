@@ -622,13 +622,14 @@ WHERE month = '07' AND NOT EXISTS (SELECT 1 FROM m a WHERE a.month = '08' AND a.
 """
 
 
-def late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders dated earlier than the order with the next lower id, and by how many days.
-
-    Order ids rise with time, so an order dated before its predecessor arrived late.
-    Distinct orders with a usable date are numbered in id order by a range-partitioned
-    sort over the whole table (no single task holds it all) and each is compared with
-    the one numbered just before it by an equi-join on the position.
+def late_orders(spark: SparkSession, tables_dir: str, min_days: int = 2) -> DataFrame:
+    """Orders dated at least ``min_days`` days before the order with the next lower id.
+
+    Order ids rise with time, so an order dated well before its predecessor arrived
+    late; a one-day step back is ordinary for orders placed around midnight, hence the
+    default of two days. Distinct orders with a usable date are numbered in id order by
+    a range-partitioned sort over the whole table (no single task holds it all) and each
+    is compared with the one numbered just before it by an equi-join on the position.
     """
     o = (
         _orders(spark, tables_dir)
@@ -644,7 +645,7 @@ def late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("order_day").alias("previous_day"),
     )
     joined = placed.join(prev, placed["_pos"] == prev["_next"])
-    return joined.where(F.col("order_day") < F.col("previous_day")).select(
+    return joined.where(F.date_diff("previous_day", "order_day") >= min_days).select(
         "order_id",
         "order_day",
         "previous_order_id",
@@ -659,5 +660,5 @@ v AS (SELECT order_id, order_day FROM d WHERE order_day IS NOT NULL),
 l AS (SELECT order_id, order_day, lag(order_id) OVER (ORDER BY order_id) AS previous_order_id,
              lag(order_day) OVER (ORDER BY order_id) AS previous_day FROM v)
 SELECT order_id, order_day, previous_order_id, previous_day, CAST(previous_day - order_day AS INTEGER) AS days_earlier
-FROM l WHERE order_day < previous_day
+FROM l WHERE previous_day - order_day >= 2
 """
