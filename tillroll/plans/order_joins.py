@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import status_key
+from tillroll.functions.dates import order_month, status_key
 from tillroll.operators.joins import cogroup_lists, join_small_side, presence_flag
 from tillroll.operators.ranking import running_total
 from tillroll.sources import sinks
@@ -308,3 +308,44 @@ FROM order_items i JOIN products p ON p.product_id = i.product_id JOIN o ON o.or
 WHERE p.category_id IS NOT NULL
 GROUP BY p.category_id
 """
+
+
+def customer_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per known customer: distinct orders, line revenue, first and last order month and active months.
+
+    Orders are deduplicated on id and line revenue is aggregated per order before the
+    two meet, so the join carries one row per order; the per-customer step is a partial
+    aggregation, which combines the busiest account in every task before the shuffle.
+    """
+    o = (
+        _orders(spark, tables_dir)
+        .dropDuplicates(["order_id"])
+        .where(F.col("customer_id").isNotNull())
+        .select("customer_id", "order_id", order_month("order_date").alias("month"))
+    )
+    revenue = (
+        _items(spark, tables_dir)
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.sum(F.col("subtotal").cast("double")).alias("order_revenue"))
+    )
+    joined = o.join(revenue, "order_id", "left")
+    return joined.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("order_revenue").alias("revenue"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count_distinct("month").alias("active_months"),
+    )
+
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = r"""
+WITH o AS (
+  SELECT DISTINCT customer_id, order_id,
+         CASE WHEN regexp_matches(trim(order_date), '^\d{4}-\d{2}') THEN substr(trim(order_date), 1, 7) END AS month
+  FROM retail_orders WHERE customer_id IS NOT NULL
+), r AS (SELECT order_id, sum(CAST(subtotal AS DOUBLE)) AS order_revenue FROM order_items WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT o.customer_id, count(*) AS orders, sum(r.order_revenue) AS revenue, min(o.month) AS first_month,
+       max(o.month) AS last_month, count(DISTINCT o.month) AS active_months
+FROM o LEFT JOIN r USING (order_id) GROUP BY o.customer_id
+"""
