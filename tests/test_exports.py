@@ -206,3 +206,15 @@ def test_all_orders_union_keeps_every_row(spark, tables_dir):
     valid = valid_rows(parse_order_export(read_table(spark, tables_dir, "orders_csv")), ORDER_EXPORT_FIELDS).count()
     counts = {r["source"]: r["count"] for r in out.groupBy("source").count().collect()}
     assert counts == {"loaded": loaded, "export": valid}
+
+
+def test_csv_options_pass_through(spark, scratch):
+    # Made-up rows for the test: a padded name and a date to format.
+    import datetime as dt
+
+    df = spark.createDataFrame([("  padded", dt.date(2021, 3, 5))], "name string, day date")
+    sinks.write_csv(df, f"{scratch}/csv", files=1, dateFormat="dd/MM/yyyy", ignoreLeadingWhiteSpace="false")
+    text = "".join(open(os.path.join(f"{scratch}/csv", f)).read() for f in os.listdir(f"{scratch}/csv") if f.endswith(".csv"))
+    assert "05/03/2021" in text and "  padded" in text
+    back = sinks.read_csv(spark, f"{scratch}/csv", "name string, day date", dateFormat="dd/MM/yyyy")
+    assert back.first()["day"] == dt.date(2021, 3, 5)

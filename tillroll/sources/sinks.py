@@ -20,14 +20,20 @@ class FormatUnavailableError(RuntimeError):
     """A requested file format has no data source installed in this Spark deployment."""
 
 
-def write_csv(df: DataFrame, path: str, files: int, header: bool = True, mode: str = "error") -> None:
-    """CSV with a header in exactly ``files`` parts (a round-robin shuffle into that many partitions)."""
-    df.repartition(files).write.mode(mode).option("header", header).csv(path)
+def write_csv(
+    df: DataFrame, path: str, files: int, header: bool = True, mode: str = "error", **options: str
+) -> None:
+    """CSV with a header in exactly ``files`` parts (a round-robin shuffle into that many partitions).
+
+    ``options`` pass CSV writer settings through, such as ``compression``,
+    ``dateFormat``, ``timestampFormat`` or ``ignoreLeadingWhiteSpace``.
+    """
+    df.repartition(files).write.mode(mode).option("header", header).options(**options).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType, header: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | StructType, header: bool = True, **options: str) -> DataFrame:
     """CSV files read with a declared schema; ``header`` says whether each file starts with one."""
-    return spark.read.schema(schema).option("header", header).csv(path)
+    return spark.read.schema(schema).option("header", header).options(**options).csv(path)
 
 
 def write_gzip_text(df: DataFrame, path: str, columns: Sequence[str], sep: str = "\t", mode: str = "error") -> None:
