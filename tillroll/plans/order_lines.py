@@ -204,17 +204,32 @@ FROM order_items WHERE order_id IS NOT NULL GROUP BY order_id
 
 
 def order_distinct_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per order: distinct products, distinct quantities and the sum of the distinct quantities."""
-    return (
-        _items(spark, tables_dir)
-        .where(F.col("order_id").isNotNull())
+    """Per order: distinct products, distinct quantities and the sum of the distinct quantities.
+
+    Each distinct count is taken in two steps, distinct (order, value) pairs first and a
+    count per order after, so the shuffles carry deduplicated pairs rather than one copy
+    of every line per distinct aggregate.
+    """
+    lines = _items(spark, tables_dir).where(F.col("order_id").isNotNull())
+    products = (
+        lines.select("order_id", "product_id").distinct().groupBy("order_id").agg(F.count(F.lit(1)).alias("distinct_products"))
+    )
+    quantities = (
+        lines.where(F.col("quantity").isNotNull())
+        .select("order_id", "quantity")
+        .distinct()
         .groupBy("order_id")
         .agg(
-            F.count_distinct("product_id").alias("distinct_products"),
-            F.count_distinct("quantity").alias("distinct_quantities"),
-            F.sum_distinct(F.col("quantity").cast("bigint")).alias("sum_distinct_quantity"),
+            F.count(F.lit(1)).alias("distinct_quantities"),
+            F.sum(F.col("quantity").cast("bigint")).alias("sum_distinct_quantity"),
         )
     )
+    return products.join(quantities, "order_id", "left").select(
+        "order_id",
+        "distinct_products",
+        F.coalesce(F.col("distinct_quantities"), F.lit(0)).alias("distinct_quantities"),
+        "sum_distinct_quantity",
+    )
 
 
 ORDER_DISTINCT_MEASURES_SQL = """
