@@ -330,12 +330,16 @@ def customer_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame
         .agg(F.sum(F.col("subtotal").cast("double")).alias("order_revenue"))
     )
     joined = o.join(revenue, "order_id", "left")
-    return joined.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("order_revenue").alias("revenue"),
+    # Per (customer, month) first: active months are then a plain count, not a distinct one.
+    per_month = joined.groupBy("customer_id", "month").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("order_revenue").alias("_revenue")
+    )
+    return per_month.groupBy("customer_id").agg(
+        F.sum("_orders").alias("orders"),
+        F.sum("_revenue").alias("revenue"),
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
-        F.count_distinct("month").alias("active_months"),
+        F.count("month").alias("active_months"),
     )
 
 
