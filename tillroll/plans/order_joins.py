@@ -296,8 +296,10 @@ def category_customer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Repeated order rows would multiply lines; one row per (order, customer) keeps each line once.
     orders = orders.distinct()
     bought = per_order.join(orders, "order_id")
-    return bought.groupBy("category_id").agg(
-        F.count_distinct("customer_id").alias("customers"), F.sum("_lines").alias("lines")
+    # Per (category, customer) first: customers are then a plain count, not a distinct one.
+    per_customer = bought.groupBy("category_id", "customer_id").agg(F.sum("_lines").alias("_lines"))
+    return per_customer.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("_lines").alias("lines")
     )
 
 
