@@ -31,7 +31,13 @@ def _value_order(value: str, descending: bool, nulls_last: bool) -> Column:
 
 
 def value_histogram(df: DataFrame, group: str, value: str, descending: bool, nulls_last: bool) -> DataFrame:
-    """Per (group, value): peers, rows strictly before, group size and dense rank."""
+    """Per (group, value): peers, rows strictly before, group size and dense rank.
+
+    Rows are first reduced to one row per distinct (group, value) with a partial
+    aggregation; the ordered window then holds a group's distinct values, not its rows.
+    That stays small for values with few levels (salaries, prices, quantities); for a
+    near-unique value, use :func:`sorted_positions`, which splits a group across tasks.
+    """
     hist = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_peers"))
     ordered = Window.partitionBy(group).orderBy(_value_order(value, descending, nulls_last))
     return hist.select(
