@@ -297,3 +297,28 @@ def test_large_side_falls_back_to_hot_key_split(spark):
     assert Counter(map(tuple, out.select("id", "k", "name").collect())) == Counter(
         map(tuple, facts.join(dims, "k", "left").select("id", "k", "name").collect())
     )
+
+
+def test_subtract_keeping_copies(spark):
+    from tillroll.operators.joins import subtract_keeping_copies
+
+    left = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, "c"), (3, "d")], "k bigint, v string")
+    right = spark.createDataFrame([(2,), (None,), (5,)], "k bigint")
+    got = Counter(map(tuple, subtract_keeping_copies(left, right, ["k"]).collect()))
+    # Null equals null here, so the null rows go; every copy of 1 stays.
+    assert got == Counter({(1, "a"): 2, (3, "d"): 1})
+
+
+def test_band_join_refuses_a_large_band_table(spark):
+    df = spark.createDataFrame([(1, 5.0)], "id bigint, p double")
+    bands = spark.range(50).select(F.col("id").cast("double").alias("low"), (F.col("id") + 1).cast("double").alias("high"))
+    with pytest.raises(ValueError):
+        band_join(df, "p", bands, max_bands=10)
+    assert band_join(df, "p", bands, max_bands=100).first()["low"] == 5.0
+
+
+def test_has_at_most(spark):
+    from tillroll.operators.joins import has_at_most
+
+    df = spark.range(100)
+    assert has_at_most(df, 100) and not has_at_most(df, 99)
