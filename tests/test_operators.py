@@ -322,3 +322,16 @@ def test_has_at_most(spark):
 
     df = spark.range(100)
     assert has_at_most(df, 100) and not has_at_most(df, 99)
+
+
+def test_sample_with_replacement_edges(spark):
+    from tillroll.operators.sampling import sample_exact_with_replacement
+
+    empty = spark.createDataFrame([], "k bigint")
+    assert sample_exact_with_replacement(empty, 10, 1).count() == 0
+    # More draws than rows: every draw is one of the three rows, repeats allowed.
+    small = spark.createDataFrame([(1,), (2,), (3,)], "k bigint")
+    rows = [r["k"] for r in sample_exact_with_replacement(small, 300, 1).collect()]
+    assert len(rows) == 300 and set(rows) <= {1, 2, 3}
+    counts = Counter(rows)
+    assert all(60 <= counts[k] <= 140 for k in (1, 2, 3))
