@@ -17,3 +17,8 @@ def test_runs_a_report(spark, tables_dir, scratch):
     written = spark.read.parquet(out)
     assert written.columns == ["product_id", "revenue", "lines"]
     assert written.count() == spark.read.parquet(f"{tables_dir}/order_items.parquet").select("product_id").distinct().count()
+
+
+def test_every_report_says_what_it_does():
+    missing = [name for name, fn in cli.reports().items() if not (fn.__doc__ or "").strip()]
+    assert missing == []
