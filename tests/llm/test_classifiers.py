@@ -63,9 +63,9 @@ def test_toxicity_of_unseen_documents(spark):
     rows = []
     for i in range(1200):
         words = rng.choices(plain, k=rng.randint(5, 60))
-        if i % 6 == 0:
+        if i % 7 == 0:
             words[:2] = rng.choices(insults, k=2)
-        rows.append((i, " ".join(words), int(i % 6 == 0)))
+        rows.append((i, " ".join(words), int(i % 7 == 0)))
     rows += [(9001, None, 1), (9002, "river", None), (9003, "", 0)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
     model = toxicity.train(docs.where("doc_id % 3 > 0"))
