@@ -18,10 +18,8 @@ from tillroll.operators.joins import join_small_side
 from tillroll.sources.tables import materialize, read_table
 
 # Captures twelve characters, then moves to the next word, or one character on in scripts without spaces.
-_SHINGLE = (
-    r"(?=(.{1,12}))(?:[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
-    r"|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]+)\s*"
-)
+_UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"  # Thai, kana and Han characters
+_SHINGLE = rf"(?=(.{{1,12}}))(?:[{_UNSPACED}]|[^\s{_UNSPACED}]++)\s*+"
 # Smallest hashes kept: two lines of similarity 0.8 share no neighbouring pair of them once in 500 cases.
 _SIGNATURE = 9
 
