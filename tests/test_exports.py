@@ -22,7 +22,7 @@ from tillroll.sources.exports import (
 )
 from tillroll.sources.tables import read_table
 
-INT = re.compile(r"[+-]?\d{1,18}")
+INT = re.compile(r"[+-]?\d+")
 DEC = re.compile(r"[+-]?\d+(\.\d+)?")
 
 
@@ -87,6 +87,28 @@ def test_order_lines_match_plain_python(spark):
     assert reasons[""] == "field_count"
 
 
+def test_export_edges(spark):
+    """Made-up lines with the outcome written out by hand."""
+    orders = {
+        "9223372036854775807,d,1234567890123456789,x": (9223372036854775807, "d", 1234567890123456789, "X"),
+        "9223372036854775808,d,1,x": "order_id",
+        "1,d,-,x": "customer_id",
+        '1,d,"",x': (1, "d", None, "X"),
+        '1,5" d,2,x': (1, '5" d', 2, "X"),
+        '1,"d" e,2,x': "field_count",
+    }
+    products = {
+        "8,12345678901,Pan,d,1.5,u": "category_id",
+        '8,3,5" Pan,d,1.5,u': (8, 3, '5" Pan', 1.5),
+        '8,3,"Pan, 5"" wide",d,,u': (8, 3, 'Pan, 5" wide', None),
+        '8,3,Pan,d,"1,5",u': "product_price",
+    }
+    columns = ["product_id", "category_id", "product_name", "product_price"]
+    for lines, parse, names in ((orders, parse_order_export, ORDER_EXPORT_FIELDS), (products, parse_product_export, columns)):
+        parsed = parse(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+        assert {r.line: r.reason or tuple(r[n] for n in names) for r in parsed} == lines
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_order_export_table_matches_plain_python(spark, data_root, folder):
     lines = read_table(spark, os.path.join(data_root, folder), "orders_csv")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import arg_max_by_key, bag_counts, column_summary, guarded_correlation
 from tillroll.operators.hierarchy import chain_to_top
-from tillroll.operators.joins import band_join, cogroup_lists, join_small_side, presence_flag
+from tillroll.operators.joins import band_join, cogroup_lists, join_small_side, presence_flag, size_in_bytes
 from tillroll.operators.ranking import (
     group_stats_on_rows,
     neighbour_value,
@@ -174,8 +174,8 @@ def test_presence_flag_never_multiplies(spark):
 def test_join_small_side_same_result_either_way(spark):
     big = spark.createDataFrame([(i, i % 3) for i in range(50)], "id bigint, k bigint")
     small = spark.createDataFrame([(0, "zero"), (1, "one")], "k bigint, name string")
-    copied = join_small_side(big, small, "k", "left", max_rows=10)
-    shuffled = join_small_side(big, small, "k", "left", max_rows=1)
+    copied = join_small_side(big, small, "k", "left", max_bytes=10_000)
+    shuffled = join_small_side(big, small, "k", "left", max_bytes=1)
     assert "BroadcastHashJoin" in copied._jdf.queryExecution().executedPlan().toString()
     assert Counter(map(tuple, copied.collect())) == Counter(map(tuple, shuffled.collect()))
 
@@ -293,7 +293,7 @@ def test_hot_keys_are_split_off(spark):
 def test_large_side_falls_back_to_hot_key_split(spark):
     facts = spark.createDataFrame([(i, 1 if i % 2 else i % 10) for i in range(2000)], "id bigint, k bigint")
     dims = spark.createDataFrame([(k, f"name{k}") for k in range(10)], "k bigint, name string")
-    out = join_small_side(facts, dims, "k", "left", max_rows=5)
+    out = join_small_side(facts, dims, "k", "left", max_bytes=150)
     assert Counter(map(tuple, out.select("id", "k", "name").collect())) == Counter(
         map(tuple, facts.join(dims, "k", "left").select("id", "k", "name").collect())
     )
@@ -309,19 +309,20 @@ def test_subtract_keeping_copies(spark):
     assert got == Counter({(1, "a"): 2, (3, "d"): 1})
 
 
-def test_band_join_refuses_a_large_band_table(spark):
-    df = spark.createDataFrame([(1, 5.0)], "id bigint, p double")
-    bands = spark.range(50).select(F.col("id").cast("double").alias("low"), (F.col("id") + 1).cast("double").alias("high"))
-    with pytest.raises(ValueError):
-        band_join(df, "p", bands, max_bands=10)
-    assert band_join(df, "p", bands, max_bands=100).first()["low"] == 5.0
+def test_many_bands(spark):
+    df = spark.createDataFrame([(i, i * 7.3 - 50) for i in range(3000)] + [(-1, None)], "id bigint, p double")
+    bands = spark.range(2500).select((F.col("id") * 5.0).alias("low"), (F.col("id") * 5.0 + 7).alias("high"))
+    bands = bands.unionAll(spark.createDataFrame([(12_500.0, float("inf"))], "low double, high double"))
+    got = Counter((r["id"], r["low"]) for r in band_join(df, "p", bands).collect())
+    edges = [(5.0 * i, 5.0 * i + 7) for i in range(2500)] + [(12_500.0, float("inf"))]
+    assert got == Counter((i, lo) for i in range(3000) for lo, hi in edges if lo <= i * 7.3 - 50 < hi)
 
 
-def test_has_at_most(spark):
-    from tillroll.operators.joins import has_at_most
-
-    df = spark.range(100)
-    assert has_at_most(df, 100) and not has_at_most(df, 99)
+def test_size_counts_wide_values(spark):
+    assert size_in_bytes(spark.range(100)) == 100 * 24
+    assert size_in_bytes(spark.range(10).select(F.repeat(F.lit("x"), 10_000).alias("t"))) > 100_000
+    assert size_in_bytes(spark.range(10).select(F.array_repeat(F.lit(1), 10_000).alias("t"))) > 100_000
+    assert size_in_bytes(spark.range(0)) == 0
 
 
 def test_sample_with_replacement_edges(spark):

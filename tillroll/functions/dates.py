@@ -63,5 +63,13 @@ def epoch_seconds_utc(ts: str | Column) -> Column:
 
 
 def month_start(month_text: str | Column) -> Column:
-    """First day of a ``yyyy-MM`` month text."""
-    return F.to_date(F.concat(_col(month_text), F.lit("-01")), "yyyy-MM-dd")
+    """First day of a ``yyyy-MM`` month text; a month number below 1 or above 12 counts as the nearest month."""
+    c = _col(month_text)
+    month = F.least(F.greatest(F.substring(c, 6, 2).cast("int"), F.lit(1)), F.lit(12))
+    return F.make_date(F.substring(c, 1, 4).cast("int"), month, F.lit(1))
+
+
+def month_number(month_text: str | Column) -> Column:
+    """Months since year 0 of a ``yyyy-MM`` month text, by its digits alone."""
+    c = _col(month_text)
+    return 12 * F.substring(c, 1, 4).cast("int") + F.substring(c, 6, 2).cast("int")

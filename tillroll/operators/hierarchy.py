@@ -13,12 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def chain_to_top(
-    df: DataFrame,
-    node: str,
-    parent: str,
-    max_rounds: int = 64,
-) -> DataFrame:
+def chain_to_top(df: DataFrame, node: str, parent: str) -> DataFrame:
     """Per node: ``depth`` (steps to the top) and ``top_id`` (where the chain stops).
 
     A chain stops at a node whose parent is null or names no node (depth 0 for such a
@@ -39,8 +34,8 @@ def chain_to_top(
     ).checkpoint()
 
     pending = state.where(~F.col("done")).count()
-    rounds = stalled = 0
-    while pending > 0 and rounds < max_rounds and stalled < 2:
+    stalled = 0
+    while pending > 0 and stalled < 2:
         # Only unresolved rows move; resolved rows are carried over unchanged.
         hop = state.select(
             F.col("id").alias("_hid"),
@@ -57,7 +52,6 @@ def chain_to_top(
         )
         state = state.where(F.col("done")).unionByName(moved).checkpoint()
         now_pending = state.where(~F.col("done")).count()
-        rounds += 1
         # Rows on or behind a cycle never resolve; two rounds without progress end the walk.
         stalled = stalled + 1 if now_pending == pending else 0
         pending = now_pending

@@ -6,18 +6,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# A side is copied to every task only when it has at most this many rows.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# A side is copied to every task only when its values take at most this many bytes.
+DEFAULT_BROADCAST_BYTES = 64 << 20
+# Up to so many bands are compared one by one.
+_FEW_BANDS = 1000
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds no more than ``max_rows`` rows.
+def size_in_bytes(df: DataFrame) -> int:
+    """About how much memory the rows of ``df`` take, text and nested values by their length.
 
-    Runs a bounded job: the limit stops each task after ``max_rows + 1`` rows, so the
-    check costs at most that much however large ``df`` is.
+    One aggregate: every task sends a single number, however many rows it reads.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    row, lengths = 16, []
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            lengths.append(F.coalesce(F.octet_length(value), F.lit(0)))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            lengths.append(F.coalesce(F.octet_length(F.to_json(F.struct(value))), F.lit(0)))
+        row += 8
+    each = sum(lengths, F.lit(row)).cast("bigint")
+    return df.agg(F.coalesce(F.sum(each), F.lit(0))).first()[0]
 
 
 def join_small_side(
@@ -25,21 +36,21 @@ def join_small_side(
     small: DataFrame,
     on: str | Sequence[str] | Column,
     how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``big`` to ``small``, copying ``small`` to every task when its size is proven small.
 
     A broadcast join never shuffles ``big``, so a hot key on the big side cannot
-    overload one task. When ``small`` is larger than ``max_rows`` and the join is on one
+    overload one task. When ``small`` is larger than ``max_bytes`` and the join is on one
     named key, hot keys are split off (:func:`join_splitting_hot_keys`); otherwise the
     join is left to the planner (sort-merge, with adaptive skew splitting). Only
     left-preserving and inner joins may copy the right side.
     """
     copyable = how in ("inner", "left", "left_outer", "left_semi", "left_anti", "semi", "anti")
-    if copyable and has_at_most(small, max_rows):
+    if copyable and size_in_bytes(small) <= max_bytes:
         return big.join(F.broadcast(small), on, how)
     if isinstance(on, str) and how in ("inner", "left", "left_outer"):
-        return join_splitting_hot_keys(big, small, on, how, max_rows=max_rows)
+        return join_splitting_hot_keys(big, small, on, how, max_bytes=max_bytes)
     return big.join(small, on, how)
 
 
@@ -51,7 +62,7 @@ def join_splitting_hot_keys(
     hot_share: float = 0.01,
     sample_fraction: float = 0.01,
     seed: int = 0,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Equi-join on ``key`` that sends the rows of hot keys through a broadcast.
 
@@ -72,7 +83,7 @@ def join_splitting_hot_keys(
         return big.join(small, key, how)
     is_hot = F.col(key).isin(hot)
     hot_small = small.where(is_hot)
-    if not has_at_most(hot_small, max_rows):
+    if size_in_bytes(hot_small) > max_bytes:
         return big.join(small, key, how)
     hot_part = big.where(is_hot).join(F.broadcast(hot_small), key, how)
     cold_part = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
@@ -131,20 +142,26 @@ def cogroup_lists(
     )
 
 
-def band_join(
-    df: DataFrame, value: str, bands: DataFrame, low: str = "low", high: str = "high", max_bands: int = 10_000
-) -> DataFrame:
+def band_join(df: DataFrame, value: str, bands: DataFrame, low: str = "low", high: str = "high") -> DataFrame:
     """Attach the band ``low <= value < high`` to every row, by a non-equality join.
 
-    ``bands`` is a small lookup; it is broadcast, so the join is a nested loop inside
-    each task over the few bands and ``df`` is never shuffled. Rows in no band are
-    dropped. A band table over ``max_bands`` rows is refused: a non-equality join
-    against a large side would compare every pair.
+    Rows in no band are dropped. A few bands are copied to every task and compared one by
+    one. Many bands are dealt to slots of the value range first, about one band wide, so
+    that a row is only compared with the bands that reach into its slot.
     """
-    if not has_at_most(bands, max_bands):
-        raise ValueError(f"band table has more than {max_bands} rows; band joins need a small lookup")
     cond = (F.col(value) >= F.col(low)) & (F.col(value) < F.col(high))
-    return df.join(F.broadcast(bands), cond, "inner")
+    ends = bands.where(F.col(low) < F.col(high)).agg(F.count(F.lit(1)).alias("n"), F.min(low).alias("first"), F.max(low).alias("last")).first()
+    if ends["n"] <= _FEW_BANDS:
+        return df.join(F.broadcast(bands), cond, "inner")
+    first, last = float(ends["first"]), float(ends["last"])
+    width = (last - first) / ends["n"] or 1.0
+
+    def slot(c: Column) -> Column:
+        # Values beyond the last band's start share its slot, so an open end is no problem.
+        return F.floor((F.least(F.greatest(c.cast("double"), F.lit(first)), F.lit(last)) - first) / width)
+
+    dealt = bands.where(F.col(low) < F.col(high)).withColumn("_slot", F.explode(F.sequence(slot(F.col(low)), slot(F.col(high)))))
+    return df.withColumn("_slot", slot(F.col(value))).join(dealt, "_slot").where(cond).drop("_slot")
 
 
 def subtract_keeping_copies(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:

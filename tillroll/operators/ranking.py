@@ -101,7 +101,7 @@ def sorted_positions(df: DataFrame, group: str, order: list[Column], name: str =
     )
     on = (spread["_part"] == runs["_rpart"]) & spread[group].eqNullSafe(runs["_rgroup"])
     placed = join_small_side(spread, runs, on, "inner")
-    position = (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int")
+    position = (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint")
     return placed.withColumn(name, position).drop("_part", "_seq", "_rpart", "_rgroup", "_first", "_offset")
 
 

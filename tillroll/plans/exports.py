@@ -24,7 +24,7 @@ from tillroll.sources.exports import (
     parse_product_export,
     valid_rows,
 )
-from tillroll.sources.tables import fresh_output_dir, read_table
+from tillroll.sources.tables import fresh_output_dir, materialize, read_table
 
 
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,12 +122,17 @@ def july_august_customers(orders: DataFrame) -> DataFrame:
 
 
 def july_august_customers_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """July/August customers published as five text parts and as a key/value SequenceFile; text read back."""
+    """July/August customers published as five text parts and as a key/value SequenceFile.
+
+    Both are read back: a row is a customer found in the two of them.
+    """
     out = fresh_output_dir(spark, "july-august-customers")
-    customers = july_august_customers(_orders(spark, tables_dir))
+    customers = materialize(july_august_customers(_orders(spark, tables_dir)), "july-august-customers")
     sinks.write_text_parts(customers, f"{out}/text", ["customer_id"], parts=5)
     sinks.write_sequence_file(customers, f"{out}/seq", "customer_id", "orders")
-    return sinks.read_text(spark, f"{out}/text").select(F.col("value").cast("bigint").alias("customer_id"))
+    text = sinks.read_text(spark, f"{out}/text").select(F.col("value").cast("bigint").alias("customer_id"))
+    pairs = sinks.read_sequence_file(spark, f"{out}/seq").select(F.col("key").cast("bigint").alias("customer_id"))
+    return text.join(pairs, "customer_id", "left_semi")
 
 
 def orders_format_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

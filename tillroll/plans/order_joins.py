@@ -201,7 +201,7 @@ def order_line_join_strategies(spark: SparkSession, tables_dir: str) -> DataFram
     keyed = lines.where(F.col("order_id").isNotNull())
     variants = {
         "sort_merge": orders.join(keyed.hint("merge"), "order_id"),
-        "shuffle_hash": orders.join(keyed.hint("shuffle_hash"), "order_id"),
+        "shuffle_hash": keyed.join(orders.hint("shuffle_hash"), "order_id"),
         "broadcast_checked": join_small_side(keyed, orders, "order_id"),
         "right_outer": orders.join(lines, "order_id", "right"),
     }

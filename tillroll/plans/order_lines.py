@@ -97,13 +97,10 @@ def order_lines_partition_profile(spark: SparkSession, tables_dir: str, partitio
 
     Exposes skew: the partition holding the hot product carries at least all of its lines.
     """
-    ids = (
-        _items(spark, tables_dir)
-        .select("product_id")
-        .repartition(partitions, "product_id")
-        .select(F.spark_partition_id().alias("partition_id"))
-    )
-    counts = ids.groupBy("partition_id").agg(F.count(F.lit(1)).alias("rows"))
+    # Counted per product first: hash distribution puts a product where its hash says, so no line has to move.
+    products = _items(spark, tables_dir).groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
+    place = F.pmod(F.hash("product_id"), F.lit(partitions)).cast("int")
+    counts = products.groupBy(place.alias("partition_id")).agg(F.sum("lines").alias("rows"))
     spine = spark.range(partitions).select(F.col("id").cast("int").alias("partition_id"))
     return spine.join(counts, "partition_id", "left").select(
         "partition_id", F.coalesce(F.col("rows"), F.lit(0)).alias("rows")
@@ -344,9 +341,11 @@ def quantity_subtotal_correlation(spark: SparkSession, tables_dir: str) -> DataF
         F.when(valid, F.col("subtotal").cast("double")).alias("y"),
     )
     n, corr, cov_samp, cov_pop = guarded_correlation("x", "y")
-    return pairs.rollup("product_id").agg(
-        n.alias("n"), corr.alias("corr"), cov_samp.alias("covar_samp"), cov_pop.alias("covar_pop")
-    )
+    measures = [n.alias("n"), corr.alias("corr"), cov_samp.alias("covar_samp"), cov_pop.alias("covar_pop")]
+    # A rollup over no rows has no total row; an aggregate over none does.
+    none = pairs.limit(1).agg(F.count(F.lit(1)).alias("lines"), *measures).where("lines = 0").drop("lines")
+    none = none.withColumn("product_id", F.lit(None).cast(pairs.schema["product_id"].dataType))
+    return pairs.rollup("product_id").agg(*measures).unionByName(none)
 
 
 QUANTITY_SUBTOTAL_CORRELATION_SQL = """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import (
     epoch_seconds_utc,
-    month_start,
+    month_number,
     order_day,
     order_month,
     order_month_number,
@@ -193,7 +193,7 @@ def monthly_customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("cohort_month", "activity_month")
         .agg(F.count(F.lit(1)).alias("customers"))
     )
-    months_since = F.months_between(month_start("activity_month"), month_start("cohort_month")).cast("int")
+    months_since = month_number("activity_month") - month_number("cohort_month")
     # One row per (cohort, month): the cohort window spans a few dozen rows.
     size = F.max(F.when(F.col("activity_month") == F.col("cohort_month"), F.col("customers"))).over(
         Window.partitionBy("cohort_month")
@@ -412,13 +412,13 @@ def status_year_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     o = _orders(spark, tables_dir).select(
         status_key("order_status").alias("order_status"), order_year("order_date").alias("year")
-    ).where(F.col("order_status").isNotNull())
+    )
     years = sorted(
         r["year"] for r in o.where(F.col("year").isNotNull()).select("year").distinct().collect()
     )
     if not years:
         return spark.createDataFrame([], "order_status string, year string, orders bigint")
-    wide = o.groupBy("order_status").pivot("year", years).agg(F.count(F.lit(1)))
+    wide = o.where(F.col("order_status").isNotNull()).groupBy("order_status").pivot("year", years).agg(F.count(F.lit(1)))
     wide = wide.select("order_status", *[F.coalesce(F.col(y), F.lit(0)).alias(y) for y in years])
     return wide.unpivot("order_status", years, "year", "orders")
 

@@ -19,6 +19,7 @@ from tillroll.operators.ranking import (
     neighbour_value,
     ntile_from_position,
     order_statistics,
+    sorted_positions,
     value_range_sum,
 )
 from tillroll.operators.sampling import sample_by_stratum, sample_fraction
@@ -81,7 +82,7 @@ def salary_rank_by_dept(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position (ties by emp_id), rank with gaps and dense rank by salary descending per department."""
     s = _staff(spark, tables_dir).select("emp_id", "dept", "salary")
     r = order_statistics(s, "dept", "salary", descending=True, nulls_last=True, tiebreak="emp_id")
-    return r.select("emp_id", "dept", "salary", "row_num", "rank", "dense_rank")
+    return r.select("emp_id", "dept", "salary", F.col("row_num").cast("int").alias("row_num"), "rank", "dense_rank")
 
 
 SALARY_RANK_BY_DEPT_SQL = """
@@ -122,9 +123,7 @@ def salary_lag_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
     The lead defaults to 0 past the end of the department; an existing row's null salary stays null.
     """
     s = _staff(spark, tables_dir).select("emp_id", "dept", "salary")
-    pos = order_statistics(s, "dept", "salary", descending=True, nulls_last=True, tiebreak="emp_id").select(
-        "emp_id", "dept", "salary", "row_num"
-    )
+    pos = sorted_positions(s, "dept", [F.col("salary").desc_nulls_last(), F.col("emp_id").asc_nulls_first()])
     pos = neighbour_value(pos, "dept", "row_num", "salary", -1, "lag_salary")
     pos = neighbour_value(pos, "dept", "row_num", "salary", 2, "lead_salary", default=0)
     return pos.select("emp_id", "dept", "salary", "lag_salary", "lead_salary")
@@ -209,9 +208,7 @@ FROM staff
 def salary_rows_frame_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per employee, their salary plus the next one in ascending order (nulls first, then emp_id)."""
     s = _staff(spark, tables_dir).select("emp_id", "dept", "salary")
-    pos = order_statistics(s, "dept", "salary", descending=False, nulls_last=False, tiebreak="emp_id").select(
-        "emp_id", "dept", "salary", "row_num"
-    )
+    pos = sorted_positions(s, "dept", [F.col("salary").asc_nulls_first(), F.col("emp_id").asc_nulls_first()])
     pos = neighbour_value(pos, "dept", "row_num", "salary", 1, "_next")
     total = F.when(
         F.col("salary").isNotNull() | F.col("_next").isNotNull(),
@@ -257,7 +254,10 @@ def salary_skewness_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     s = _staff(spark, tables_dir).select("state", "salary").where(F.col("salary").isNotNull())
     r = s.rollup("state").agg(F.skewness(F.col("salary").cast("double")).alias("skewness"), F.grouping("state").alias("_total"))
-    return r.select(F.when(F.col("_total") == 1, F.lit("*ALL*")).otherwise(F.col("state")).alias("state"), "skewness")
+    r = r.select(F.when(F.col("_total") == 1, F.lit("*ALL*")).otherwise(F.col("state")).alias("state"), "skewness")
+    # A rollup over no rows has no total row.
+    none = s.limit(1).agg(F.count(F.lit(1)).alias("n")).where("n = 0")
+    return r.unionByName(none.select(F.lit("*ALL*").alias("state"), F.lit(None).cast("double").alias("skewness")))
 
 
 SALARY_SKEWNESS_BY_STATE_SQL = """

@@ -3,11 +3,10 @@
 The shop's exports are headerless CSV text with the usual defects: a header line,
 blank lines, too few or too many fields, non-numeric ids, fields wrapped in double
 quotes (with ``""`` standing for one quote), and trailing carriage returns. Parsing
-stays inside Catalyst: whether a line is valid is one regular expression per rule over
-the raw line (field count from the commas outside quoted sections), and the values come
-from ``from_csv`` with CSV quoting rules and a declared schema of text columns, typed
-with ``try_cast``. Invalid lines are not
-dropped silently; they carry a ``reason`` so a job can quarantine them.
+stays inside Catalyst: one regular expression checks the number of fields, ``from_csv``
+reads them with CSV quoting rules as text, and ``try_cast`` types them, so any id that
+fits its type is valid. Invalid lines are not dropped silently; they carry a ``reason``
+so a job can quarantine them.
 """
 
 from __future__ import annotations
@@ -26,20 +25,11 @@ PRODUCT_EXPORT_FIELDS = ["product_id", "category_id", "product_name", "product_d
 
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
-# Validity is decided by one regular expression over the raw line, so filtering on it
-# costs a single match; field values are then parsed once per kept row by from_csv.
-# Possessive quantifiers keep matching linear on long description fields.
-_QUOTED = r'"(?:[^"]|"")*+"'
-_BARE = r'[^,"]*+'
-_FIELD = f"(?:{_QUOTED}|{_BARE})"
-_INT = r'(?:[+-]?\d{1,18}|"[+-]?\d{1,18}")'
-_OPT_INT = r'(?:[+-]?\d{0,18}|"[+-]?\d{0,18}")'
-_DOT_DECIMAL = r"[+-]?\d+(?:\.\d+)?"
-_OPT_PRICE = f'(?:(?:{_DOT_DECIMAL})?|"{_DOT_DECIMAL}")'
-
-
-def _line_rule(*fields: str) -> str:
-    return "^" + ",".join(fields) + "$"
+# A quote opens a quoted field only at its start; anywhere else it is data. Possessive
+# quantifiers keep matching linear on long description fields.
+_FIELD = r'(?:"(?:[^"]|"")*+"|(?:[^,"][^,]*+)?+)'
+_INTEGER = r"^[+-]?\d+$"
+_DECIMAL = r"^[+-]?\d+(?:\.\d+)?$"
 
 
 def strip_line_end(c: Column) -> Column:
@@ -47,10 +37,9 @@ def strip_line_end(c: Column) -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
-def field_count(text: Column) -> Column:
-    """Number of comma-separated fields, commas inside double-quoted sections not counted."""
-    unquoted = F.regexp_replace(text, _QUOTED, "")
-    return F.size(F.split(unquoted, ",", -1))
+def has_fields(text: Column, count: int) -> Column:
+    """Whether a line has exactly ``count`` comma-separated fields, commas inside quoted fields not counted."""
+    return text.rlike(f"^{_FIELD}(?:,{_FIELD}){{{count - 1}}}$")
 
 
 def csv_fields(text: Column, names: list[str]) -> Column:
@@ -59,11 +48,20 @@ def csv_fields(text: Column, names: list[str]) -> Column:
     return F.from_csv(text, ddl, _CSV_OPTIONS)
 
 
-def _reason(text: Column, rules: list[tuple[str, str]], expected_fields: int) -> Column:
-    """Why a line is invalid: the first failing rule, or null when the whole-line rule holds."""
-    reason = F.when(field_count(text) != expected_fields, F.lit("field_count"))
-    for name, rule in rules:
-        reason = reason.when(~text.rlike(rule), F.lit(name))
+def _blank(field: Column) -> Column:
+    return F.coalesce(field, F.lit("")) == ""
+
+
+def _is_integer(field: Column, kind: str) -> Column:
+    """Whether a field is written as an integer and fits the integer type ``kind``."""
+    return F.coalesce(field.rlike(_INTEGER) & field.try_cast(kind).isNotNull(), F.lit(False))
+
+
+def _reason(text: Column, fields: int, rules: list[tuple[str, Column]]) -> Column:
+    """Why a line is invalid: the field count or the first rule that fails; null for a valid line."""
+    reason = F.when(~has_fields(text, fields), F.lit("field_count"))
+    for name, holds in rules:
+        reason = reason.when(~holds, F.lit(name))
     return reason
 
 
@@ -80,12 +78,10 @@ def parse_order_export(lines: DataFrame, line: str = "line", strict_customer: bo
     ``order_status``, ``reason``.
     """
     text = strip_line_end(F.col(line))
-    customer = _OPT_INT if strict_customer else _FIELD
-    rules = [
-        ("order_id", _line_rule(_INT, _FIELD, _FIELD, _FIELD)),
-        ("customer_id", _line_rule(_INT, _FIELD, customer, _FIELD)),
-    ]
     f = csv_fields(text, ORDER_EXPORT_FIELDS)
+    rules = [("order_id", _is_integer(f["order_id"], "bigint"))]
+    if strict_customer:
+        rules.append(("customer_id", _blank(f["customer_id"]) | _is_integer(f["customer_id"], "bigint")))
     status = status_key(f["order_status"])
     return lines.select(
         F.col(line).alias("line"),
@@ -93,7 +89,7 @@ def parse_order_export(lines: DataFrame, line: str = "line", strict_customer: bo
         f["order_date"].alias("order_date"),
         f["customer_id"].try_cast("bigint").alias("customer_id"),
         F.when(status != "", status).alias("order_status"),
-        _reason(text, rules, 4).alias("reason"),
+        _reason(text, 4, rules).alias("reason"),
     )
 
 
@@ -105,12 +101,12 @@ def parse_product_export(lines: DataFrame, line: str = "line") -> DataFrame:
     dot. Text fields are kept as written.
     """
     text = strip_line_end(F.col(line))
+    f = csv_fields(text, PRODUCT_EXPORT_FIELDS)
     rules = [
-        ("product_id", _line_rule(_INT, _FIELD, _FIELD, _FIELD, _FIELD, _FIELD)),
-        ("category_id", _line_rule(_INT, _INT, _FIELD, _FIELD, _FIELD, _FIELD)),
-        ("product_price", _line_rule(_INT, _INT, _FIELD, _FIELD, _OPT_PRICE, _FIELD)),
+        ("product_id", _is_integer(f["product_id"], "bigint")),
+        ("category_id", _is_integer(f["category_id"], "int")),
+        ("product_price", _blank(f["product_price"]) | f["product_price"].rlike(_DECIMAL)),
     ]
-    f = csv_fields(text, PRODUCT_EXPORT_FIELDS)
     return lines.select(
         F.col(line).alias("line"),
         f["product_id"].try_cast("bigint").alias("product_id"),
@@ -119,7 +115,7 @@ def parse_product_export(lines: DataFrame, line: str = "line") -> DataFrame:
         f["product_description"].alias("product_description"),
         f["product_price"].try_cast("double").alias("product_price"),
         f["product_image"].alias("product_image"),
-        _reason(text, rules, 6).alias("reason"),
+        _reason(text, 6, rules).alias("reason"),
     )
 
 
