@@ -9,6 +9,7 @@ from tillroll.llm import near_vectors
 
 def test_links_and_groups_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "_BLOCK", 64)
+    monkeypatch.setattr(near_vectors, "CELL_SIZE", 30)
     rng = np.random.default_rng(6)
     bases = rng.normal(size=(25, 16))
     rows = [(int(i), (bases[rng.integers(25)] + rng.normal(0, 0.22, 16)).astype(np.float32).tolist(), int(rng.integers(2))) for i in range(700)]

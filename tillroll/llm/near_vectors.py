@@ -18,6 +18,8 @@ from tillroll.sources.tables import materialize, read_table
 
 #: Centres are fitted on about this many vectors; all vectors are assigned and compared.
 CENTRE_SAMPLE = 20_000
+#: Vectors a cell is meant to hold. In high dimensions a vector visits many cells, so few large ones cost less.
+CELL_SIZE = 4096
 _BLOCK = 1024
 
 
@@ -100,7 +102,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFram
         sample = part.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < share * (1 << 20)).select("embedding").toPandas()
         if not len(sample):
             sample = part.select("embedding").limit(1).toPandas()
-        cells = min(int(np.ceil(np.sqrt(row["n"]))), max(1, len(sample) // 10))
+        cells = min(int(np.ceil(row["n"] / CELL_SIZE)), max(1, len(sample) // 10))
         centres = spherical_kmeans(_unit(sample["embedding"]), cells)
         reach = np.sqrt(2 - 2 * cosine) + 1e-9
 
