@@ -27,6 +27,8 @@ _OFFSETS = (-2, -1, 1, 2)
 _WIDTH = 16
 # Places scored together, and places of one training step.
 _BATCH, _STEP = 4096, 512
+# Texts scored together, since most are much shorter than a batch.
+_TEXTS = 32
 #: One place in so many is masked in training; scoring foretells all.
 MASKED = 4
 _TOKEN = r"[\p{L}]+|[\p{N}]+|[^\s\p{L}\p{N}]"
@@ -79,10 +81,14 @@ def _around(ids: np.ndarray) -> np.ndarray:
     return np.stack([padded[2 + o : 2 + o + len(ids)] for o in _OFFSETS], axis=1)
 
 
-def log_likelihood(weights: dict, ids: np.ndarray) -> float:
-    """Summed log-probability of every word given the words around it."""
-    around = _around(ids)
-    return float(sum(_forward(weights, around[i : i + _BATCH], ids[i : i + _BATCH])[-1].sum(dtype=np.float64) for i in range(0, len(ids), _BATCH)))
+def log_likelihoods(weights: dict, texts: list[np.ndarray]) -> np.ndarray:
+    """For each text's word ids, the summed log-probability of every word given the words around it."""
+    own = np.concatenate([*texts, np.empty(0, np.int64)])
+    around = np.concatenate([*map(_around, texts), np.empty((0, len(_OFFSETS)), np.int64)])
+    each = [_forward(weights, around[i : i + _BATCH], own[i : i + _BATCH])[-1] for i in range(0, len(own), _BATCH)]
+    sums = np.concatenate([[0.0], np.cumsum(np.concatenate([*each, np.empty(0)]), dtype=np.float64)])
+    ends = np.cumsum([len(ids) for ids in texts], dtype=np.int64)
+    return sums[ends] - sums[ends - [len(ids) for ids in texts]]
 
 
 class Trainer:
@@ -176,8 +182,11 @@ def score(spark: SparkSession, text: Column | str, words: list[str], weights: di
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known, network = shared.value
         for texts in batches:
-            rows = [(len(ids), log_likelihood(network, ids)) for ids in (word_ids(t, known) for t in texts)]
-            yield pd.DataFrame(rows, columns=["n_tokens", "log_likelihood"]).astype({"log_likelihood": "float64"})
+            parts = [pd.DataFrame({"n_tokens": [], "log_likelihood": []})]
+            for i in range(0, len(texts), _TEXTS):
+                ids = [word_ids(text, known) for text in texts.iloc[i : i + _TEXTS]]
+                parts.append(pd.DataFrame({"n_tokens": list(map(len, ids)), "log_likelihood": log_likelihoods(network, ids)}))
+            yield pd.concat(parts[1:] or parts, ignore_index=True)
 
     return F.pandas_udf(scores, "n_tokens bigint, log_likelihood double")(text)
 
