@@ -17,9 +17,10 @@ from tillroll.llm.components import connected_components
 from tillroll.operators.joins import join_small_side
 from tillroll.sources.tables import materialize, read_table
 
-# Captures twelve characters, then moves to the next word, or one character on in scripts without spaces.
+# Captures twelve characters, then passes the word, or one character in scripts without spaces.
+# Words below U+0E00 come first: for them a single range decides.
 _UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"  # Thai, kana and Han characters
-_SHINGLE = rf"(?=(.{{1,12}}))(?:[{_UNSPACED}]|[^\s{_UNSPACED}]++)\s*+"
+_SHINGLE = rf"(?=(\S.{{0,11}}))(?:[!-\u0DFF]++|[^\s{_UNSPACED}]++|[{_UNSPACED}])"
 # Smallest hashes kept: two lines of similarity 0.8 share no neighbouring pair of them once in 500 cases.
 _SIGNATURE = 9
 
@@ -59,13 +60,17 @@ def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.slice("signature", 2, _SIGNATURE),
         lambda a, b: F.xxhash64(a, b),
     )
-    banded = lines.select(F.struct("copies", "line_key").alias("line"), F.explode(F.array_distinct(neighbours)).alias("band"))
+    # Flat columns make small rows to shuffle.
+    key = [F.col("line_key.a").alias("a"), F.col("line_key.b").alias("b")]
+    banded = lines.select("copies", *key, F.explode(F.array_distinct(neighbours)).alias("band"))
     banded = banded.repartition("band")  # dealt once, read for the pivots and for the pairs
-    pivots = banded.groupBy("band").agg(F.max("line").alias("most"), F.min("line").alias("least")).where("most <> least")
-    pairs = banded.join(pivots, "band").select(
-        F.col("line.line_key").alias("a"), F.explode(F.array("most.line_key", "least.line_key")).alias("b")
+    line = F.struct("copies", F.struct("a", "b").alias("key"))
+    pivots = banded.groupBy("band").agg(F.max(line).alias("most"), F.min(line).alias("least")).where("most <> least")
+    pairs = banded.join(pivots, "band").select(line.alias("one"), F.explode(F.array("most", "least")).alias("other"))
+    pairs = pairs.where("one <> other").select(
+        F.least("one.key", "other.key").alias("a"), F.greatest("one.key", "other.key").alias("b")
     )
-    pairs = materialize(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    pairs = materialize(pairs.distinct(), "line-pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
     full = join_small_side(_lines(docs).select("line_key", "line"), wanted, "line_key")
