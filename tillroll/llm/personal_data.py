@@ -142,8 +142,6 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of e-mail, IP, card and phone spans in every document, a digest of those, and all spans as text."""
     found = find_personal_data(read_table(spark, tables_dir, "documents"))
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-        for kind in BASE_KINDS
-    ]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))

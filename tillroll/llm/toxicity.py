@@ -57,8 +57,10 @@ def learn_lexicon(labelled: DataFrame, size: int = LEXICON_STEMS) -> list[str]:
     words = F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{{_STEM_LENGTHS[0]},}}"), F.lit(0))
     words = F.array_distinct(F.transform(words, lambda w: F.substring(w, 1, _STEM_LENGTHS[-1])))
     # Words of a document can share a stem, which counts once.
-    cut = [F.transform("words", lambda w, n=n: F.when(F.length(w) >= n, F.substring(w, 1, n))) for n in _STEM_LENGTHS]
-    rows = labelled.select("toxic", words.alias("words")).select("toxic", F.explode(F.array_distinct(F.concat(*cut))).alias("stem"))
+    def cut(length: int) -> Column:
+        return F.transform("words", lambda word: F.when(F.length(word) >= length, F.substring(word, 1, length)))
+
+    rows = labelled.select("toxic", words.alias("words")).select("toxic", F.explode(F.array_distinct(F.concat(*map(cut, _STEM_LENGTHS)))).alias("stem"))
     rows = rows.where("stem is not null")
     counts = rows.groupBy("stem").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
     totals = labelled.agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good")).first()
