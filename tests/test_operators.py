@@ -272,6 +272,26 @@ def test_running_total_over_a_hot_group(spark):
         assert (got[k] is None and (w is None or math.isnan(w))) or math.isclose(got[k], w)
 
 
+def test_running_first_and_last_skip_nulls(spark):
+    from tillroll.operators.ranking import running_first_last
+
+    # Made-up rows: one hot group, long runs of nulls, also at the start, and a group without any value.
+    rows = [(i, "hot" if i % 7 else "cold", f"v{i}" if i > 900 and i % 500 < 3 else None) for i in range(5000)]
+    rows += [(i, "none", None) for i in range(5000, 5010)]
+    df = spark.createDataFrame(rows, "id bigint, g string, v string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = running_first_last(df, "g", [F.col("id").asc()], "v", "first", "last").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    seen, want = {}, {}
+    for i, g, v in rows:
+        if v is not None:
+            seen[g] = (seen.get(g, (v,))[0], v)
+        want[i] = seen.get(g, (None, None))
+    assert {r["id"]: (r["first"], r["last"]) for r in got} == want
+
+
 def test_hot_keys_are_split_off(spark):
     from tillroll.operators.joins import join_splitting_hot_keys
 

@@ -134,6 +134,38 @@ def running_total(df: DataFrame, group: str, order: list[Column], value: str, na
     return placed.withColumn(name, total).drop("_part", "_seq", "_local", "_rpart", "_rgroup", "_offset")
 
 
+def running_first_last(df: DataFrame, group: str, order: list[Column], value: str, first: str, last: str) -> DataFrame:
+    """Adds ``first`` and ``last``: the group's earliest and latest non-null ``value`` up to and including each row.
+
+    Both are null until the first non-null value. As in :func:`running_total`, a hot group
+    spans many tasks, and each task's run of it takes over what the earlier runs have seen.
+    ``order`` must be total within a group.
+    """
+    spread = _range_spread(df, [F.col(group).asc_nulls_first(), *order], "running-first-last")
+    frame = Window.partitionBy("_part", group).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    local = spread.withColumns(
+        {"_first": F.first(value, ignorenulls=True).over(frame), "_last": F.last(value, ignorenulls=True).over(frame)}
+    )
+    known_at = F.when(F.col(value).isNotNull(), F.col("_seq"))
+    runs = spread.groupBy("_part", group).agg(
+        F.min_by(value, known_at).alias("_run_first"), F.max_by(value, known_at).alias("_run_last")
+    )
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = materialize(
+        runs.select(
+            F.col("_part").alias("_rpart"),
+            F.col(group).alias("_rgroup"),
+            F.first("_run_first", ignorenulls=True).over(earlier).alias("_seen_first"),
+            F.last("_run_last", ignorenulls=True).over(earlier).alias("_seen_last"),
+        ),
+        "running-first-last-runs",
+    )
+    on = (local["_part"] == runs["_rpart"]) & local[group].eqNullSafe(runs["_rgroup"])
+    placed = join_small_side(local, runs, on, "inner")
+    placed = placed.withColumns({first: F.coalesce("_seen_first", "_first"), last: F.coalesce("_last", "_seen_last")})
+    return placed.drop("_part", "_seq", "_first", "_last", "_rpart", "_rgroup", "_seen_first", "_seen_last")
+
+
 def order_statistics(
     df: DataFrame,
     group: str,

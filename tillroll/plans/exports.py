@@ -204,12 +204,14 @@ def write_lines_by_order(lines: DataFrame, out_dir: str, compact_factor: int = 4
     """Writes order lines clustered by order and sorted, then a compacted copy; returns a layout report.
 
     ``by_order``: hash-distributed on order_id (all lines of an order in one file),
-    each file sorted by (order_id, item_id). ``compacted``: the same files merged into
-    about ``1/compact_factor`` as many by ``coalesce``, without another shuffle.
-    The report has one row per layout with the rows and files read back.
+    each file sorted by (order_id, item_id). Lines without an order are spread by item.
+    ``compacted``: the same files merged into about ``1/compact_factor`` as many by
+    ``coalesce``, without another shuffle. The report has one row per layout with the rows
+    and files read back.
     """
     spark = lines.sparkSession
-    by_order = lines.repartition("order_id").sortWithinPartitions("order_id", "item_id")
+    loose = F.when(F.col("order_id").isNull(), F.col("item_id"))
+    by_order = lines.repartition("order_id", loose).sortWithinPartitions("order_id", "item_id")
     by_order.write.mode("error").parquet(f"{out_dir}/by_order")
     written = spark.read.schema(lines.schema).parquet(f"{out_dir}/by_order")
     files = sinks.file_count(written).first()["files"]

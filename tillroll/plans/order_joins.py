@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import order_month, status_key
-from tillroll.operators.joins import cogroup_lists, join_small_side, presence_flag
+from tillroll.operators.joins import cogroup_lists, join_small_side, presence_flag, size_in_bytes
 from tillroll.operators.ranking import running_total
 from tillroll.sources import sinks
 from tillroll.sources.tables import fresh_output_dir, read_table
@@ -106,24 +106,25 @@ SELECT order_id, EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = o.order_
 def orders_items_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per customer and lines per status, both fed by one persisted order-line join.
 
-    The join of deduplicated orders to their lines is computed once, kept in memory and
-    on disk for the two reports, and released once both reports have been written.
-    Because the persisted data must be released within the call, the reports are
-    materialised as a small result table before returning.
+    Lines are combined per order, joined to the deduplicated orders once, kept in memory
+    and on disk (one row per order) for the two reports, and released once both reports
+    have been written. Because the persisted data must be released within the call, the
+    reports are materialised as a small result table before returning.
     """
     orders = _orders(spark, tables_dir).dropDuplicates(["order_id"]).select("order_id", "customer_id", "order_status")
-    lines = _items(spark, tables_dir).select("order_id", "subtotal").where(F.col("order_id").isNotNull())
+    lines = _items(spark, tables_dir).where(F.col("order_id").isNotNull()).groupBy("order_id")
+    lines = lines.agg(F.sum(F.col("subtotal").cast("double")).alias("revenue"), F.count(F.lit(1)).alias("lines"))
     joined = orders.join(lines, "order_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         by_customer = (
             joined.where(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
-            .agg(F.sum(F.col("subtotal").cast("double")).alias("value"))
+            .agg(F.sum("revenue").alias("value"))
             .select(F.lit("customer").alias("report"), F.col("customer_id").cast("string").alias("group_key"), "value")
         )
         by_status = (
             joined.groupBy(status_key("order_status").alias("group_key"))
-            .agg(F.count(F.lit(1)).cast("double").alias("value"))
+            .agg(F.sum("lines").cast("double").alias("value"))
             .select(F.lit("status").alias("report"), "group_key", "value")
         )
         out = fresh_output_dir(spark, "orders-items-reuse")
@@ -254,18 +255,20 @@ FROM j
 """
 
 
-def order_lines_bucketed_join(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
+def order_lines_bucketed_join(spark: SparkSession, tables_dir: str, bucket_bytes: int = 128 << 20) -> DataFrame:
     """Order lines matched to their order's customer through tables bucketed on order id.
 
     Orders and lines are each saved once as catalog tables bucketed and sorted on
     ``order_id`` in the same number of buckets; every later join on ``order_id`` reads
-    matching buckets side by side, without shuffling either table. The result has the
+    matching buckets side by side, without shuffling either table. There are as many
+    buckets as keep the lines of one near ``bucket_bytes``. The result has the
     rows of the plain inner join: order id, item id, customer id and subtotal.
     """
     tag = uuid.uuid4().hex[:12]
     orders_table, lines_table = f"orders_by_order_{tag}", f"lines_by_order_{tag}"
     orders = _orders(spark, tables_dir).select("order_id", "customer_id").where(F.col("order_id").isNotNull())
     lines = _items(spark, tables_dir).select("order_id", "item_id", "subtotal").where(F.col("order_id").isNotNull())
+    buckets = 1 + size_in_bytes(lines) // bucket_bytes
     sinks.save_bucketed(orders, orders_table, fresh_output_dir(spark, "orders-by-order"), "order_id", buckets)
     sinks.save_bucketed(lines, lines_table, fresh_output_dir(spark, "lines-by-order"), "order_id", buckets)
     joined = spark.table(orders_table).join(spark.table(lines_table), "order_id")

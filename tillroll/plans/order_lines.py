@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.aggregates import arg_max_by_key, column_summary, guarded_correlation, usable
 from tillroll.operators.joins import band_join, join_small_side
 from tillroll.operators.ranking import group_stats_on_rows, running_total, top_n_per_group
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import materialize, read_table
 
 
 def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -516,7 +516,8 @@ def category_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = read_table(spark, tables_dir, "products").where(F.col("category_id").isNotNull()).select(
         "product_id", "category_id"
     )
-    rows = revenue.join(products, "product_id")
+    # Written once, so that the totals and the running sums don't each aggregate all lines.
+    rows = materialize(revenue.join(products, "product_id"), "product-revenue")
     rows = group_stats_on_rows(rows, "category_id", {"_category_revenue": F.sum("revenue")})
     rows = running_total(
         rows, "category_id", [F.col("revenue").desc(), F.col("product_id").asc()], "revenue", "_cumulative"

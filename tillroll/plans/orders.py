@@ -22,7 +22,7 @@ from tillroll.functions.dates import (
 )
 from tillroll.operators.aggregates import bag_counts
 from tillroll.operators.joins import subtract_keeping_copies
-from tillroll.operators.ranking import group_stats_on_rows, sorted_positions
+from tillroll.operators.ranking import group_stats_on_rows, running_first_last, sorted_positions
 from tillroll.operators.sampling import sample_exact, sample_exact_with_replacement
 from tillroll.sources.tables import read_table
 
@@ -564,6 +564,54 @@ FROM l
 """
 
 
+def customer_known_status_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per known customer, the cleaned status of the first and last order (by id) that has one.
+
+    Orders without a status are skipped; a customer with no status at all keeps two nulls.
+    Each task first combines its own orders of a customer.
+    """
+    status = status_key("order_status")
+    placed = F.when(status.isNotNull(), F.col("order_id"))
+    orders = _orders(spark, tables_dir).where(F.col("customer_id").isNotNull())
+    return orders.groupBy("customer_id").agg(
+        F.min_by(status, placed).alias("first_status"), F.max_by(status, placed).alias("last_status")
+    )
+
+
+CUSTOMER_KNOWN_STATUS_BOUNDS_SQL = """
+WITH o AS (SELECT customer_id, order_id, upper(trim(order_status)) AS s FROM retail_orders WHERE customer_id IS NOT NULL)
+SELECT customer_id, arg_min(s, order_id) FILTER (WHERE s IS NOT NULL) AS first_status,
+       arg_max(s, order_id) FILTER (WHERE s IS NOT NULL) AS last_status
+FROM o GROUP BY customer_id
+"""
+
+
+def order_status_carried(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each known customer's distinct orders in id order, with the first and latest known status so far.
+
+    A missing status is skipped, so ``latest_status`` carries the last known one forward;
+    both are null until a customer's first order with a status.
+    """
+    o = (
+        _orders(spark, tables_dir)
+        .dropDuplicates(["order_id"])
+        .where(F.col("customer_id").isNotNull())
+        .select("customer_id", "order_id", status_key("order_status").alias("order_status"))
+    )
+    order = [F.col("order_id").asc()]
+    return running_first_last(o, "customer_id", order, "order_status", "first_status", "latest_status")
+
+
+ORDER_STATUS_CARRIED_SQL = """
+WITH o AS (SELECT DISTINCT customer_id, order_id, upper(trim(order_status)) AS order_status FROM retail_orders
+           WHERE customer_id IS NOT NULL)
+SELECT customer_id, order_id, order_status,
+       first_value(order_status IGNORE NULLS) OVER w AS first_status,
+       last_value(order_status IGNORE NULLS) OVER w AS latest_status
+FROM o WINDOW w AS (PARTITION BY customer_id ORDER BY order_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
 def customer_order_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct order of a known customer with that customer's first and last order id and order count.
 
