@@ -26,6 +26,14 @@ def plain_hits(text, items):
     return len(words), len(hit), sorted(str(i) for i in ids if i is not None)
 
 
+def test_capital_sigma_before_punctuation(spark):
+    """Made-up Greek words: the lower case of a final sigma changes with the character after the word."""
+    docs = spark.createDataFrame([(1, "ΟΔΟΣ.ΑΒΓ")], "doc_id bigint, text string")
+    items = spark.createDataFrame([("a", "ΟΔΟΣ ΑΒΓ")], "item_id string, text string")
+    row = benchmark_hits(docs, items).first()
+    assert (row["n_words"], row["n_hit"], row["item_ids"]) == (2, 2, ["a"])
+
+
 def test_hits_match_a_plain_search(spark):
     """Made-up items and documents: whole and partial passages, changed words, short and repeated items."""
     rng = random.Random(9)

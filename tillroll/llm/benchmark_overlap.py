@@ -27,8 +27,11 @@ def _words(text: Column) -> Column:
 
 
 def _loose_words(text: str) -> Column:
-    """Words in full lower case: quick, and equal wherever the exact words are."""
-    return _words(F.lower(text))
+    """Words in full lower case: quick, and equal wherever the exact words are.
+
+    The lower case of a capital sigma depends on what follows the word, so both forms become one.
+    """
+    return _words(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")))
 
 
 def _exact_words(text: str) -> Column:
