@@ -15,9 +15,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import exports, order_joins, order_lines, orders, products, profiles, small_tables, staff, streams
+from tillroll.plans import exports, order_joins, order_lines, orders, products, profiles, sales, small_tables, staff, streams
 
-_MODULES = [orders, order_lines, order_joins, products, staff, small_tables, profiles, exports, streams]
+_MODULES = [orders, order_lines, order_joins, products, sales, staff, small_tables, profiles, exports, streams]
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

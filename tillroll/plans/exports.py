@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import order_month_number, status_key
 from tillroll.sources import sinks
 from tillroll.sources.exports import (
+    LINE_EXPORT_FIELDS,
+    LINE_EXPORT_SCHEMA,
     ORDER_EXPORT_FIELDS,
     ORDER_EXPORT_SCHEMA,
     invalid_rows,
+    parse_line_export,
     parse_order_export,
     parse_product_export,
     valid_rows,
@@ -69,6 +72,20 @@ def products_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/products").select("product_id", "category_id", "product_name", "product_price")
 
 
+def load_line_export(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Parses order-line export lines into a new table of distinct lines and a new quarantine table with reasons."""
+    parsed = parse_line_export(lines)
+    valid_rows(parsed, LINE_EXPORT_FIELDS).distinct().write.mode("error").parquet(table_path)
+    invalid_rows(parsed).distinct().write.mode("error").parquet(quarantine_path)
+
+
+def order_items_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw order-line export loaded into a typed table of distinct lines (invalid lines quarantined)."""
+    base = fresh_output_dir(spark, "lines-export")
+    load_line_export(read_table(spark, tables_dir, "order_items_csv"), f"{base}/lines", f"{base}/quarantine")
+    return spark.read.schema(LINE_EXPORT_SCHEMA).parquet(f"{base}/lines")
+
+
 def all_orders_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded orders and every valid export line as one bag of orders, columns matched by name."""
     loaded = _orders(spark, tables_dir).withColumn("source", F.lit("loaded"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.hierarchy import chain_to_top
+from tillroll.operators.hierarchy import chain_to_top, totals_below
 from tillroll.operators.ranking import (
     group_stats_on_rows,
     neighbour_value,
@@ -387,6 +387,24 @@ FROM last l JOIN walk w ON w.emp_id = l.emp_id AND w.depth = l.depth
 """
 
 
+def staff_team_salary_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each manager's head count and salary total over everyone who reports to them, directly or through others."""
+    totals = totals_below(_staff(spark, tables_dir), "emp_id", "manager_id", "salary")
+    return totals.withColumnsRenamed({"members": "team_size", "total": "team_salary"})
+
+
+STAFF_TEAM_SALARY_TOTALS_SQL = """
+WITH RECURSIVE team(manager, emp_id) AS (
+  SELECT manager_id, emp_id FROM staff WHERE manager_id IS NOT NULL
+  UNION
+  SELECT s.manager_id, t.emp_id FROM team t JOIN staff s ON s.emp_id = t.manager WHERE s.manager_id IS NOT NULL
+)
+SELECT m.emp_id, count(*) AS team_size, CAST(sum(e.salary) AS BIGINT) AS team_salary
+FROM team t JOIN staff m ON m.emp_id = t.manager JOIN staff e ON e.emp_id = t.emp_id
+WHERE t.manager <> t.emp_id GROUP BY m.emp_id
+"""
+
+
 def staff_dropna_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employees kept by each missing-value rule over dept, state, salary and age.
 

@@ -23,6 +23,10 @@ ORDER_EXPORT_FIELDS = ["order_id", "order_date", "customer_id", "order_status"]
 # Declared schema of the product export, in file order.
 PRODUCT_EXPORT_FIELDS = ["product_id", "category_id", "product_name", "product_description", "product_price", "product_image"]
 
+# Declared schema of the order-line export, in file order.
+LINE_EXPORT_SCHEMA = "item_id bigint, order_id bigint, product_id bigint, quantity int, subtotal double, product_price double"
+LINE_EXPORT_FIELDS = ["item_id", "order_id", "product_id", "quantity", "subtotal", "product_price"]
+
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
 # A quote opens a quoted field only at its start; anywhere else it is data. Possessive
@@ -30,6 +34,7 @@ _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 _FIELD = r'(?:"(?:[^"]|"")*+"|(?:[^,"][^,]*+)?+)'
 _INTEGER = r"^[+-]?\d+$"
 _DECIMAL = r"^[+-]?\d+(?:\.\d+)?$"
+_AMOUNT = r"^[+-]?(?:\d+\.?\d*|\.\d+)$"
 
 
 def strip_line_end(c: Column) -> Column:
@@ -119,6 +124,32 @@ def parse_product_export(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
+def parse_line_export(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Types every export line as an order line, with ``reason`` null for valid lines.
+
+    Valid: exactly six fields once one trailing carriage return is dropped, integer item
+    and product ids, an order id and a quantity that are integers or empty, and amounts
+    that are empty or decimal numbers. Quotes around a whole field and spaces around a
+    value are ignored; a number beyond its type's range is invalid. No valid value holds
+    a comma, so a line is cut at every comma.
+    """
+    fields = F.split(strip_line_end(F.col(line)), ",", -1)
+    rules, typed = [("field_count", F.coalesce(F.size(fields) == len(LINE_EXPORT_FIELDS), F.lit(False)))], []
+    for i, column in enumerate(LINE_EXPORT_SCHEMA.split(", ")):
+        name, kind = column.split(" ")
+        value = F.trim(F.regexp_replace(F.trim(F.get(fields, F.lit(i))), '^"(.*)"$', "$1"))
+        if kind == "double":
+            fits = value.rlike(_AMOUNT) & (F.abs(value.try_cast("double")) < float("inf"))
+        else:
+            fits = _is_integer(value, kind)
+        if name not in ("item_id", "product_id"):
+            fits = _blank(value) | fits
+        rules.append((name, F.coalesce(fits, F.lit(False))))
+        typed.append(value.try_cast(kind).alias(name))
+    reason = F.coalesce(*[F.when(~holds, F.lit(name)) for name, holds in rules])
+    return lines.select(F.col(line).alias("line"), *typed, reason.alias("reason"))
+
+
 def valid_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
     """The parsed lines that passed every rule, as the given typed columns."""
     return parsed.where(F.col("reason").isNull()).select(*columns)
