@@ -31,6 +31,18 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# Characters of an account number in each country that prescribes them.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _NOT_A_DIGIT = re.compile(r"[^0-9]+")
 
@@ -95,9 +107,22 @@ def _is_card(match: str) -> bool:
     return 13 <= len(digits) <= 19 and luhn_valid(digits)
 
 
-def _is_iban(match: str) -> bool:
-    account = match.replace(" ", "")
-    return 15 <= len(account) <= 34 and mod97_valid(account)
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    # The pattern also takes capitals and digits that follow the account; its country's length says where it ends.
+    found = _IBAN.search(text)
+    while found:
+        start, end = found.span()
+        length = _IBAN_LENGTHS.get(found[0][:2])
+        if length:
+            places = [i for i in range(start, end) if text[i] != " "]
+            end = places[length - 1] + 1 if length <= len(places) else start
+        account = text[start:end].replace(" ", "")
+        whole = end == found.end() or not text[end].isalnum()
+        if 15 <= len(account) <= 34 and whole and mod97_valid(account):
+            yield start, end
+        else:
+            end = start + 1  # an account can begin inside what only looked like one
+        found = _IBAN.search(text, end)
 
 
 _FINDERS = {
@@ -105,7 +130,7 @@ _FINDERS = {
     "ip": _matches(_IP, _is_ip),
     "card": _matches(_CARD, _is_card),
     "phone": _matches(_PHONE, lambda match: 9 <= len(_NOT_A_DIGIT.sub("", match)) <= 15),
-    "iban": _matches(_IBAN, _is_iban),
+    "iban": _ibans,
     "ssn": _matches(_SSN, lambda match: True),
 }
 
