@@ -70,6 +70,26 @@ def test_odd_rows(spark):
     assert drop_repeated_lines(docs.limit(0)).collect() == []
 
 
+def test_long_words_differ_after_their_start(spark):
+    """Made-up addresses, keys and sentences that have only their first twelve characters in common."""
+    lines = [
+        "https://www.example.com/annual-report",
+        "https://www.example.com/privacy",
+        "Download: https://example.org/a/1.pdf",
+        "Download: https://example.org/b/2.pdf",
+        "0123456789abcdef0011223344556677",
+        "0123456789abffee8899aabbccddeeff",
+        "ພາສາລາວເປັນພາສາທີ່ໃຊ້ໃນປະເທດ",
+        "ພາສາລາວເປັນຂອງຄົນຫຼາຍກຸ່ມ",
+        "ភាសាខ្មែរជាភាសាផ្លូវការ",
+        "ភាសាខ្មែរជារបស់មនុស្សច្រើន",
+        "မြန်မာဘာသာစကားသည်ရုံးသုံး",
+        "မြန်မာဘာသာစကလူအများပြောသော",
+    ]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == dict(enumerate(lines))
+
+
 def test_no_python_in_the_plan(spark):
     docs = spark.createDataFrame([(1, "a b\nc d")], "doc_id bigint, text string")
     plan = drop_repeated_lines(docs)._jdf.queryExecution().toString()

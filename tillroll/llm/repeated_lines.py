@@ -1,7 +1,8 @@
 """Removal of repeated and nearly repeated lines across all documents, with DataFrame functions only.
 
 A line is the set of its character shingles: the twelve characters from the start of every
-word (of every character in scripts written without spaces). Its MinHash signature is the
+word, from every sixth character on in longer words, and from every character in scripts
+written without spaces. Its MinHash signature is the
 smallest few shingle hashes; each pair of neighbours among them is a band. Lines that share
 a band are compared in full with the band's most frequent and its rarest line, so a band
 held by very many lines costs as many comparisons as it has lines, not their square. Links
@@ -17,10 +18,18 @@ from tillroll.llm.components import connected_components
 from tillroll.operators.joins import join_small_side
 from tillroll.sources.tables import materialize, read_table
 
-# Captures twelve characters, then passes the word, or one character in scripts without spaces.
+# Captures twelve characters, then passes the rest of the word if those held it, else six characters of it, or one
+# character in scripts without spaces. So every character of a long word is in a shingle, as densely as in short words.
 # Words below U+0E00 come first: for them a single range decides.
-_UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"  # Thai, kana and Han characters
-_SHINGLE = rf"(?=(\S.{{0,11}}))(?:[!-\u0DFF]++|[^\s{_UNSPACED}]++|[{_UNSPACED}])"
+_UNSPACED = (
+    r"\u0E00-\u109F\u1780-\u17FF\u1950-\u1AAF\u1B00-\u1B7F"  # Thai, Lao, Tibetan, Burmese, Khmer, Tai, Balinese
+    r"\u3040-\u312F\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"  # kana, bopomofo and Han characters
+    r"\uA000-\uA4CF\uA980-\uA9FF\uAA60-\uAADF"  # Yi, Javanese, further Burmese and Tai
+)
+_LOW, _OTHER = r"[!-\u0DFF]", rf"[^\s{_UNSPACED}]"
+_SHINGLE = (
+    rf"(?=(\S.{{0,11}}))(?:{_LOW}{{6}}(?={_LOW}{{7}})|{_LOW}++|{_OTHER}{{6}}(?={_OTHER}{{7}})|{_OTHER}++|[{_UNSPACED}])"
+)
 # Smallest hashes kept: two lines of similarity 0.8 share no neighbouring pair of them once in 500 cases.
 _SIGNATURE = 9
 
