@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tillroll.llm import repeated_lines
 from tillroll.llm.repeated_lines import drop_repeated_lines
 
 
@@ -90,6 +91,19 @@ def test_long_words_differ_after_their_start(spark):
     assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == dict(enumerate(lines))
 
 
+def test_every_pair_of_a_band_is_compared(spark, monkeypatch):
+    """Made-up pairs of near copies; all lines share most of their words, but only the two of a pair are similar."""
+    monkeypatch.setattr(repeated_lines, "_BLOCK_LINES", 20)  # several blocks
+    rng = random.Random(6)
+    common, rows = sentence(rng, 85), []
+    for pair in range(60):
+        own = sentence(rng, 15)
+        rows += [(2 * pair, f"{common} {own}"), (2 * pair + 1, f"{common} {own} {sentence(rng, 1)}")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    kept = drop_repeated_lines(docs).where("n_kept > 0")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 120, 2))
+
+
 def test_no_python_in_the_plan(spark):
     docs = spark.createDataFrame([(1, "a b\nc d")], "doc_id bigint, text string")
     plan = drop_repeated_lines(docs)._jdf.queryExecution().toString()

@@ -2,11 +2,12 @@
 
 A line is the set of its character shingles: the twelve characters from the start of every
 word, from every sixth character on in longer words, and from every character in scripts
-written without spaces. Its MinHash signature is the
-smallest few shingle hashes; each pair of neighbours among them is a band. Lines that share
-a band are compared in full with the band's most frequent and its rarest line, so a band
-held by very many lines costs as many comparisons as it has lines, not their square. Links
-are joined into components and the first line of each component, in document order, stays.
+written without spaces. Its MinHash signature is the smallest few shingle hashes; each pair
+of neighbours among them is a band. Lines that share a band are first compared in full with
+the band's most frequent and its rarest line, which connects most copies without listing
+their pairs. Those that are still apart then meet in blocks of bounded size, so that every
+two lines of a band end up connected, or compared and found different. The first line of
+each component, in document order, stays.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ _SHINGLE = (
 )
 # Smallest hashes kept: two lines of similarity 0.8 share no neighbouring pair of them once in 500 cases.
 _SIGNATURE = 9
+# Lines that still have to meet are compared in blocks of at most about this many by as many.
+_BLOCK_LINES = 512
 
 # White space around a line that does not tell it from another.
 _SPACE = " \t\r\f\v\u00a0"
@@ -50,6 +53,61 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line_key", F.struct(F.xxhash64("line").alias("a"), F.xxhash64("line", F.lit(1)).alias("b")))
 
 
+def _similar(one: str, other: str, percent: int) -> Column:
+    """Whether the Jaccard similarity of two sets is at least ``percent`` in 100; sizes too far apart decide first."""
+    a, b = F.size(one), F.size(other)
+    near = 100 * F.least(a, b) >= percent * F.greatest(a, b)
+    return near & ((100 + percent) * F.size(F.array_intersect(one, other)) >= percent * (a + b))
+
+
+def _links_between_components(shared: DataFrame, components: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs of components that hold similar lines of one band.
+
+    The lines outside a band's largest component visit all lines of the band. A block
+    pairs a share of the visitors with a share of all lines, so its size is bounded and
+    every visitor meets every other line in some block.
+    """
+    placed = shared.select("band", "line_key").join(components.withColumnRenamed("node", "line_key"), "line_key", "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "line_key")), "placed-lines")
+    parts = placed.groupBy("band", "component").agg(
+        F.count(F.lit(1)).alias("lines"), F.bit_xor(F.xxhash64("line_key")).alias("members")
+    )
+    bands = parts.groupBy("band").agg(
+        F.max(F.struct("lines", "component")).alias("host"),
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("parts"),
+        F.bit_xor("members").alias("members"),
+    )
+    # Bands of the same lines count once.
+    bands = bands.where("parts > 1").groupBy("members", "lines").agg(F.min(F.struct("band", "host")).alias("b"))
+    bands = bands.select(
+        "b.band",
+        F.col("b.host.component").alias("host"),
+        F.ceil((F.col("lines") - F.col("b.host.lines")) / _BLOCK_LINES).alias("shares"),
+        F.ceil(F.col("lines") / _BLOCK_LINES).alias("all_shares"),
+    )
+    rows = placed.join(bands, "band").withColumn("visits", F.col("component") != F.col("host")).join(full, "line_key")
+    rows = materialize(rows.drop("host"), "lines-apart")
+
+    def share(of: str) -> Column:
+        return F.pmod(F.xxhash64("line_key", "band"), F.col(of))
+
+    def side(rows: DataFrame, row: Column, column: Column, name: str) -> DataFrame:
+        line = F.struct("line_key", "component", "visits", "shingles").alias(name)
+        return rows.select("band", line, row.alias("row"), column.alias("column"))
+
+    every = F.explode(F.sequence(F.lit(0), F.col("all_shares") - 1))
+    each = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    visitors = side(rows.where("visits"), share("shares"), every, "one")
+    others = side(rows, each, share("all_shares"), "other")
+    # Two visitors meet twice and are compared once.
+    apart = (F.col("one.component") != F.col("other.component")) & (
+        ~F.col("other.visits") | (F.col("one.line_key") < F.col("other.line_key"))
+    )
+    met = visitors.join(others, ["band", "row", "column"]).where(apart & _similar("one.shingles", "other.shingles", percent))
+    return met.select(F.col("one.component").alias("a"), F.col("other.component").alias("b"))
+
+
 def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id`` and ``line_no`` of the lines that stay: the first one of every component.
 
@@ -75,10 +133,12 @@ def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     banded = banded.repartition("band")  # dealt once, read for the pivots and for the pairs
     line = F.struct("copies", F.struct("a", "b").alias("key"))
     pivots = banded.groupBy("band").agg(F.max(line).alias("most"), F.min(line).alias("least")).where("most <> least")
-    pairs = banded.join(pivots, "band").select(line.alias("one"), F.explode(F.array("most", "least")).alias("other"))
-    pairs = pairs.where("one <> other").select(
-        F.least("one.key", "other.key").alias("a"), F.greatest("one.key", "other.key").alias("b")
+    shared = banded.join(pivots, "band").select(
+        "band", F.struct("a", "b").alias("line_key"), F.col("most.key").alias("most"), F.col("least.key").alias("least")
     )
+    shared = materialize(shared, "shared-line-bands")
+    pairs = shared.select("line_key", F.explode(F.array("most", "least")).alias("other")).where("line_key <> other")
+    pairs = pairs.select(F.least("line_key", "other").alias("a"), F.greatest("line_key", "other").alias("b"))
     pairs = materialize(pairs.distinct(), "line-pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
@@ -86,10 +146,16 @@ def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     full = full.groupBy("line_key").agg(F.first("line").alias("line"))
     full = materialize(full.select("line_key", _shingles(F.col("line")).alias("shingles")), "line-shingles")
     both = pairs.join(full.toDF("a", "a_set"), "a").join(full.toDF("b", "b_set"), "b")
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    links = both.where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
-
-    linked = connected_components(links).withColumnRenamed("node", "line_key").join(lines.select("line_key", "first"), "line_key")
+    links = both.where(_similar("a_set", "b_set", percent)).select("a", "b")
+
+    components = materialize(connected_components(links), "line-components")
+    merged = connected_components(_links_between_components(shared, components, full, percent)).toDF("component", "merged")
+    # A line without a link so far is a component of its own.
+    nodes = components.unionByName(merged.select(F.col("component").alias("node"), "component")).distinct()
+    linked = nodes.join(merged, "component", "left").select(
+        F.col("node").alias("line_key"), F.coalesce("merged", "component").alias("component")
+    )
+    linked = linked.join(lines.select("line_key", "first"), "line_key")
     linked = materialize(linked.select("component", "first"), "linked-lines")
     first = linked.groupBy("component").agg(F.min("first").alias("kept"))
     later = linked.join(first, "component").where("first <> kept").select("first.doc_id", "first.line_no")
