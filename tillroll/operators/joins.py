@@ -3,13 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from tillroll.sources.tables import materialize
+
 # A side is copied to every task only when its values take at most this many bytes.
 DEFAULT_BROADCAST_BYTES = 64 << 20
+# Hot keys whose other side is too large to copy are dealt to so many tasks each.
+_SHARES = 64
+# Joins that may copy their right side, by every name Spark gives them.
+_HOW = {
+    **dict.fromkeys(["inner"], "inner"),
+    **dict.fromkeys(["left", "leftouter", "left_outer"], "left"),
+    **dict.fromkeys(["semi", "leftsemi", "left_semi"], "left_semi"),
+    **dict.fromkeys(["anti", "leftanti", "left_anti"], "left_anti"),
+}
 # Up to so many bands are compared one by one.
 _FEW_BANDS = 1000
 
@@ -37,57 +49,91 @@ def join_small_side(
     on: str | Sequence[str] | Column,
     how: str = "inner",
     max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Join ``big`` to ``small``, copying ``small`` to every task when its size is proven small.
 
     A broadcast join never shuffles ``big``, so a hot key on the big side cannot
-    overload one task. When ``small`` is larger than ``max_bytes`` and the join is on one
-    named key, hot keys are split off (:func:`join_splitting_hot_keys`); otherwise the
-    join is left to the planner (sort-merge, with adaptive skew splitting). Only
-    left-preserving and inner joins may copy the right side.
+    overload one task. When ``small`` is larger than ``max_bytes`` and the join is on named
+    keys, hot keys are split off (:func:`join_splitting_hot_keys`); a join on a condition
+    is left to the planner (sort-merge, with adaptive skew splitting). Only
+    left-preserving and inner joins may copy the right side. With ``null_safe``, named keys
+    match where both are null.
     """
-    copyable = how in ("inner", "left", "left_outer", "left_semi", "left_anti", "semi", "anti")
-    if copyable and size_in_bytes(small) <= max_bytes:
-        return big.join(F.broadcast(small), on, how)
-    if isinstance(on, str) and how in ("inner", "left", "left_outer"):
-        return join_splitting_hot_keys(big, small, on, how, max_bytes=max_bytes)
-    return big.join(small, on, how)
+    if isinstance(on, Column):
+        if how in _HOW and size_in_bytes(small) <= max_bytes:
+            small = F.broadcast(small)
+        return big.join(small, on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    if how not in _HOW:
+        return _join_on_keys(big, small, keys, how, null_safe)
+    if size_in_bytes(small) <= max_bytes:
+        return _join_on_keys(big, small, keys, how, null_safe, copy=True)
+    return join_splitting_hot_keys(big, small, keys, how, max_bytes=max_bytes, null_safe=null_safe)
+
+
+def _join_on_keys(
+    big: DataFrame, small: DataFrame, keys: list[str], how: str, null_safe: bool, copy: bool = False
+) -> DataFrame:
+    """An equi-join on named columns, which the result holds once."""
+    if not null_safe:
+        return big.join(F.broadcast(small) if copy else small, keys, how)
+    other = small.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys])
+    return big.join(F.broadcast(other) if copy else other, same, how).drop(*[f"_right_{k}" for k in keys])
 
 
 def join_splitting_hot_keys(
     big: DataFrame,
     small: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "inner",
     hot_share: float = 0.01,
     sample_fraction: float = 0.01,
     seed: int = 0,
     max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    null_safe: bool = False,
 ) -> DataFrame:
-    """Equi-join on ``key`` that sends the rows of hot keys through a broadcast.
-
-    A key is hot when it holds at least ``hot_share`` of a seeded sample of ``big``;
-    there are at most ``1 / hot_share`` such keys, so their list is small. ``big`` rows
-    with a hot key join the matching ``small`` rows copied to every task (after a size
-    check), so a key holding a third of all rows is spread over every task that read
-    it; all other rows take the planner's shuffled join. The two parts are unioned.
-    Inner and left joins only.
+    """Equi-join that spreads the rows of hot keys over all tasks; inner, left, semi and anti joins.
+
+    A key is hot when it holds at least ``hot_share`` of a seeded sample of ``big``; there
+    are at most ``1 / hot_share`` such keys. Their list is written once and joined to both
+    sides, so keys may have any type, nested ones included. ``big`` rows with a hot key
+    meet the matching ``small`` rows copied to every task. Where those take more than
+    ``max_bytes``, they are repeated under a few numbers instead and each ``big`` row looks
+    for one of the numbers, so that one key is shared out among as many tasks. All other
+    rows take the planner's shuffled join.
+
+    Rows with a null key match nothing and stay out of the join, unless ``null_safe`` makes
+    null a key like any other.
     """
-    sample = big.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
-    sampled = sample.count()
-    if sampled == 0:
-        return big.join(small, key, how)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = [r[key] for r in counts.where(F.col("_n") >= hot_share * sampled).select(key).collect()]
-    if not hot:
-        return big.join(small, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_small = small.where(is_hot)
-    if size_in_bytes(hot_small) > max_bytes:
-        return big.join(small, key, how)
-    hot_part = big.where(is_hot).join(F.broadcast(hot_small), key, how)
-    cold_part = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    keys, how = [on] if isinstance(on, str) else list(on), _HOW[how]
+    parts = []
+    if not null_safe:
+        complete = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+        if how in ("left", "left_anti"):
+            parts.append(big.where(~complete))
+        big = big.where(complete)
+    if how in ("left_semi", "left_anti"):
+        small = small.select(*keys).distinct()  # so a hot key matches a single row
+
+    counts = big.select(*keys).sample(fraction=sample_fraction, seed=seed).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(counts, "sampled-keys")
+    sampled = counts.agg(F.sum("_n")).first()[0] or 0
+    hot = counts.where(F.col("_n") >= hot_share * sampled).select(*keys)
+    hot_small = _join_on_keys(small, hot, keys, "left_semi", null_safe, copy=True)
+    hot_big = _join_on_keys(big, hot, keys, "left_semi", null_safe, copy=True)
+    if size_in_bytes(hot_small) <= max_bytes:
+        parts.append(_join_on_keys(hot_big, hot_small, keys, how, null_safe, copy=True))
+    else:
+        # The task's number, unlike a random one, is the same when a lost task runs again.
+        hot_big = hot_big.withColumn("_share", F.spark_partition_id() % _SHARES)
+        hot_small = hot_small.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
+        parts.append(_join_on_keys(hot_big, hot_small, [*keys, "_share"], how, null_safe).drop("_share"))
+
+    cold_big, cold_small = (_join_on_keys(df, hot, keys, "left_anti", null_safe, copy=True) for df in (big, small))
+    cold = _join_on_keys(cold_big, cold_small, keys, how, null_safe)
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts, cold)
 
 
 def presence_flag(left: DataFrame, right: DataFrame, key: str, flag: str) -> DataFrame:
@@ -96,8 +142,8 @@ def presence_flag(left: DataFrame, right: DataFrame, key: str, flag: str) -> Dat
     The right side is reduced to its distinct keys first, so left rows are never
     multiplied. Rows with flag true form the semi join, false the anti join.
     """
-    keys = right.where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True))
-    return left.join(keys, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    keys = materialize(right.where(F.col(key).isNotNull()).select(key).distinct(), "present-keys").withColumn(flag, F.lit(True))
+    return join_small_side(left, keys, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def cogroup_lists(
@@ -171,9 +217,5 @@ def subtract_keeping_copies(left: DataFrame, right: DataFrame, columns: Sequence
     one for one), each left copy survives exactly when its value is absent on the right.
     The right side is reduced to its distinct values before the anti join.
     """
-    keys = right.select(*[F.col(c).alias(f"_r_{c}") for c in columns]).distinct()
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(keys[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(keys, cond, "left_anti")
+    keys = materialize(right.select(*columns).distinct(), "subtracted-keys")
+    return join_small_side(left, keys, columns, "left_anti", null_safe=True)

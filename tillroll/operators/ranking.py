@@ -57,9 +57,7 @@ def attach_by_group_value(df: DataFrame, stats: DataFrame, group: str, value: st
 
     The statistics are written once, then copied to the tasks when proven small.
     """
-    s = materialize(stats.withColumnsRenamed({group: "_g", value: "_v"}), "group-value-stats")
-    on = df[group].eqNullSafe(s["_g"]) & df[value].eqNullSafe(s["_v"])
-    return join_small_side(df, s, on, "left").drop("_g", "_v")
+    return join_small_side(df, materialize(stats, "group-value-stats"), [group, value], "left", null_safe=True)
 
 
 def _range_spread(df: DataFrame, keys: list[Column], label: str) -> DataFrame:
@@ -261,11 +259,8 @@ def group_stats_on_rows(df: DataFrame, group: str, aggs: dict[str, Column]) -> D
     The aggregates are computed with a partial (map-side) aggregation, then joined back;
     the per-group table has one row per group and is copied to the tasks when small.
     """
-    stats = materialize(
-        df.groupBy(group).agg(*[c.alias(n) for n, c in aggs.items()]).withColumnRenamed(group, "_sg"), "group-stats"
-    )
-    on = df[group].eqNullSafe(stats["_sg"])
-    return join_small_side(df, stats, on, "left").drop("_sg")
+    stats = materialize(df.groupBy(group).agg(*[c.alias(n) for n, c in aggs.items()]), "group-stats")
+    return join_small_side(df, stats, group, "left", null_safe=True)
 
 
 def top_n_per_group(
