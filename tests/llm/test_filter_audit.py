@@ -86,7 +86,7 @@ def test_matrix_numbers_words_across_shards(spark):
     a, b = (next(t for t, n in cells[1].items() if n == times) for times in (2, 1))
     c = next(t for t, n in cells[4].items() if n == 3)
     assert cells == {1: {a: 2, b: 1}, 2: {b: 1, c: 1}, 3: {}, 4: {c: 3, a: 1}}
-    assert {a, b, c} == {0, 1, 2}
+    assert len({a, b, c}) == 3
 
 
 def test_word_counts_replace_columns(spark):

@@ -28,17 +28,19 @@ from tillroll.sources.tables import materialize, read_table
 FILTERS = "ABCDE"
 # A shard holds the documents of about this many bytes of text, or a single longer one.
 _SHARD_BYTES = 16 << 20
-# An id from monotonically_increasing_id holds the task's number above this bit.
+# A shard's number holds that of its task above this bit.
 _TASK_BIT = 33
-
-
-def _packed(parts: list[np.ndarray]) -> pa.Array:
-    """One binary value that holds all the numbers."""
-    return pa.array([np.concatenate(parts).tobytes()], pa.binary())
+_SHARD_COLUMNS = ["shard", "rows", "starts", "terms", "counts", "local", "word"]
+# Words that one batch passes on.
+_WORD_ROWS = 1 << 14
 
 
 def _shards(text: str, others: Sequence[str]):
-    """Shards with words numbered in order of appearance; ``rows`` keeps the other columns of each document."""
+    """For each shard one row with its matrix and documents, and a row for each of its words.
+
+    Words are numbered in order of appearance. ``terms`` holds the steps from one number to the
+    next, which are small and compress well. ``rows`` keeps the documents' other columns.
+    """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << _TASK_BIT
@@ -53,42 +55,54 @@ def _shards(text: str, others: Sequence[str]):
                 terms.append(own)
                 counts.append(times.astype(np.uint32))
                 starts.append(starts[-1] + len(own))
-            rows = pa.StructArray.from_arrays([batch.column(c) for c in others], list(others))
-            words = pa.array(list(numbers), pa.binary()).cast(pa.string())
+            documents = pa.StructArray.from_arrays([batch.column(c) for c in others], list(others))
+            steps = np.diff(np.concatenate(terms), prepend=np.uint32(0))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([shard], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
-                    _packed([np.array(starts, np.int64)]),
-                    _packed(terms),
-                    _packed(counts),
-                    pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
+                    pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), documents),
+                    *(pa.array([values.tobytes()]) for values in (np.array(starts, np.int64), steps, np.concatenate(counts))),
+                    pa.nulls(1, pa.int32()),
+                    pa.nulls(1, pa.string()),
                 ],
-                ["shard", "rows", "starts", "terms", "counts", "words"],
+                _SHARD_COLUMNS,
             )
+            words = pa.array(numbers, pa.binary(), size=len(numbers)).cast(pa.string())
+            for start in range(0, len(words), _WORD_ROWS):
+                part = words.slice(start, _WORD_ROWS)
+                n = len(part)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(n, shard)),
+                        pa.nulls(n, pa.list_(documents.type)),
+                        *(pa.nulls(n, pa.binary()) for _ in range(3)),
+                        pa.array(np.arange(start, start + n, dtype=np.int32)),
+                        part,
+                    ],
+                    _SHARD_COLUMNS,
+                )
             shard += 1
 
     return shards
 
 
-def _dictionary(words: DataFrame) -> DataFrame:
-    """``word`` and its ``term``, a number from 0 without gaps, for every different word."""
-    words = materialize(words.distinct().withColumn("id", F.monotonically_increasing_id()), "words")
-    task = F.shiftright("id", _TASK_BIT)
-    sizes = words.groupBy(task.alias("task")).agg(F.count(F.lit(1)).alias("size"))
-    # One row for each task that wrote words.
-    earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    first = sizes.select("task", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("first"))
-    placed = words.withColumn("task", task).join(F.broadcast(first), "task")
-    return placed.select("word", (F.col("first") + F.col("id").bitwiseAND((1 << _TASK_BIT) - 1)).alias("term"))
+def _numbered(words: DataFrame, shards: int) -> DataFrame:
+    """``shard``, ``local`` and ``term``, the number of the word in the dictionary of all shards.
+
+    The dictionary is cut by hash into as many parts as there are shards, so a part stays as
+    small as a shard's vocabulary. The words of part p have the numbers p, p + shards, and so on.
+    """
+    part = F.pmod(F.xxhash64("word"), F.lit(max(shards, 1)))
+    place = F.dense_rank().over(Window.partitionBy("part").orderBy("word")) - 1
+    return words.withColumn("part", part).select("shard", "local", (place * shards + F.col("part")).alias("term"))
 
 
 def _renumbered(shards: pa.Table, terms: pa.Table) -> pa.Table:
     """A shard with the numbers that the dictionary gives its words."""
     known = np.zeros(len(terms), np.int64)
     known[terms["local"].to_numpy()] = terms["term"].to_numpy()
-    own = np.frombuffer(shards["terms"][0].as_py(), np.uint32)
-    return shards.set_column(shards.schema.get_field_index("terms"), "terms", pa.chunked_array([_packed([known[own]])]))
+    own = np.cumsum(np.frombuffer(shards["terms"][0].as_py(), np.uint32), dtype=np.uint32)
+    return shards.set_column(shards.schema.get_field_index("terms"), "terms", pa.array([known[own].tobytes()]))
 
 
 def document_term_matrix(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -103,11 +117,10 @@ def document_term_matrix(docs: DataFrame, text: str = "text") -> DataFrame:
     kept = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in docs.schema if f.name != text)
     packed = f"shard bigint, rows array<struct<{kept}>>, starts binary, terms binary, counts binary"
     # Written once: the dictionary and the matrix must see the same shards.
-    shards = materialize(docs.select(text, *others).mapInArrow(_shards(text, others), f"{packed}, words array<string>"), "term-shards")
-    words = shards.select("shard", F.posexplode("words").alias("local", "word"))
-    terms = words.join(_dictionary(words.select("word")), "word").select(F.col("shard").alias("of"), "local", "term")
-    # A word occurs once in a shard, so none is in more than a small share of these rows.
-    return shards.drop("words").groupBy("shard").cogroup(terms.groupBy("of")).applyInArrow(_renumbered, packed)
+    written = materialize(docs.select(text, *others).mapInArrow(_shards(text, others), f"{packed}, local int, word string"), "term-shards")
+    shards = written.where("word is null").drop("local", "word")
+    terms = _numbered(written.where("word is not null"), shards.count()).withColumnRenamed("shard", "of")
+    return shards.groupBy("shard").cogroup(terms.groupBy("of")).applyInArrow(_renumbered, packed)
 
 
 def _row_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
