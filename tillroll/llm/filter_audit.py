@@ -12,7 +12,7 @@ and its labels. A small table of these sets answers every order.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import permutations
 from math import factorial
 
@@ -27,7 +27,7 @@ from tillroll.sources.tables import materialize, read_table
 
 FILTERS = "ABCDE"
 # A shard holds the documents of about this many bytes of text, or a single longer one.
-_SHARD_BYTES = 16 << 20
+_SHARD_BYTES = 32 << 20
 # A shard's number holds that of its task above this bit.
 _TASK_BIT = 33
 _SHARD_COLUMNS = ["shard", "rows", "starts", "terms", "counts", "local", "word"]
@@ -105,6 +105,21 @@ def _renumbered(shards: pa.Table, terms: pa.Table) -> pa.Table:
     return shards.set_column(shards.schema.get_field_index("terms"), "terms", pa.array([known[own].tobytes()]))
 
 
+def _ddl(docs: DataFrame, text: str) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text)
+
+
+def _with_dictionary(docs: DataFrame, text: str, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """What ``function`` makes of every shard and the dictionary's numbers for its words."""
+    kept = f"shard bigint, rows array<struct<{_ddl(docs, text)}>>, starts binary, terms binary, counts binary, local int, word string"
+    others = [c for c in docs.columns if c != text]
+    # Written once: the dictionary and the matrix must see the same shards.
+    written = materialize(docs.select(text, *others).mapInArrow(_shards(text, others), kept), "term-shards")
+    shards = written.where("word is null").drop("local", "word")
+    terms = _numbered(written.where("word is not null"), shards.count()).withColumnRenamed("shard", "of")
+    return shards.groupBy("shard").cogroup(terms.groupBy("of")).applyInArrow(function, schema)
+
+
 def document_term_matrix(docs: DataFrame, text: str = "text") -> DataFrame:
     """The matrix of documents by words, as shards of compressed sparse rows.
 
@@ -113,23 +128,17 @@ def document_term_matrix(docs: DataFrame, text: str = "text") -> DataFrame:
     holds the numbers of its different words, and ``counts`` (unsigned 32-bit) how often each
     occurs. Words are runs without ASCII white space, case-sensitive; null texts have none.
     """
-    others = [c for c in docs.columns if c != text]
-    kept = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in docs.schema if f.name != text)
-    packed = f"shard bigint, rows array<struct<{kept}>>, starts binary, terms binary, counts binary"
-    # Written once: the dictionary and the matrix must see the same shards.
-    written = materialize(docs.select(text, *others).mapInArrow(_shards(text, others), f"{packed}, local int, word string"), "term-shards")
-    shards = written.where("word is null").drop("local", "word")
-    terms = _numbered(written.where("word is not null"), shards.count()).withColumnRenamed("shard", "of")
-    return shards.groupBy("shard").cogroup(terms.groupBy("of")).applyInArrow(_renumbered, packed)
+    schema = f"shard bigint, rows array<struct<{_ddl(docs, text)}>>, starts binary, terms binary, counts binary"
+    return _with_dictionary(docs, text, _renumbered, schema)
 
 
-def _row_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, starts, counts in zip(batch.column("rows"), batch.column("starts"), batch.column("counts")):
-            starts, counts = np.frombuffer(starts.as_py(), np.int64), np.frombuffer(counts.as_py(), np.uint32)
-            upto = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-            fields = [*rows.values.flatten(), pa.array(np.diff(upto[starts])), pa.array(np.diff(starts))]
-            yield pa.RecordBatch.from_arrays(fields, [*(f.name for f in rows.values.type), "n_words", "n_distinct"])
+def _row_sums(shards: pa.Table, terms: pa.Table) -> pa.Table:
+    """The documents of a shard with the sum and the number of non-zero cells of their rows."""
+    matrix = _renumbered(shards, terms)
+    starts, counts = np.frombuffer(matrix["starts"][0].as_py(), np.int64), np.frombuffer(matrix["counts"][0].as_py(), np.uint32)
+    upto = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+    rows = matrix["rows"].combine_chunks().flatten()
+    return pa.table([*rows.flatten(), np.diff(upto[starts]), np.diff(starts)], names=[*(f.name for f in rows.type), "n_words", "n_distinct"])
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -138,8 +147,7 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     Columns of these names are replaced.
     """
     docs = docs.drop("n_words", "n_distinct")
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text)
-    return document_term_matrix(docs, text).select("rows", "starts", "counts").mapInArrow(_row_sums, f"{kept}, n_words bigint, n_distinct bigint")
+    return _with_dictionary(docs, text, _row_sums, f"{_ddl(docs, text)}, n_words bigint, n_distinct bigint")
 
 
 def failed_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
