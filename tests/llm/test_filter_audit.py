@@ -89,6 +89,13 @@ def test_matrix_numbers_words_across_shards(spark):
     assert len({a, b, c}) == 3
 
 
+def test_a_shard_of_many_long_texts(spark):
+    docs = spark.range(12).selectExpr("id as doc_id", "repeat(concat('w', id, ' v '), 200000) as text").coalesce(1)
+    rows = word_counts(docs).collect()
+    assert sorted(map(tuple, rows)) == [(i, 400000, 2) for i in range(12)]
+    assert document_term_matrix(docs).groupBy("shard").count().where("count > 1").count() == 1
+
+
 def test_word_counts_replace_columns(spark):
     docs = spark.createDataFrame([(1, "a b a", "x", "y"), (None, "", "x", "y")], "doc_id bigint, text string, n_words string, rows string")
     assert sorted(word_counts(docs).select("doc_id", "rows", "n_words", "n_distinct").collect(), key=str) == [(1, "y", 3, 2), (None, "y", 0, 0)]

@@ -36,7 +36,7 @@ _WORD_ROWS = 1 << 14
 
 
 def _shards(text: str, others: Sequence[str]):
-    """For each shard one row with its matrix and documents, and a row for each of its words.
+    """For each shard its matrix, cut into rows of bounded size, and a row for each of its words.
 
     Words are numbered in order of appearance. ``terms`` holds the steps from one number to the
     next, which are small and compress well. ``rows`` keeps the documents' other columns.
@@ -47,26 +47,27 @@ def _shards(text: str, others: Sequence[str]):
         for batch in arrow_runs(batches, text, _SHARD_BYTES):
             numbers: defaultdict[bytes, int] = defaultdict()
             numbers.default_factory = numbers.__len__
-            starts, terms, counts = [0], [np.empty(0, np.uint32)], [np.empty(0, np.uint32)]
-            for value in batch.column(text):
-                words = (value.as_py() or "").encode("utf-8").split()  # at ASCII white space
-                own = np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))
-                own, times = np.unique(own, return_counts=True)
-                terms.append(own)
-                counts.append(times.astype(np.uint32))
-                starts.append(starts[-1] + len(own))
-            documents = pa.StructArray.from_arrays([batch.column(c) for c in others], list(others))
-            steps = np.diff(np.concatenate(terms), prepend=np.uint32(0))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([shard], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), documents),
-                    *(pa.array([values.tobytes()]) for values in (np.array(starts, np.int64), steps, np.concatenate(counts))),
-                    pa.nulls(1, pa.int32()),
-                    pa.nulls(1, pa.string()),
-                ],
-                _SHARD_COLUMNS,
-            )
+            for piece in arrow_runs(iter([batch]), text):
+                starts, terms, counts = [0], [], []
+                for value in piece.column(text):
+                    words = (value.as_py() or "").encode("utf-8").split()  # at ASCII white space
+                    own = np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))
+                    own, times = np.unique(own, return_counts=True)
+                    terms.append(own)
+                    counts.append(times.astype(np.uint32))
+                    starts.append(starts[-1] + len(own))
+                documents = pa.StructArray.from_arrays([piece.column(c) for c in others], list(others))
+                steps = np.diff(np.concatenate(terms), prepend=np.uint32(0))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([shard], pa.int64()),
+                        pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), documents),
+                        *(pa.array([values.tobytes()]) for values in (np.array(starts, np.int64), steps, np.concatenate(counts))),
+                        pa.nulls(1, pa.int32()),
+                        pa.nulls(1, pa.string()),
+                    ],
+                    _SHARD_COLUMNS,
+                )
             words = pa.array(numbers, pa.binary(), size=len(numbers)).cast(pa.string())
             for start in range(0, len(words), _WORD_ROWS):
                 part = words.slice(start, _WORD_ROWS)
@@ -101,8 +102,8 @@ def _renumbered(shards: pa.Table, terms: pa.Table) -> pa.Table:
     """A shard with the numbers that the dictionary gives its words."""
     known = np.zeros(len(terms), np.int64)
     known[terms["local"].to_numpy()] = terms["term"].to_numpy()
-    own = np.cumsum(np.frombuffer(shards["terms"][0].as_py(), np.uint32), dtype=np.uint32)
-    return shards.set_column(shards.schema.get_field_index("terms"), "terms", pa.array([known[own].tobytes()]))
+    own = (np.cumsum(np.frombuffer(steps.as_py(), np.uint32), dtype=np.uint32) for steps in shards["terms"])
+    return shards.set_column(shards.schema.get_field_index("terms"), "terms", pa.array([known[i].tobytes() for i in own]))
 
 
 def _ddl(docs: DataFrame, text: str) -> str:
@@ -123,8 +124,8 @@ def _with_dictionary(docs: DataFrame, text: str, function: Callable[[pa.Table, p
 def document_term_matrix(docs: DataFrame, text: str = "text") -> DataFrame:
     """The matrix of documents by words, as shards of compressed sparse rows.
 
-    Each row is a ``shard``: its documents' other columns in ``rows``, and three packed
-    arrays. ``starts`` (64-bit) says where each document begins and ends, ``terms`` (64-bit)
+    A ``shard`` has one or more rows, each with its documents' other columns in ``rows`` and
+    three packed arrays. ``starts`` (64-bit) says where each document begins and ends, ``terms`` (64-bit)
     holds the numbers of its different words, and ``counts`` (unsigned 32-bit) how often each
     occurs. Words are runs without ASCII white space, case-sensitive; null texts have none.
     """
@@ -134,11 +135,14 @@ def document_term_matrix(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def _row_sums(shards: pa.Table, terms: pa.Table) -> pa.Table:
     """The documents of a shard with the sum and the number of non-zero cells of their rows."""
-    matrix = _renumbered(shards, terms)
-    starts, counts = np.frombuffer(matrix["starts"][0].as_py(), np.int64), np.frombuffer(matrix["counts"][0].as_py(), np.uint32)
-    upto = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+    matrix, sums, cells = _renumbered(shards, terms), [], []
+    for starts, counts in zip(matrix["starts"], matrix["counts"]):
+        starts, counts = np.frombuffer(starts.as_py(), np.int64), np.frombuffer(counts.as_py(), np.uint32)
+        upto = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+        sums.append(np.diff(upto[starts]))
+        cells.append(np.diff(starts))
     rows = matrix["rows"].combine_chunks().flatten()
-    return pa.table([*rows.flatten(), np.diff(upto[starts]), np.diff(starts)], names=[*(f.name for f in rows.type), "n_words", "n_distinct"])
+    return pa.table([*rows.flatten(), np.concatenate(sums), np.concatenate(cells)], names=[*(f.name for f in rows.type), "n_words", "n_distinct"])
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
