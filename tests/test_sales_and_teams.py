@@ -6,7 +6,7 @@ import os
 
 from tillroll.operators.hierarchy import totals_below
 from tillroll.plans import exports, sales
-from tillroll.sources.exports import parse_line_export
+from tillroll.sources.exports import LINE_EXPORT_FIELDS, parse_line_export
 
 
 def test_line_export_rules(spark):
@@ -37,10 +37,10 @@ def test_line_export_rules(spark):
 def test_line_export_load_keeps_every_distinct_line(spark, data_root, scratch):
     for folder in ("sf0.01", "odd"):
         lines = spark.read.parquet(os.path.join(data_root, folder, "order_items_csv.parquet"))
-        exports.load_line_export(lines, f"{scratch}/{folder}/lines", f"{scratch}/{folder}/bad")
+        loaded = exports.load_export(parse_line_export(lines), LINE_EXPORT_FIELDS, "test_lines", f"{scratch}/{folder}")
         valid = parse_line_export(lines).where("reason is null")
-        assert spark.read.parquet(f"{scratch}/{folder}/lines").count() == valid.drop("line", "reason").distinct().count()
-        assert spark.read.parquet(f"{scratch}/{folder}/bad").count() + valid.select("line").distinct().count() == lines.distinct().count()
+        assert loaded.count() == valid.drop("line", "reason").distinct().count()
+        assert spark.table("test_lines_quarantine").count() + valid.select("line").distinct().count() == lines.distinct().count()
 
 
 def _brute_force_totals(people):
@@ -80,11 +80,12 @@ def test_sales_fact_sets_lines_aside_with_a_reason(spark, scratch):
         "order_id bigint, order_date string, customer_id bigint, order_status string",
     )
     products = spark.createDataFrame([(1, None)], "product_id bigint, category_id int")
-    sales.write_sales_fact(lines, orders, products, f"{scratch}/fact", f"{scratch}/bad")
-    fact = spark.read.schema(sales.FACT_SCHEMA).parquet(f"{scratch}/fact")
+    sales.write_sales_fact(lines.limit(0), orders, products, "test_fact", f"{scratch}/1")
+    assert spark.table("test_fact").isEmpty() and spark.table("test_fact_quarantine").isEmpty()
+    fact = sales.write_sales_fact(lines, orders, products, "test_fact", f"{scratch}/2")
     got = {tuple(r) for r in fact.select("item_id", "order_month", "customer_id", "order_status").collect()}
     assert got == {(1, "2021-13", None, "CLOSED"), (5, None, 7, None)}
-    reasons = {r["item_id"]: r["reason"] for r in spark.read.parquet(f"{scratch}/bad").collect()}
+    reasons = {r["item_id"]: r["reason"] for r in spark.table("test_fact_quarantine").collect()}
     assert reasons == {2: "no_order", 3: "no_order", 4: "no_product"}
 
 

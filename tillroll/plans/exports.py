@@ -1,9 +1,9 @@
 """Jobs that load raw exports and publish tables and files, each reading its output back.
 
 File outputs go to new folders under the session's shared work folder (see
-:func:`tillroll.sources.tables.fresh_output_dir`), one per call: a rerun writes and
-returns a new table instead of appending to or deleting an earlier one, and the
-returned DataFrame, which reads the files lazily, keeps its files.
+:func:`tillroll.sources.tables.fresh_output_dir`), one per call. Loaded tables have a name
+in the catalog, which a rerun points to its own folder: it replaces the table without
+deleting files that an earlier result still reads.
 """
 
 from __future__ import annotations
@@ -18,15 +18,15 @@ from tillroll.functions.dates import order_month_number, status_key
 from tillroll.sources import sinks
 from tillroll.sources.exports import (
     LINE_EXPORT_FIELDS,
-    LINE_EXPORT_SCHEMA,
     ORDER_EXPORT_FIELDS,
     ORDER_EXPORT_SCHEMA,
-    invalid_rows,
+    PRODUCT_EXPORT_FIELDS,
     parse_line_export,
     parse_order_export,
     parse_product_export,
     valid_rows,
 )
+from tillroll.sources.published import publish_split
 from tillroll.sources.tables import fresh_output_dir, materialize, read_table
 
 
@@ -39,51 +39,38 @@ def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def load_order_export(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Parses order export lines into a new orders table and a new quarantine table.
+def load_export(parsed: DataFrame, columns: list[str], name: str, path: str, distinct: bool = True) -> DataFrame:
+    """Loads parsed export lines as the table ``name``, and rejected ones with their reason as ``<name>_quarantine``.
 
-    Valid lines become distinct typed orders; invalid lines are kept once each with the
-    reason they failed. Loading the same lines again gives the same tables.
+    Each line is parsed once: valid and rejected lines are written together, to the new folder
+    ``path``. Both names then point there, so a rerun replaces both tables. With
+    ``distinct``, equal rows and equal rejected lines are kept once.
     """
-    parsed = parse_order_export(lines, strict_customer=True)
-    valid_rows(parsed, ORDER_EXPORT_FIELDS).distinct().write.mode("error").parquet(table_path)
-    invalid_rows(parsed).distinct().write.mode("error").parquet(quarantine_path)
+    rejected = F.col("reason").isNotNull()
+    rows = parsed.select(*columns, F.when(rejected, F.col("line")).alias("line"), "reason", rejected.cast("int").alias("rejected"))
+    tables = {name: (0, columns), f"{name}_quarantine": (1, ["line", "reason"])}
+    publish_split(rows.distinct() if distinct else rows, path, "rejected", tables)
+    return parsed.sparkSession.table(name)
 
 
 def orders_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw order export loaded into a typed, deduplicated orders table (invalid lines quarantined)."""
-    base = fresh_output_dir(spark, "orders-export")
-    load_order_export(read_table(spark, tables_dir, "orders_csv"), f"{base}/orders", f"{base}/quarantine")
-    return spark.read.schema(ORDER_EXPORT_SCHEMA).parquet(f"{base}/orders")
-
-
-def load_product_export(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Parses product export lines (quoted commas honoured) into a products table and a quarantine table."""
-    parsed = parse_product_export(lines)
-    columns = ["product_id", "category_id", "product_name", "product_description", "product_price", "product_image"]
-    valid_rows(parsed, columns).write.mode("error").parquet(table_path)
-    invalid_rows(parsed).write.mode("error").parquet(quarantine_path)
+    """The raw order export loaded into the table ``orders_export`` (typed, distinct; invalid lines quarantined)."""
+    parsed = parse_order_export(read_table(spark, tables_dir, "orders_csv"), strict_customer=True)
+    return load_export(parsed, ORDER_EXPORT_FIELDS, "orders_export", fresh_output_dir(spark, "orders-export"))
 
 
 def products_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw product export as typed products; empty prices are null, malformed lines quarantined."""
-    base = fresh_output_dir(spark, "products-export")
-    load_product_export(read_table(spark, tables_dir, "products_csv"), f"{base}/products", f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/products").select("product_id", "category_id", "product_name", "product_price")
-
-
-def load_line_export(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Parses order-line export lines into a new table of distinct lines and a new quarantine table with reasons."""
-    parsed = parse_line_export(lines)
-    valid_rows(parsed, LINE_EXPORT_FIELDS).distinct().write.mode("error").parquet(table_path)
-    invalid_rows(parsed).distinct().write.mode("error").parquet(quarantine_path)
+    """The raw product export loaded into the table ``products_export``; empty prices are null, malformed lines quarantined."""
+    parsed = parse_product_export(read_table(spark, tables_dir, "products_csv"))
+    path = fresh_output_dir(spark, "products-export")
+    loaded = load_export(parsed, PRODUCT_EXPORT_FIELDS, "products_export", path, distinct=False)
+    return loaded.select("product_id", "category_id", "product_name", "product_price")
 
 
 def order_items_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw order-line export loaded into a typed table of distinct lines (invalid lines quarantined)."""
-    base = fresh_output_dir(spark, "lines-export")
-    load_line_export(read_table(spark, tables_dir, "order_items_csv"), f"{base}/lines", f"{base}/quarantine")
-    return spark.read.schema(LINE_EXPORT_SCHEMA).parquet(f"{base}/lines")
+    """The raw order-line export loaded into the table ``order_lines_export`` (typed, distinct; invalid lines quarantined)."""
+    parsed = parse_line_export(read_table(spark, tables_dir, "order_items_csv"))
+    return load_export(parsed, LINE_EXPORT_FIELDS, "order_lines_export", fresh_output_dir(spark, "lines-export"))
 
 
 def all_orders_union(spark: SparkSession, tables_dir: str) -> DataFrame:

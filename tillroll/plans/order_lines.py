@@ -141,7 +141,7 @@ def line_math(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = F.col("subtotal").cast("double")
     return _items(spark, tables_dir).select(
         "item_id",
-        F.abs(q).alias("abs_qty"),
+        F.abs(q.cast("bigint")).try_cast("int").alias("abs_qty"),  # the smallest int has no positive counterpart
         F.signum(q).cast("int").alias("sign_qty"),
         F.when(s >= 0, F.sqrt(s)).alias("sqrt_sub"),
         F.pow(s, 2).alias("sq_sub"),
@@ -152,7 +152,7 @@ def line_math(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LINE_MATH_SQL = """
-SELECT item_id, abs(quantity) AS abs_qty, CAST(sign(quantity) AS INTEGER) AS sign_qty,
+SELECT item_id, TRY_CAST(abs(CAST(quantity AS BIGINT)) AS INTEGER) AS abs_qty, CAST(sign(quantity) AS INTEGER) AS sign_qty,
        CASE WHEN subtotal >= 0 THEN sqrt(CAST(subtotal AS DOUBLE)) END AS sqrt_sub,
        pow(CAST(subtotal AS DOUBLE), 2) AS sq_sub,
        CASE WHEN subtotal > 0 THEN ln(CAST(subtotal AS DOUBLE)) END AS ln_sub,

@@ -13,12 +13,9 @@ from tillroll.functions.dates import order_day, order_month, status_key
 from tillroll.operators.joins import join_small_side
 from tillroll.operators.ranking import running_first_last, running_total, top_n_per_group
 from tillroll.sources import sinks
+from tillroll.sources.published import point_table
 from tillroll.sources.tables import fresh_output_dir, materialize, read_table
 
-FACT_SCHEMA = (
-    "item_id bigint, order_id bigint, product_id bigint, customer_id bigint, order_status string, "
-    "category_id int, quantity int, subtotal float, order_month string"
-)
 FACT_COLUMNS = [
     "item_id", "order_id", "product_id", "order_month", "customer_id", "order_status", "category_id", "quantity", "subtotal",
 ]
@@ -45,10 +42,11 @@ def _known_price() -> Column:
     return F.when(~F.isnan("product_price"), F.col("product_price"))
 
 
-def write_sales_fact(lines: DataFrame, orders: DataFrame, products: DataFrame, fact_path: str, quarantine_path: str) -> None:
-    """Writes the lines with their order and product by month, and those lacking either with the reason.
+def write_sales_fact(lines: DataFrame, orders: DataFrame, products: DataFrame, name: str, path: str) -> DataFrame:
+    """The table ``name`` of lines with their order and product, by month; ``<name>_quarantine`` has those lacking either.
 
-    A reason is ``no_order`` or ``no_product``; a line that lacks both has the first.
+    Both are written to new folders under ``path``; the names then point there, so a rerun
+    replaces both tables. A reason is ``no_order`` or ``no_product``; a line that lacks both has the first.
     """
     lines = lines.dropDuplicates(["item_id"])
     orders = orders.dropDuplicates(["order_id"]).select(
@@ -68,19 +66,17 @@ def write_sales_fact(lines: DataFrame, orders: DataFrame, products: DataFrame, f
 
     accepted = placed.where(F.col("reason").isNull()).select(*FACT_COLUMNS)
     # Gathers a month's rows into few files, and splits a large month over several tasks.
-    sinks.write_partitioned_parquet(accepted.hint("rebalance", "order_month"), fact_path, ["order_month"])
-    placed.where(F.col("reason").isNotNull()).select(*lines.columns, "reason").write.parquet(quarantine_path)
+    sinks.write_partitioned_parquet(accepted.hint("rebalance", "order_month"), f"{path}/fact", ["order_month"])
+    rejected = placed.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+    rejected.write.parquet(f"{path}/quarantine")
+    point_table(lines.sparkSession, f"{name}_quarantine", f"{path}/quarantine", rejected.schema)
+    return point_table(lines.sparkSession, name, f"{path}/fact", accepted.schema)
 
 
 def sales_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sales fact table by month: every line with its order and product; lines lacking either are set aside.
-
-    Each run writes both tables anew and appends to none.
-    """
-    base = fresh_output_dir(spark, "sales-fact")
+    """The table ``sales_fact`` by month: every line with its order and product; lines lacking either are set aside."""
     tables = [read_table(spark, tables_dir, name) for name in ("order_items", "retail_orders", "products")]
-    write_sales_fact(*tables, f"{base}/fact", f"{base}/quarantine")
-    return spark.read.schema(FACT_SCHEMA).parquet(f"{base}/fact").select(*FACT_COLUMNS)
+    return write_sales_fact(*tables, "sales_fact", fresh_output_dir(spark, "sales-fact")).select(*FACT_COLUMNS)
 
 
 SALES_FACT_LOAD_SQL = r"""

@@ -134,10 +134,13 @@ def parse_line_export(lines: DataFrame, line: str = "line") -> DataFrame:
     a comma, so a line is cut at every comma.
     """
     fields = F.split(strip_line_end(F.col(line)), ",", -1)
-    rules, typed = [("field_count", F.coalesce(F.size(fields) == len(LINE_EXPORT_FIELDS), F.lit(False)))], []
-    for i, column in enumerate(LINE_EXPORT_SCHEMA.split(", ")):
-        name, kind = column.split(" ")
-        value = F.trim(F.regexp_replace(F.trim(F.get(fields, F.lit(i))), '^"(.*)"$', "$1"))
+    columns = [c.split(" ") for c in LINE_EXPORT_SCHEMA.split(", ")]
+    texts = {name: F.trim(F.regexp_replace(F.trim(F.get(fields, F.lit(i))), '^"(.*)"$', "$1")) for i, (name, _) in enumerate(columns)}
+    # Each value is cleaned once, in a step of its own; the rules and the typed columns read it from there.
+    cleaned = lines.select(F.col(line).alias("line"), F.size(fields).alias("_fields"), *[v.alias(name) for name, v in texts.items()])
+    rules, typed = [("field_count", F.coalesce(F.col("_fields") == len(LINE_EXPORT_FIELDS), F.lit(False)))], []
+    for name, kind in columns:
+        value = F.col(name)
         if kind == "double":
             fits = value.rlike(_AMOUNT) & (F.abs(value.try_cast("double")) < float("inf"))
         else:
@@ -147,7 +150,7 @@ def parse_line_export(lines: DataFrame, line: str = "line") -> DataFrame:
         rules.append((name, F.coalesce(fits, F.lit(False))))
         typed.append(value.try_cast(kind).alias(name))
     reason = F.coalesce(*[F.when(~holds, F.lit(name)) for name, holds in rules])
-    return lines.select(F.col(line).alias("line"), *typed, reason.alias("reason"))
+    return cleaned.select("line", *typed, reason.alias("reason"))
 
 
 def valid_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
