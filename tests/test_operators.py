@@ -338,6 +338,27 @@ def test_many_bands(spark):
     assert got == Counter((i, lo) for i in range(3000) for lo, hi in edges if lo <= i * 7.3 - 50 < hi)
 
 
+def test_many_wide_bands_take_few_rows(spark, monkeypatch):
+    from tillroll.operators import joins
+
+    written = []
+    own = joins.materialize
+    monkeypatch.setattr(joins, "materialize", lambda *args: written.append(own(*args)) or written[-1])
+    n = 1500
+    bands = spark.range(n).select((F.col("id") * 1.0).alias("low"), (F.col("id") * 1.0 + n / 2).alias("high"))
+    df = spark.createDataFrame([(i, i * 41.7 - 20) for i in range(60)], "id bigint, p double")
+    got = Counter((r["id"], r["low"]) for r in band_join(df, "p", bands, max_bytes=1).collect())
+    assert got == Counter((i, float(lo)) for i in range(60) for lo in range(n) if lo <= i * 41.7 - 20 < lo + n / 2)
+    assert written[0].count() < 2 * n * math.log2(n)
+
+
+def test_chain_with_a_manager_of_half_the_staff(spark):
+    people = [(1, None), *((i, 1) for i in range(2, 500)), *((i, i // 2) for i in range(500, 1000))]
+    df = spark.createDataFrame(people, "e bigint, m bigint")
+    got = {r["e"]: (r["depth"], r["top_id"]) for r in chain_to_top(df, "e", "m", max_bytes=1).collect()}
+    assert got == {e: (0 if m is None else 1 if m == 1 else 2, 1) for e, m in people}
+
+
 def test_size_counts_wide_values(spark):
     assert size_in_bytes(spark.range(100)) == 100 * 24
     assert size_in_bytes(spark.range(10).select(F.repeat(F.lit("x"), 10_000).alias("t"))) > 100_000
@@ -345,13 +366,17 @@ def test_size_counts_wide_values(spark):
     assert size_in_bytes(spark.range(0)) == 0
 
 
-def test_sample_with_replacement_edges(spark):
+def test_sample_with_replacement_edges(spark, scratch):
     from tillroll.operators.sampling import sample_exact_with_replacement
 
-    empty = spark.createDataFrame([], "k bigint")
+    def stored(rows, name):
+        spark.createDataFrame(rows, "k bigint").repartition(2).write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    empty = stored([], "empty")
     assert sample_exact_with_replacement(empty, 10, 1).count() == 0
     # More draws than rows: every draw is one of the three rows, repeats allowed.
-    small = spark.createDataFrame([(1,), (2,), (3,)], "k bigint")
+    small = stored([(1,), (2,), (3,)], "small")
     rows = [r["k"] for r in sample_exact_with_replacement(small, 300, 1).collect()]
     assert len(rows) == 300 and set(rows) <= {1, 2, 3}
     counts = Counter(rows)

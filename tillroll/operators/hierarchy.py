@@ -12,21 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_small_side
+from tillroll.operators.joins import DEFAULT_BROADCAST_BYTES, join_small_side, presence_flag
 
 
-def chain_to_top(df: DataFrame, node: str, parent: str) -> DataFrame:
+def chain_to_top(df: DataFrame, node: str, parent: str, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Per node: ``depth`` (steps to the top) and ``top_id`` (where the chain stops).
 
     A chain stops at a node whose parent is null or names no node (depth 0 for such a
     node). Nodes on or leading into a cycle never reach a top: their depth and top are null.
+    The table of pointers is copied to every task while it takes at most ``max_bytes``.
     """
     nodes = df.select(F.col(node).alias("_id"), F.col(parent).alias("_p")).where(F.col("_id").isNotNull())
-    ids = nodes.select(F.col("_id").alias("_pid")).distinct()
     # A parent that names no node ends the chain just like a null parent.
-    linked = nodes.join(ids, nodes["_p"] == ids["_pid"], "left").select(
-        "_id", F.when(F.col("_pid").isNotNull(), F.col("_p")).alias("_p")
-    )
+    linked = presence_flag(nodes, nodes.select(F.col("_id").alias("_p")), "_p", "_known")
+    linked = linked.select("_id", F.when(F.col("_known"), F.col("_p")).alias("_p"))
     # State: ptr is the node reached so far, dist the steps taken, done when ptr is a top.
     state = linked.select(
         F.col("_id").alias("id"),
@@ -40,13 +39,13 @@ def chain_to_top(df: DataFrame, node: str, parent: str) -> DataFrame:
     while pending > 0 and stalled < 2:
         # Only unresolved rows move; resolved rows are carried over unchanged.
         hop = state.select(
-            F.col("id").alias("_hid"),
+            F.col("id").alias("ptr"),
             F.col("ptr").alias("_hptr"),
             F.col("dist").alias("_hdist"),
             F.col("done").alias("_hdone"),
         )
-        moving = state.where(~F.col("done"))
-        moved = moving.join(hop, moving["ptr"] == hop["_hid"], "inner").select(
+        # Half of all nodes may point to one: such a pointer is spread over tasks.
+        moved = join_small_side(state.where(~F.col("done")), hop, "ptr", max_bytes=max_bytes).select(
             "id",
             F.col("_hptr").alias("ptr"),
             (F.col("dist") + F.col("_hdist")).alias("dist"),

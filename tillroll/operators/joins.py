@@ -66,16 +66,16 @@ def join_small_side(
         return big.join(small, on, how)
     keys = [on] if isinstance(on, str) else list(on)
     if how not in _HOW:
-        return _join_on_keys(big, small, keys, how, null_safe)
+        return join_on_keys(big, small, keys, how, null_safe)
     if size_in_bytes(small) <= max_bytes:
-        return _join_on_keys(big, small, keys, how, null_safe, copy=True)
+        return join_on_keys(big, small, keys, how, null_safe, copy=True)
     return join_splitting_hot_keys(big, small, keys, how, max_bytes=max_bytes, null_safe=null_safe)
 
 
-def _join_on_keys(
-    big: DataFrame, small: DataFrame, keys: list[str], how: str, null_safe: bool, copy: bool = False
+def join_on_keys(
+    big: DataFrame, small: DataFrame, keys: list[str], how: str, null_safe: bool = False, copy: bool = False
 ) -> DataFrame:
-    """An equi-join on named columns, which the result holds once."""
+    """An equi-join on named columns, which the result holds once; ``copy`` sends ``small``, known to be small, to every task."""
     if not null_safe:
         return big.join(F.broadcast(small) if copy else small, keys, how)
     other = small.withColumnsRenamed({k: f"_right_{k}" for k in keys})
@@ -121,18 +121,18 @@ def join_splitting_hot_keys(
     counts = materialize(counts, "sampled-keys")
     sampled = counts.agg(F.sum("_n")).first()[0] or 0
     hot = counts.where(F.col("_n") >= hot_share * sampled).select(*keys)
-    hot_small = _join_on_keys(small, hot, keys, "left_semi", null_safe, copy=True)
-    hot_big = _join_on_keys(big, hot, keys, "left_semi", null_safe, copy=True)
+    hot_small = join_on_keys(small, hot, keys, "left_semi", null_safe, copy=True)
+    hot_big = join_on_keys(big, hot, keys, "left_semi", null_safe, copy=True)
     if size_in_bytes(hot_small) <= max_bytes:
-        parts.append(_join_on_keys(hot_big, hot_small, keys, how, null_safe, copy=True))
+        parts.append(join_on_keys(hot_big, hot_small, keys, how, null_safe, copy=True))
     else:
         # The task's number, unlike a random one, is the same when a lost task runs again.
         hot_big = hot_big.withColumn("_share", F.spark_partition_id() % _SHARES)
         hot_small = hot_small.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
-        parts.append(_join_on_keys(hot_big, hot_small, [*keys, "_share"], how, null_safe).drop("_share"))
+        parts.append(join_on_keys(hot_big, hot_small, [*keys, "_share"], how, null_safe).drop("_share"))
 
-    cold_big, cold_small = (_join_on_keys(df, hot, keys, "left_anti", null_safe, copy=True) for df in (big, small))
-    cold = _join_on_keys(cold_big, cold_small, keys, how, null_safe)
+    cold_big, cold_small = (join_on_keys(df, hot, keys, "left_anti", null_safe, copy=True) for df in (big, small))
+    cold = join_on_keys(cold_big, cold_small, keys, how, null_safe)
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts, cold)
 
 
@@ -188,26 +188,66 @@ def cogroup_lists(
     )
 
 
-def band_join(df: DataFrame, value: str, bands: DataFrame, low: str = "low", high: str = "high") -> DataFrame:
+def _halving_intervals(first: Column, last: Column, levels: int) -> Column:
+    """The fewest (level, place) intervals that make up the slots ``first`` to ``last``.
+
+    Level 0 has single slots, each further level intervals of twice the length. However long
+    the range is, at most two intervals of a level are needed.
+    """
+    start = F.struct(
+        first.cast("bigint").alias("first"),
+        (last + 1).cast("bigint").alias("end"),
+        F.array().cast("array<struct<level: int, place: bigint>>").alias("found"),
+    )
+
+    def step(state: Column, level: Column) -> Column:
+        # An odd first place, or an odd end, belongs to no longer interval within the range.
+        at_first = ((state["first"] < state["end"]) & (state["first"] % 2 == 1)).cast("bigint")
+        rest = state["first"] + at_first
+        at_end = ((rest < state["end"]) & (state["end"] % 2 == 1)).cast("bigint")
+        taken = F.array(
+            F.when(at_first == 1, F.struct(level.alias("level"), state["first"].alias("place"))),
+            F.when(at_end == 1, F.struct(level.alias("level"), (state["end"] - 1).alias("place"))),
+        )
+        return F.struct(
+            F.shiftright(rest, 1).alias("first"),
+            F.shiftright(state["end"] - at_end, 1).alias("end"),
+            F.concat(state["found"], F.array_compact(taken)).alias("found"),
+        )
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(levels)), start, step, lambda state: state["found"])
+
+
+def band_join(
+    df: DataFrame, value: str, bands: DataFrame, low: str = "low", high: str = "high", max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
     """Attach the band ``low <= value < high`` to every row, by a non-equality join.
 
     Rows in no band are dropped. A few bands are copied to every task and compared one by
-    one. Many bands are dealt to slots of the value range first, about one band wide, so
-    that a row is only compared with the bands that reach into its slot.
+    one. For many, the value range is cut into about as many slots, and each band into a few
+    intervals of slots, whose length doubles from level to level; a row looks for its own
+    interval on every level. So n bands, however wide, take at most about 2 n log n rows.
     """
     cond = (F.col(value) >= F.col(low)) & (F.col(value) < F.col(high))
-    ends = bands.where(F.col(low) < F.col(high)).agg(F.count(F.lit(1)).alias("n"), F.min(low).alias("first"), F.max(low).alias("last")).first()
+    real = bands.where(F.col(low) < F.col(high))
+    ends = real.agg(F.count(F.lit(1)).alias("n"), F.min(low).alias("first"), F.max(low).alias("last")).first()
     if ends["n"] <= _FEW_BANDS:
         return df.join(F.broadcast(bands), cond, "inner")
     first, last = float(ends["first"]), float(ends["last"])
-    width = (last - first) / ends["n"] or 1.0
+    levels = ends["n"].bit_length()
+    width = (last - first) / 2**levels or 1.0
 
     def slot(c: Column) -> Column:
         # Values beyond the last band's start share its slot, so an open end is no problem.
         return F.floor((F.least(F.greatest(c.cast("double"), F.lit(first)), F.lit(last)) - first) / width)
 
-    dealt = bands.where(F.col(low) < F.col(high)).withColumn("_slot", F.explode(F.sequence(slot(F.col(low)), slot(F.col(high)))))
-    return df.withColumn("_slot", slot(F.col(value))).join(dealt, "_slot").where(cond).drop("_slot")
+    dealt = real.select("*", F.inline(_halving_intervals(slot(F.col(low)), slot(F.col(high)), levels + 1)).alias("_level", "_place"))
+    dealt = materialize(dealt, "bands")
+    # Few levels, and only those that some band uses.
+    used = [r["_level"] for r in dealt.select("_level").distinct().collect()]
+    rows = df.where(F.col(value).isNotNull()).withColumn("_level", F.explode(F.array(*map(F.lit, used))))
+    rows = rows.withColumn("_place", F.floor(slot(F.col(value)) / F.pow(F.lit(2), "_level")))
+    return join_small_side(rows, dealt, ["_level", "_place"], max_bytes=max_bytes).where(cond).drop("_level", "_place")
 
 
 def subtract_keeping_copies(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:

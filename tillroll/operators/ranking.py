@@ -14,12 +14,12 @@ values tie with each other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_small_side
+from tillroll.operators.joins import DEFAULT_BROADCAST_BYTES, join_on_keys, join_small_side, size_in_bytes
 from tillroll.sources.tables import materialize
 
 
@@ -30,34 +30,27 @@ def _value_order(value: str, descending: bool, nulls_last: bool) -> Column:
     return c.asc_nulls_last() if nulls_last else c.asc_nulls_first()
 
 
-def value_histogram(df: DataFrame, group: str, value: str, descending: bool, nulls_last: bool) -> DataFrame:
-    """Per (group, value): peers, rows strictly before, group size and dense rank.
-
-    Rows are first reduced to one row per distinct (group, value) with a partial
-    aggregation; the ordered window then holds a group's distinct values, not its rows.
-    That stays small for values with few levels (salaries, prices, quantities); for a
-    near-unique value, use :func:`sorted_positions`, which splits a group across tasks.
-    """
-    hist = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_peers"))
-    ordered = Window.partitionBy(group).orderBy(_value_order(value, descending, nulls_last))
-    return hist.select(
-        group,
-        value,
-        "_peers",
-        F.coalesce(
-            F.sum("_peers").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-        F.sum("_peers").over(Window.partitionBy(group)).alias("_n"),
-        F.dense_rank().over(ordered).alias("_dense"),
-    )
-
-
-def attach_by_group_value(df: DataFrame, stats: DataFrame, group: str, value: str) -> DataFrame:
-    """Join per-(group, value) statistics back onto the rows, null-safely.
+def _attach_value_stats(
+    df: DataFrame,
+    cells: DataFrame,
+    group: str,
+    value: str,
+    in_windows: Callable[[DataFrame], DataFrame],
+    spread: Callable[[DataFrame], DataFrame],
+    max_bytes: int,
+) -> DataFrame:
+    """Joins statistics of each (group, value) back onto the rows, null-safely.
 
-    The statistics are written once, then copied to the tasks when proven small.
+    ``cells`` has one row per (group, value) and is written once. While it is small,
+    ``in_windows`` computes the statistics with one window per group and they are copied to
+    the tasks. A near-unique value has as many cells as rows: ``spread`` then computes the
+    same from sums over range-partitioned cells, so that a large group takes many tasks.
     """
-    return join_small_side(df, materialize(stats, "group-value-stats"), [group, value], "left", null_safe=True)
+    cells = materialize(cells, "group-values")
+    if size_in_bytes(cells) <= max_bytes:
+        return join_on_keys(df, in_windows(cells), [group, value], "left", null_safe=True, copy=True)
+    stats = materialize(spread(cells), "group-value-stats")
+    return join_small_side(df, stats, [group, value], "left", max_bytes, null_safe=True)
 
 
 def _range_spread(df: DataFrame, keys: list[Column], label: str) -> DataFrame:
@@ -107,29 +100,34 @@ def running_total(df: DataFrame, group: str, order: list[Column], value: str, na
     """Adds ``name``: the sum of ``value`` over the group's rows up to and including this one in ``order``.
 
     As in SQL, nulls are skipped and the total is null until the first non-null value.
+    ``order`` must be total within a group.
+    """
+    return running_totals(df, group, order, {name: value})
+
+
+def running_totals(df: DataFrame, group: str, order: list[Column], totals: dict[str, str]) -> DataFrame:
+    """Adds a running sum, as :func:`running_total` does, for every name and value column of ``totals``.
+
     Rows are range-partitioned on (group, order) so a hot group spans many tasks; each
     task's run of a group is summed locally, and the runs' totals, a small table, give
-    each run the offset of all earlier runs of the same group. ``order`` must be total
-    within a group.
+    each run the offset of all earlier runs of the same group.
     """
     spread = _range_spread(df, [F.col(group).asc_nulls_first(), *order], "running-total")
     local_frame = Window.partitionBy("_part", group).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
-    local = spread.withColumn("_local", F.sum(value).over(local_frame))
-    runs = spread.groupBy("_part", group).agg(F.sum(value).alias("_run"))
+    local = spread.withColumns({f"_local_{name}": F.sum(value).over(local_frame) for name, value in totals.items()})
+    runs = spread.groupBy("_part", group).agg(*[F.sum(value).alias(f"_run_{name}") for name, value in totals.items()])
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = materialize(
-        runs.select(
-            F.col("_part").alias("_rpart"), F.col(group).alias("_rgroup"), F.sum("_run").over(earlier).alias("_offset")
-        ),
-        "running-total-runs",
-    )
+    offsets = [F.sum(f"_run_{name}").over(earlier).alias(f"_offset_{name}") for name in totals]
+    runs = materialize(runs.select(F.col("_part").alias("_rpart"), F.col(group).alias("_rgroup"), *offsets), "running-total-runs")
     on = (local["_part"] == runs["_rpart"]) & local[group].eqNullSafe(runs["_rgroup"])
     placed = join_small_side(local, runs, on, "inner")
-    total = F.when(
-        F.col("_offset").isNotNull() | F.col("_local").isNotNull(),
-        F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0)),
-    )
-    return placed.withColumn(name, total).drop("_part", "_seq", "_local", "_rpart", "_rgroup", "_offset")
+
+    def total(name: str) -> Column:
+        before, own = F.col(f"_offset_{name}"), F.col(f"_local_{name}")
+        return F.when(before.isNotNull() | own.isNotNull(), F.coalesce(before, F.lit(0)) + F.coalesce(own, F.lit(0)))
+
+    helpers = [f"_{kind}_{name}" for name in totals for kind in ("local", "offset")]
+    return placed.withColumns({name: total(name) for name in totals}).drop("_part", "_seq", "_rpart", "_rgroup", *helpers)
 
 
 def running_first_last(df: DataFrame, group: str, order: list[Column], value: str, first: str, last: str) -> DataFrame:
@@ -171,21 +169,40 @@ def order_statistics(
     descending: bool = True,
     nulls_last: bool = True,
     tiebreak: str | None = None,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Adds rank statistics by ``value`` within ``group``.
 
     Columns added: ``rank`` (1 + rows strictly before), ``dense_rank`` (1 + distinct
     values before), ``percent_rank`` ((rank - 1) / (n - 1), 0 for a single row),
     ``cume_dist`` (rows up to the last peer / n) and ``group_size`` (n), all from the
-    per-(group, value) histogram. With a ``tiebreak`` column, also ``row_num``: the
+    counts of each (group, value). While these take at most ``max_bytes``, a window per
+    group adds them up; beyond, a group is spread over many tasks. With a ``tiebreak`` column, also ``row_num``: the
     1-based position in (value, tiebreak) order, from :func:`sorted_positions`.
     """
     if tiebreak is not None:
         df = sorted_positions(
             df, group, [_value_order(value, descending, nulls_last), F.col(tiebreak).asc_nulls_first()]
         )
-    hist = value_histogram(df, group, value, descending, nulls_last)
-    out = attach_by_group_value(df, hist, group, value)
+    order = _value_order(value, descending, nulls_last)
+
+    def in_windows(cells: DataFrame) -> DataFrame:
+        ordered = Window.partitionBy(group).orderBy(order)
+        return cells.withColumns(
+            {
+                "_up_to": F.sum("_peers").over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
+                "_n": F.sum("_peers").over(Window.partitionBy(group)),
+                "_dense": F.dense_rank().over(ordered),
+            }
+        )
+
+    def spread(cells: DataFrame) -> DataFrame:
+        placed = running_totals(cells.withColumn("_one", F.lit(1)), group, [order], {"_up_to": "_peers", "_dense": "_one"})
+        return group_stats_on_rows(placed.drop("_one"), group, {"_n": F.sum("_peers")})
+
+    cells = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_peers"))
+    out = _attach_value_stats(df, cells, group, value, in_windows, spread, max_bytes)
+    out = out.withColumn("_before", F.col("_up_to") - F.col("_peers"))
     rank = F.col("_before") + 1
     cols = {
         "rank": rank.cast("int"),
@@ -194,7 +211,7 @@ def order_statistics(
         "cume_dist": (F.col("_before") + F.col("_peers")) / F.col("_n"),
         "group_size": F.col("_n"),
     }
-    return out.withColumns(cols).drop("_peers", "_before", "_n", "_dense")
+    return out.withColumns(cols).drop("_peers", "_before", "_up_to", "_n", "_dense")
 
 
 def ntile_from_position(position: str | Column, size: str | Column, buckets: int) -> Column:
@@ -241,16 +258,31 @@ def neighbour_value(
     )
 
 
-def value_range_sum(df: DataFrame, group: str, value: str, width: int, name: str) -> DataFrame:
+def value_range_sum(
+    df: DataFrame, group: str, value: str, width: int, name: str, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
     """Adds ``name``: sum of ``value`` over rows of the group valued in [v, v + width], ties included.
 
-    Rows are reduced to per-(group, value) sums; the RANGE frame runs over those distinct
-    values only. Rows with a null value get null.
+    Rows are reduced to per-(group, value) sums first. While these take at most
+    ``max_bytes``, a RANGE frame runs over them; beyond, the frame is the difference of two
+    running sums, at its end and before its start. Rows with a null value get null.
     """
-    sums = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.sum(value).alias("_vsum"))
-    frame = Window.partitionBy(group).orderBy(F.col(value)).rangeBetween(0, width)
-    sums = sums.select(group, value, F.sum("_vsum").over(frame).alias(name))
-    return attach_by_group_value(df, sums, group, value)
+
+    def in_windows(cells: DataFrame) -> DataFrame:
+        frame = Window.partitionBy(group).orderBy(F.col(value)).rangeBetween(0, width)
+        return cells.select(group, value, F.sum("_vsum").over(frame).alias(name))
+
+    def spread(cells: DataFrame) -> DataFrame:
+        # Every value also asks for the running sum at the end of its frame, after all values up to there.
+        points = cells.select(group, F.col(value).alias("_at"), F.lit(None).cast(df.schema[value].dataType).alias("_of"), "_vsum")
+        ends = cells.select(group, (F.col(value) + width).alias("_at"), F.col(value).alias("_of"), F.lit(0).alias("_vsum"))
+        summed = running_total(points.unionByName(ends), group, [F.asc("_at"), F.asc_nulls_first("_of")], "_vsum", "_up_to")
+        before = F.max(F.when(F.col("_of").isNull(), F.col("_up_to") - F.col("_vsum")))
+        end = F.max(F.when(F.col("_of").isNotNull(), F.col("_up_to")))
+        return summed.groupBy(group, F.coalesce("_of", "_at").alias(value)).agg((end - before).alias(name))
+
+    cells = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.sum(value).alias("_vsum"))
+    return _attach_value_stats(df, cells, group, value, in_windows, spread, max_bytes)
 
 
 def group_stats_on_rows(df: DataFrame, group: str, aggs: dict[str, Column]) -> DataFrame:

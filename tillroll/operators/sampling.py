@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import band_join, join_small_side
 from tillroll.sources.tables import materialize
 
-# A row id from monotonically_increasing_id holds the task number above this bit.
-_TASK_SHIFT = 33
-
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int, with_replacement: bool = False) -> DataFrame:
     """About ``fraction`` of the rows; with replacement a row may appear several times (Poisson draws)."""
@@ -32,29 +30,23 @@ def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
     return keyed.orderBy("_draw").limit(n).drop("_draw")
 
 
-def sample_exact_with_replacement(df: DataFrame, n: int, seed: int) -> DataFrame:
+def sample_exact_with_replacement(table: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` rows drawn with replacement, each draw equally likely to be any row.
 
-    Rows are numbered 1..N without sorting: each row's id encodes its task and its place
-    in that task, the rows with their ids are written once so the numbers never change,
-    and per-task row counts (one small row per task) give each task's offset. ``n``
-    seeded draws of a number in 1..N are generated in parallel and joined to the
-    numbered rows; a row drawn k times appears k times. An empty input gives no rows.
+    ``table`` is a table as read from Parquet files: its rows already have a place, their file
+    and their number in it. ``n`` seeded draws are dealt to the files by their number of rows,
+    and the drawn places are then looked up. The table is neither sorted nor copied; a row
+    drawn k times appears k times. An empty table gives no rows. Write the result of a query
+    first (:func:`tillroll.sources.tables.materialize`) to draw from it.
     """
-    spark = df.sparkSession
-    tagged = materialize(df.withColumn("_id", F.monotonically_increasing_id()), "sample-rows")
-    task = F.shiftright(F.col("_id"), _TASK_SHIFT)
-    place = F.col("_id").bitwiseAND((1 << _TASK_SHIFT) - 1)
-    sizes = tagged.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_len"))
-    # One row per task, so this window and the copy below stay small.
-    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_task", "_len", F.coalesce(F.sum("_len").over(earlier), F.lit(0)).alias("_offset"))
-    total = offsets.agg(F.sum("_len")).first()[0] or 0
-    if total == 0:
-        return df.limit(0)
-    numbered = tagged.join(F.broadcast(offsets), task == offsets["_task"]).withColumn(
-        "_row", F.col("_offset") + place + 1
-    )
-    draws = spark.range(n).select((F.floor(F.rand(seed) * total) + 1).cast("long").alias("_draw"))
-    picked = draws.join(numbered, draws["_draw"] == numbered["_row"])
-    return picked.select(*df.columns)
+    files = table.select(F.col("_metadata.file_path").alias("_file")).groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    # One row per file, so this window stays small.
+    files = materialize(files.withColumn("_end", F.sum("_rows").over(Window.orderBy("_file"))), "file-rows")
+    files = files.select("_file", (F.col("_end") - F.col("_rows")).alias("_start"), "_end")
+    total = files.agg(F.max("_end")).first()[0]
+    if not total:
+        return table.limit(0)
+    draws = table.sparkSession.range(n).select(F.floor(F.rand(seed) * total).alias("_draw"))
+    places = band_join(draws, "_draw", files, "_start", "_end").select("_file", (F.col("_draw") - F.col("_start")).alias("_index"))
+    rows = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    return join_small_side(rows, materialize(places, "drawn-places"), ["_file", "_index"]).select(*table.columns)
