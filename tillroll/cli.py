@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import exports, order_joins, order_lines, orders, products, profiles, sales, small_tables, staff, streams
+from tillroll.sources.tables import release_work_tables
 
 _MODULES = [orders, order_lines, order_joins, products, sales, staff, small_tables, profiles, exports, streams]
 
@@ -54,5 +55,6 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.report not in table:
         parser.error(f"unknown report {args.report!r}; see 'tillroll list'")
     session = spark or SparkSession.builder.appName(f"tillroll-{args.report}").getOrCreate()
-    table[args.report](session, args.tables_dir).write.mode("error").format(args.format).save(args.output_path)
+    with release_work_tables(session):
+        table[args.report](session, args.tables_dir).write.mode("error").format(args.format).save(args.output_path)
     return 0

@@ -204,7 +204,8 @@ def order_line_join_strategies(spark: SparkSession, tables_dir: str) -> DataFram
         "sort_merge": orders.join(keyed.hint("merge"), "order_id"),
         "shuffle_hash": keyed.join(orders.hint("shuffle_hash"), "order_id"),
         "broadcast_checked": join_small_side(keyed, orders, "order_id"),
-        "right_outer": orders.join(lines, "order_id", "right"),
+        # Lines without an order id match nothing; kept out of the join, they don't meet in one task.
+        "right_outer": orders.join(keyed, "order_id", "right").unionByName(lines.where(F.col("order_id").isNull()), allowMissingColumns=True),
     }
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(k).alias("strategy"), "rows") for k, df in variants.items()]
     out = counts[0]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import order_day, order_month, status_key
 from tillroll.operators.joins import join_small_side
+from tillroll.operators.pairs import pairs_in_lists
 from tillroll.operators.ranking import running_first_last, running_total, top_n_per_group
 from tillroll.sources import sinks
 from tillroll.sources.published import point_table
@@ -224,16 +225,16 @@ def products_bought_together(spark: SparkSession, tables_dir: str, companions: i
     """For each product, the products most often found in the same order, and their share of its orders.
 
     Equal baskets are counted first and paired once, so the pairs to add up grow with the
-    different baskets, not with the orders. Each pair is counted in one direction.
+    different baskets, not with the orders. Each pair is counted in one direction, and a
+    very large basket is paired in blocks by many tasks.
     """
     lines = read_table(spark, tables_dir, "order_items").where(F.col("order_id").isNotNull())
     baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("basket"))
     baskets = materialize(baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("orders")), "baskets")
     held = baskets.select(F.explode("basket").alias("product_id"), "orders").groupBy("product_id").agg(F.sum("orders").alias("held"))
 
-    first = baskets.select("orders", "basket", F.posexplode("basket").alias("at", "a"))
-    pairs = first.select("orders", "a", F.explode(F.expr("slice(basket, at + 2, size(basket))")).alias("b"))
-    pairs = materialize(pairs.groupBy("a", "b").agg(F.sum("orders").alias("orders_together")), "product-pairs")
+    pairs = pairs_in_lists(baskets, "basket", "a", "b").groupBy("a", "b").agg(F.sum("orders").alias("orders_together"))
+    pairs = materialize(pairs, "product-pairs")
     both = pairs.unionAll(pairs.select("b", "a", "orders_together")).toDF("product_id", "companion_id", "orders_together")
     best = top_n_per_group(both, ["product_id"], [F.desc("orders_together"), F.asc("companion_id")], companions, "rank")
     share = (F.col("orders_together") / F.col("held")).alias("share")

@@ -8,9 +8,15 @@ pushdown reach the scan.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders that materialize wrote inside the innermost release_work_tables block.
+_work_tables: ContextVar[list[str] | None] = ContextVar("work_tables", default=None)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Where table ``name`` lives in a tables folder: ``<tables_dir>/<name>.parquet``."""
@@ -56,7 +62,29 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     statistics) that is then both measured and joined: the input is read once, the
     measurement reads only the written files' metadata, and the lineage of everything
     built on it starts at the written table, so a lost executor does not recompute it.
+    The files stay, since results read them lazily, unless :func:`release_work_tables` encloses the call.
     """
     path = fresh_output_dir(df.sparkSession, label)
+    if (written := _work_tables.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def release_work_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Deletes, at the end of a ``with`` block, the tables that :func:`materialize` wrote in it.
+
+    Results built in the block read those tables, so write or collect them before it ends.
+    Only folders written in this block go; tables written elsewhere, published ones included,
+    stay. Yields the list of folders.
+    """
+    written: list[str] = []
+    token = _work_tables.set(written)
+    try:
+        yield written
+    finally:
+        _work_tables.reset(token)
+        for folder in written:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
