@@ -17,7 +17,6 @@ import re
 import struct
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as sp_model
 
+from tillroll.llm.batches import text_runs
 from tillroll.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -36,10 +36,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Byte b is written as the character U+0100 + b: 256 letters that no normalisation touches.
 _BYTE_TO_CHARACTER = {byte: chr(0x100 + byte) for byte in range(256)}
 # Encoded pre-tokens remembered by one task, and the longest that is worth remembering.
-_REMEMBERED = 400_000
+_REMEMBERED = 100_000
 _REMEMBERED_LENGTH = 64
-# Texts encoded together.
-_TEXTS = 256
+# Texts encoded together have about this many characters.
+_CHARACTERS = 1 << 20
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -139,27 +139,25 @@ def encode(spark: SparkSession, text: Column | str, vocabulary: list[bytes]) ->
     @F.pandas_udf("binary")
     def packed_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(model.value)
-        for texts in batches:
-            packed = (encoder.encode(texts.iloc[i : i + _TEXTS]) for i in range(0, len(texts), _TEXTS))
-            yield pd.Series(list(chain.from_iterable(packed)), dtype=object)
+        for texts in text_runs(batches, _CHARACTERS):
+            yield pd.Series(encoder.encode(texts), dtype=object)
 
     return packed_ids(text)
 
 
-def decode(spark: SparkSession, token_ids: Column | str, vocabulary: list[bytes]) -> Column:
-    """The bytes that packed token ids stand for; null ids stand for none."""
-    tokens = spark.sparkContext.broadcast(vocabulary)
+def encode_and_decode(spark: SparkSession, text: Column | str, vocabulary: list[bytes]) -> Column:
+    """``token_ids``, packed, and the ``decoded`` bytes they stand for, as a struct; both empty for null and empty texts."""
+    model, tokens = spark.sparkContext.broadcast(sentencepiece_model(vocabulary)), spark.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token_of = tokens.value.__getitem__
-        for packed in batches:
-            yield pd.Series(
-                [b"".join(map(token_of, np.frombuffer(ids, "<u4").tolist())) if ids else b"" for ids in packed],
-                dtype=object,
-            )
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, token_of = Encoder(model.value), tokens.value.__getitem__
+        for texts in text_runs(batches, _CHARACTERS):
+            packed = encoder.encode(texts)
+            decoded = [b"".join(map(token_of, np.frombuffer(ids, "<u4").tolist())) for ids in packed]
+            yield pd.DataFrame({"token_ids": packed, "decoded": decoded}, dtype=object)
 
-    return decoded(token_ids)
+    return both(text)
 
 
 def encode_documents(docs: DataFrame, vocabulary: list[bytes]) -> DataFrame:
@@ -167,14 +165,8 @@ def encode_documents(docs: DataFrame, vocabulary: list[bytes]) -> DataFrame:
 
     Null and empty texts have zero tokens; repeated rows stay; other columns are left out.
     """
-    spark = docs.sparkSession
-    encoded = docs.select("doc_id", encode(spark, "text", vocabulary).alias("token_ids"))
-    return encoded.select(
-        "doc_id",
-        (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"),
-        "token_ids",
-        decode(spark, "token_ids", vocabulary).alias("decoded"),
-    )
+    encoded = docs.select("doc_id", encode_and_decode(docs.sparkSession, "text", vocabulary).alias("_t"))
+    return encoded.select("doc_id", (F.length("_t.token_ids") / 4).cast("bigint").alias("n_tokens"), "_t.token_ids", "_t.decoded")
 
 
 def document_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
