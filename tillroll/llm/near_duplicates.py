@@ -18,7 +18,7 @@ So every pair that shares a band ends up connected, or compared and found differ
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import text_runs
 from tillroll.llm.components import connected_components
 from tillroll.operators.joins import join_small_side
 from tillroll.sources.tables import materialize, read_table
@@ -41,7 +42,7 @@ _FIRST_BANDS = 3
 _CHANCE = 2.0**-_MANTISSA_BITS / 3
 # A block holds at most this many documents and about this many shingles.
 _BLOCK_DOCS, _BLOCK_SHINGLES = 512, 1 << 20
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 100_000
 
 _random = np.random.default_rng(20)
 _WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -114,7 +115,7 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 def _signatures(shingle_words: int, percent: int):
     def signatures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(shingle_words)
-        for texts in batches:
+        for texts in text_runs(batches):
             rows = []
             for text in texts:
                 shingles = shingler(text)
@@ -135,7 +136,7 @@ def _signatures(shingle_words: int, percent: int):
 def _full_sets(shingle_words: int):
     def full_sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(shingle_words)
-        for texts in batches:
+        for texts in text_runs(batches):
             packed = [shingler(text).tobytes() for text in texts]
             yield pd.DataFrame({"key": [xxhash.xxh3_128_digest(s) for s in packed], "shingles": packed})
 
@@ -242,8 +243,8 @@ def _visiting_blocks(banded: DataFrame, components: DataFrame) -> DataFrame:
     return rows.select("group", "node", "component", F.inline(places)).select("group", "block", "node", "component", "visits")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per document row: ``doc_id``, the ``carried`` columns, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked when their shingle sets have a Jaccard similarity of at least
     ``percent`` in 100. ``component_id`` is the smallest document reachable over links and
@@ -252,7 +253,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     with different texts are each placed by their own text.
     """
     text = docs.select("doc_id", "text")
-    signed = text.select("doc_id", _signatures(shingle_words, percent)("text").alias("s")).select("doc_id", "s.*")
+    signed = docs.select("doc_id", *carried, _signatures(shingle_words, percent)("text").alias("_s")).select("doc_id", *carried, "_s.*")
     signed = materialize(signed, "signatures")
     sets = signed.where("doc_id is not null and set_key is not null").groupBy("set_key")
     sets = sets.agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
@@ -275,6 +276,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     component = F.coalesce("component_id", "doc_id")
     return signed.join(placed, "set_key", "left").select(
         "doc_id",
+        *carried,
         "n_shingles",
         F.when(F.col("doc_id").isNotNull(), component).alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
