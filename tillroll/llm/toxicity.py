@@ -19,15 +19,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import materialize, read_table
 
-#: The label model and the classifier are fitted on about this many documents of either label.
+#: Lexicon, label model and classifier are fitted on about this many documents of either label.
 SAMPLE_PER_LABEL = 6000
 #: Most stems in the learned lexicon, and the lexicon voters they are dealt to.
 LEXICON_STEMS, LEXICON_VOTERS = 1200, 24
 
 _FEATURES = 1 << 18
-# A word stands for its first letters, so that endings do not hide it. Shorter words have no stem.
+# A word stands for itself and for its first letters, so that endings do not hide it.
 _STEM_LENGTHS = range(4, 9)
 _WORD = re.compile(r"[^\W\d_]+")
 _PATTERNS = (
@@ -39,8 +39,8 @@ _PATTERNS = (
 
 
 def stems_of(text: str | None) -> set[str]:
-    words = {word[: _STEM_LENGTHS[-1]] for word in _WORD.findall(text.lower())} if text else ()
-    return {word[:n] for word in words for n in _STEM_LENGTHS if n <= len(word)}
+    words = set(_WORD.findall(text.lower())) if text else set()
+    return words.union(word[:n] for word in words for n in _STEM_LENGTHS if n < len(word))
 
 
 def _features(stems: set[str]) -> np.ndarray:
@@ -48,20 +48,14 @@ def _features(stems: set[str]) -> np.ndarray:
 
 
 def learn_lexicon(labelled: DataFrame, size: int = LEXICON_STEMS) -> list[str]:
-    """The stems whose presence speaks most for a toxic document, from all rows of ``text`` and ``toxic``.
+    """The words and stems whose presence speaks most for a toxic document, from rows of ``text`` and ``toxic``.
 
     A stem's weight is the lower end of its log odds: two standard errors below the
     estimate, so that rare stems need to be clearer. It must make toxicity several times
     likelier to be listed.
     """
-    words = F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{{_STEM_LENGTHS[0]},}}"), F.lit(0))
-    words = F.array_distinct(F.transform(words, lambda w: F.substring(w, 1, _STEM_LENGTHS[-1])))
-    # Words of a document can share a stem, which counts once.
-    def cut(length: int) -> Column:
-        return F.transform("words", lambda word: F.when(F.length(word) >= length, F.substring(word, 1, length)))
-
-    rows = labelled.select("toxic", words.alias("words")).select("toxic", F.explode(F.array_distinct(F.concat(*map(cut, _STEM_LENGTHS)))).alias("stem"))
-    rows = rows.where("stem is not null")
+    stems = F.pandas_udf(lambda texts: pd.Series([sorted(stems_of(t)) for t in texts]), "array<string>")
+    rows = labelled.select("toxic", F.explode(stems("text")).alias("stem"))
     counts = rows.groupBy("stem").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
     totals = labelled.agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good")).first()
     bad, good = F.col("bad") + 0.5, F.col("good") + 0.5
@@ -147,15 +141,21 @@ class Model(NamedTuple):
         return float(1 / (1 + np.exp(-np.clip(evidence, -30, 30))))
 
 
-def train(labelled: DataFrame, sample_per_label: int = SAMPLE_PER_LABEL) -> Model:
-    """A model from rows of ``doc_id``, ``text`` and ``toxic``; rows with a null text or label are left out.
+def train(docs: DataFrame, labels: DataFrame, sample_per_label: int = SAMPLE_PER_LABEL) -> Model:
+    """A model from rows of ``doc_id`` and ``text``, and their ``toxic`` label (0 or 1) in ``labels``.
 
-    Without toxic rows every document scores 0.
+    The sample is drawn among the labels, by a hash of the id, before any text is read: only
+    the sampled texts are looked up. Null texts and labels are left out. Without toxic rows
+    every document scores 0.
     """
-    labelled = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
-    counts = {r["toxic"]: r["docs"] for r in labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("docs")).collect()}
+    labels = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
+    counts = {r["toxic"]: r["docs"] for r in labels.groupBy("toxic").agg(F.count(F.lit(1)).alias("docs")).collect()}
     if not counts.get(1):
         return Model(np.zeros(_FEATURES), -30.0)
+    share = F.coalesce(*[F.when(F.col("toxic") == k, min(1.0, sample_per_label / n)) for k, n in counts.items()])
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    # As many ids as the sample may have documents, so they can go to every task.
+    labelled = materialize(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id"), "toxicity-sample")
     lexicon = set(learn_lexicon(labelled))
 
     def observed(texts: pd.Series) -> pd.DataFrame:
@@ -165,14 +165,12 @@ def train(labelled: DataFrame, sample_per_label: int = SAMPLE_PER_LABEL) -> Mode
             rows.append((votes(text, stems, lexicon), _features(stems).astype(np.int32)))
         return pd.DataFrame(rows, columns=["votes", "features"])
 
-    share = F.coalesce(*[F.when(F.col("toxic") == k, min(1.0, sample_per_label / n)) for k, n in counts.items()])
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)
     seen = F.pandas_udf(observed, "votes array<int>, features array<int>")
-    sample = labelled.where(drawn).select("toxic", seen("text").alias("s")).select("toxic", "s.votes", "s.features").toPandas()
+    sample = labelled.select("toxic", seen("text").alias("s")).select("toxic", "s.votes", "s.features").toPandas()
     if not len(sample):
         return Model(np.zeros(_FEATURES), -30.0)
     chance = label_posterior(np.stack(sample["votes"]), sample["toxic"].to_numpy())
-    weights, bias = fit_classifier([np.asarray(f, np.int64) for f in sample["features"]], chance)
+    weights, bias = fit_classifier(list(sample["features"]), chance)
     # The sample holds more toxic documents than the whole; the bias goes back to the whole's share.
     sampled = (sample["toxic"] == 1).sum() + 1, (sample["toxic"] == 0).sum() + 1
     return Model(weights, bias + float(np.log((counts[1] + 1) / (counts.get(0, 0) + 1) * sampled[1] / sampled[0])))
@@ -196,9 +194,12 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The toxicity score of every document, and whether it counts as toxic (0.3 or more)."""
+    """The toxicity score of every document, and whether it counts as toxic (0.3 or more).
+
+    Null and empty texts get the score of no words.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out())
-    model = train(docs.join(labels, "doc_id"))
+    model = train(docs, labels)
     scored = docs.select("doc_id", held_out().alias("held_out"), score(spark, "text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
