@@ -18,6 +18,15 @@ def test_language_of_held_out_documents(spark, tables_dir):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_toxicity_of_held_out_documents(spark, tables_dir):
+    """Most documents marked toxic are found without their labels, and few others."""
+    scored = toxicity.document_toxicity(spark, tables_dir)
+    assert scored.columns == ["doc_id", "held_out", "score", "predicted"]
+    marked = scored.join(read_table(spark, tables_dir, "labels"), "doc_id").where("held_out").groupBy("toxic").agg(F.avg("predicted")).collect()
+    found = dict(map(tuple, marked))
+    assert found[0] < 0.05 and found[1] > 0.3
+
+
 def test_language_of_odd_rows(spark):
     """Made-up labelled rows; texts without letters and null texts are undetermined."""
     rng = random.Random(1)
@@ -68,10 +77,10 @@ def test_toxicity_of_unseen_documents(spark):
         rows.append((i, " ".join(words), int(i % 7 == 0)))
     rows += [(9001, None, 1), (9002, "river", None), (9003, "", 0)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
-    model = toxicity.train(docs.where("doc_id % 3 > 0"))
+    model = toxicity.train(docs, docs.where("doc_id % 3 > 0"))
     scored = docs.select("toxic", "doc_id", toxicity.score(spark, "text", model).alias("score")).where("doc_id % 3 = 0").collect()
     bad, good = ([r.score for r in scored if r.doc_id < 9000 and r.toxic == k] for k in (1, 0))
     assert min(bad) > max(good)
     assert all(0 <= r.score <= 1 for r in scored)
-    nothing = toxicity.train(docs.limit(0))
+    nothing = toxicity.train(docs, docs.limit(0))
     assert nothing.score("anything") < 0.01 and nothing.score(None) < 0.01

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
+from tillroll.llm import language
 
 
 def test_stages(spark, scratch):
@@ -60,3 +63,25 @@ def test_stages(spark, scratch):
     empty = spark.createDataFrame([], schema)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, scratch).collect() == []
+
+
+def test_language_keeps_documents_without_anything_to_learn_from(spark):
+    """Made-up rows whose only label belongs to a document that nothing is learned from."""
+    docs = spark.range(60).selectExpr("id as doc_id", "concat('text of document ', id) as text", "cast(null as string) as lang", "0.5D as score")
+    docs = docs.withColumn("lang", F.when(language.held_out() & (F.col("doc_id") < 9), "en"))
+    assert not docs.where("lang is not null").isEmpty()
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(map(tuple, docs.collect()), key=str)
+
+
+def test_stages_keep_own_columns_and_differing_texts(spark):
+    words = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, f"{words} a", "en"), (2, f"{words}\n{words[::-1]}", "en"), (2, "another text", "en"), (2, "another text", "en"), (3, f"{words} b", "en")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    docs = docs.selectExpr("*", "0.5D as score", "99 as n_lines", "98 as n_kept", "'x' as lang_pred")
+    own = ["score", "n_lines", "n_kept", "lang_pred"]
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert {tuple(r) for r in kept.select(own).collect()} == {(0.5, 99, 98, "x")}
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([rows[0][:2], rows[1][:2], rows[2][:2]])

@@ -23,7 +23,7 @@ from tillroll.sources.tables import read_table
 #: Predicted for a text without a letter.
 UNDETERMINED = "und"
 #: The fit sees about this many documents of each language, however many there are.
-SAMPLE_PER_LANGUAGE = 1500
+SAMPLE_PER_LANGUAGE = 800
 
 _FEATURES = 1 << 16
 _LONGEST = 3
@@ -161,8 +161,9 @@ def train(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -
     rows = []
     for lang, ids, counts in sample.itertuples(index=False):
         if len(ids):
-            ids = np.asarray(ids)
-            rows.append((ids, np.asarray(counts) / np.sum(counts) * rarity[ids] * _SCALE, languages.index(lang)))
+            values = np.asarray(counts) / np.sum(counts) * rarity[ids] * _SCALE
+            rows.append((np.array(ids, np.int32), values.astype(np.float32), languages.index(lang)))
+    del sample
     fitted = [row for i, row in enumerate(rows) if i % 5]
     weights = fit_ftrl(fitted, len(languages))
     apart = rows[::5]
@@ -188,14 +189,23 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(True))
 
 
+def learnable(docs: DataFrame) -> DataFrame:
+    """The rows that a model may learn from: labelled, with a text, and not held out."""
+    return docs.where(~held_out()).where("text is not null and lang is not null")
+
+
+def learned_language(docs: DataFrame) -> Column:
+    """``lang_pred`` and ``score`` of the column ``text``, as a struct, learned from :func:`learnable` rows of ``docs``."""
+    return identify(docs.sparkSession, "text", train(learnable(docs)))
+
+
 def with_language(docs: DataFrame) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` added, learned from those of its rows that are not held out.
 
     Null texts and texts without a letter are ``und`` with score 0. Columns of these names are replaced.
     """
-    model = train(docs.where(~held_out()))
     others = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*others, identify(docs.sparkSession, "text", model).alias("_p")).select(*others, "_p.lang_pred", "_p.score")
+    return docs.select(*others, learned_language(docs).alias("_p")).select(*others, "_p.lang_pred", "_p.score")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
