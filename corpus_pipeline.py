@@ -19,12 +19,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Documents with text in a known language; those without a letter and null texts go.
 
     ``lang`` becomes the predicted language, learned from the labelled documents themselves.
-    Where no document is labelled nothing can be told apart, and every text with a letter stays.
+    Where nothing can be learned nothing can be told apart, and every text with a letter stays.
     """
-    known = language.with_language(docs)
-    if docs.where("text is not null and lang is not null").isEmpty():
+    if language.learnable(docs).isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return known.where(F.col("lang_pred") != language.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found = docs.withColumn("_found", language.learned_language(docs)["lang_pred"])
+    return found.where(F.col("_found") != language.UNDETERMINED).withColumn("lang", F.col("_found")).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,7 +32,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
     ``n_chars`` follows the new text.
     """
-    kept = repeated_lines.drop_repeated_lines(docs).where("n_kept > 0")
+    own = {c: f"_own_{c}" for c in ("n_lines", "n_kept") if c in docs.columns}
+    kept = repeated_lines.drop_repeated_lines(docs.withColumnsRenamed(own)).where("n_kept > 0")
+    kept = kept.drop("n_lines", "n_kept").withColumnsRenamed({new: old for old, new in own.items()})
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(docs.columns)
@@ -41,14 +43,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies: five-word shingles, similarity of 0.8 or more.
 
-    Rows that repeat an id become one. Rows without an id stay.
+    Rows that repeat an id and its text become one. Rows without an id stay.
     """
-    groups = materialize(near_duplicates.near_duplicates(docs), "near-duplicate-groups")
-    named = groups.where("doc_id is not null")
-    dropped = named.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
-    single = join_small_side(docs, dropped.where("not kept or rows > 1").select("doc_id"), "doc_id", "left_anti")
-    repeated = join_small_side(docs, dropped.where("kept and rows > 1").select("doc_id"), "doc_id", "left_semi")
-    return single.unionByName(repeated.dropDuplicates(["doc_id"]))
+    docs = docs.withColumn("_text", F.xxhash64("text"))
+    groups = near_duplicates.near_duplicates(docs, carried=["_text"]).where("doc_id is not null")
+    rows = groups.groupBy("doc_id", "_text").agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    rows, key = materialize(rows.where("not kept or rows > 1"), "near-duplicate-rows"), ["doc_id", "_text"]
+    single = join_small_side(docs, rows.select(*key), key, "left_anti")
+    repeated = join_small_side(docs, rows.where("kept").select(*key), key, "left_semi")
+    return single.unionByName(repeated.dropDuplicates(key)).drop("_text")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
