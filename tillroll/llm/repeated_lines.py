@@ -21,7 +21,7 @@ from tillroll.sources.tables import materialize, read_table
 
 # Captures twelve characters, then passes the rest of the word if those held it, else six characters of it, or one
 # character in scripts without spaces. So every character of a long word is in a shingle, as densely as in short words.
-# Words below U+0E00 come first: for them a single range decides.
+# Words below U+0E00 come first: for them a single range decides, and those of up to twelve characters are passed at once.
 _UNSPACED = (
     r"\u0E00-\u109F\u1780-\u17FF\u1950-\u1AAF\u1B00-\u1B7F"  # Thai, Lao, Tibetan, Burmese, Khmer, Tai, Balinese
     r"\u3040-\u312F\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"  # kana, bopomofo and Han characters
@@ -29,7 +29,7 @@ _UNSPACED = (
 )
 _LOW, _OTHER = r"[!-\u0DFF]", rf"[^\s{_UNSPACED}]"
 _SHINGLE = (
-    rf"(?=(\S.{{0,11}}))(?:{_LOW}{{6}}(?={_LOW}{{7}})|{_LOW}++|{_OTHER}{{6}}(?={_OTHER}{{7}})|{_OTHER}++|[{_UNSPACED}])"
+    rf"(?=(\S.{{0,11}}))(?:{_LOW}{{1,12}}+(?!{_LOW})|{_LOW}{{6}}|{_OTHER}{{6}}(?={_OTHER}{{7}})|{_OTHER}++|[{_UNSPACED}])"
 )
 # Smallest hashes kept: two lines of similarity 0.8 share no neighbouring pair of them once in 500 cases.
 _SIGNATURE = 9
@@ -43,7 +43,7 @@ _SPACE = " \t\r\f\v\u00a0"
 def _shingles(line: Column) -> Column:
     """Sorted distinct hashes of a line's character shingles."""
     found = F.regexp_extract_all(F.lower(line), F.lit(_SHINGLE), F.lit(1))
-    return F.array_sort(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
+    return F.sort_array(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
