@@ -28,3 +28,16 @@ def test_links_and_groups_match_all_pairs(spark, monkeypatch):
             reached |= edge
         assert found[vec_id] == (len(links.get(vec_id, ())), min(reached), vec_id == min(reached))
     assert near_vectors.near_duplicate_vectors(df.limit(0)).collect() == []
+
+
+def test_vectors_are_written_once_however_many_blocks_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "_BLOCK", 20)
+    monkeypatch.setattr(near_vectors, "CELL_SIZE", 40)
+    plans, write = {}, near_vectors.materialize
+    monkeypatch.setattr(near_vectors, "materialize", lambda df, label: plans.update({label: df}) or write(df, label))
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=8).tolist(), 1) for i in range(400)]
+    near_vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int"))
+    plan = plans["vector-links"]._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+    assert plans["vector-blocks"].selectExpr("sum(size(node))").first()[0] == len(rows)
