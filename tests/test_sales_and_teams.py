@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 
 from tillroll.operators.hierarchy import totals_below
@@ -96,3 +97,36 @@ def test_rollup_of_nothing_has_a_grand_total(spark, scratch):
     )
     spark.createDataFrame([], "product_id bigint, category_id int").write.parquet(f"{scratch}/products.parquet")
     assert [tuple(r) for r in sales.category_sales_rollup(spark, scratch).collect()] == [("all", None, None, 0, None)]
+
+
+def _sales_tables(spark, folder):
+    """Made-up orders and lines, some of them twice."""
+    orders = spark.range(1200).selectExpr("id order_id", "concat('2014-0', 1 + id % 7, '-03 00:00:00') order_date", "id % 90 customer_id", "'CLOSED' order_status")
+    lines = spark.range(4000).selectExpr("id item_id", "id % 1300 order_id", "id % 40 product_id", "1 quantity", "float(id % 97) subtotal", "float(1) product_price")
+    products = spark.range(35).selectExpr("id product_id", "int(id % 6) category_id")
+    orders.unionAll(orders.where("order_id < 50")).write.parquet(f"{folder}/retail_orders.parquet")
+    lines.unionAll(lines.where("item_id < 99")).write.parquet(f"{folder}/order_items.parquet")
+    products.write.parquet(f"{folder}/products.parquet")
+
+
+def _written_by(monkeypatch, report, spark, folder, label):
+    """The table that a report writes under ``label``, as planned, and the report's rows."""
+    planned, write = {}, sales.materialize
+    monkeypatch.setattr(sales, "materialize", lambda df, name: planned.setdefault(name, df) and write(df, name))
+    rows = sorted(map(repr, report(spark, folder).collect()))
+    monkeypatch.setattr(sales, "materialize", write)
+    return planned[label]._jdf.queryExecution().executedPlan().toString(), rows
+
+
+def test_category_rollup_deals_orders_to_more_tasks_as_rows_grow(spark, scratch, monkeypatch):
+    _sales_tables(spark, scratch)
+    _, expected = _written_by(monkeypatch, sales.category_sales_rollup, spark, scratch, "month-categories")
+    monkeypatch.setattr(sales, "TASK_ROWS", 100, raising=False)
+    plan, rows = _written_by(monkeypatch, sales.category_sales_rollup, spark, scratch, "month-categories")
+    assert plan.count("hashpartitioning(order_id") == 2 and ", 54), REPARTITION_BY_NUM" in plan
+    assert rows == expected
+    # Products too large to copy deal the lines by product; orders are then dealt again, to as many tasks.
+    monkeypatch.setattr(sales, "join_small_side", functools.partial(sales.join_small_side, max_bytes=0))
+    plan, rows = _written_by(monkeypatch, sales.category_sales_rollup, spark, scratch, "month-categories")
+    assert plan.index(", 54), REPARTITION_BY_NUM") < plan.index("Union")
+    assert rows == expected

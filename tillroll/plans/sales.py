@@ -6,6 +6,8 @@ whole cents, so totals are exact whatever the order in which tasks deliver them.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,24 @@ FACT_COLUMNS = [
 ]
 
 
+# Orders and lines are dealt to so many tasks that each gets about this many rows at most.
+TASK_ROWS = 1_000_000
+
+
+def _orders_and_lines(spark: SparkSession, tables_dir: str, *columns: Column | str) -> tuple[DataFrame, DataFrame, int]:
+    """Distinct orders, distinct lines that name an order with ``columns``, and the number of tasks they are dealt to.
+
+    Both are dealt by order: removing copies, joining and adding up orders need no further
+    shuffle. What a task holds in memory for all of these is bounded, as tasks grow in number with the rows.
+    """
+    orders, lines = (read_table(spark, tables_dir, name) for name in ("retail_orders", "order_items"))
+    rows = orders.count() + lines.count()  # from the files' metadata
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))
+    lines = lines.where(F.col("order_id").isNotNull()).select("order_id", "item_id", *columns)
+    orders = orders.repartition(tasks, "order_id").dropDuplicates(["order_id"])
+    return orders, lines.repartition(tasks, "order_id").dropDuplicates(["order_id", "item_id"]), tasks
+
+
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "retail_orders").dropDuplicates(["order_id"])
 
@@ -95,11 +115,13 @@ def category_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     An order that spans categories counts once in its month. All three levels come from
     one small table of months and categories.
     """
-    orders = _orders(spark, tables_dir).select("order_id", order_month("order_date").alias("order_month"))
-    orders = orders.where(F.col("order_month").isNotNull())
-    lines = _lines_of_orders(spark, tables_dir, "product_id", _cents("subtotal").alias("cents")).join(orders, "order_id")
+    orders, lines, tasks = _orders_and_lines(spark, tables_dir, "product_id", _cents("subtotal").alias("cents"))
+    orders = orders.select("order_id", order_month("order_date").alias("order_month"))
+    lines = lines.join(orders.where(F.col("order_month").isNotNull()), "order_id")
     products = read_table(spark, tables_dir, "products").select("product_id", "category_id")
     lines = join_small_side(lines, products, "product_id", "left")
+    # Products too large to copy deal the lines by product. Otherwise they are still dealt by order, and Spark leaves this out.
+    lines = lines.repartition(tasks, "order_id")
     # One row for each category of an order; the order itself is counted on the lowest of them.
     baskets = lines.groupBy("order_id", "order_month", "category_id").agg(F.sum("cents").alias("cents"))
     counted = baskets.withColumn("position", F.row_number().over(Window.partitionBy("order_id").orderBy("category_id")))
