@@ -130,3 +130,12 @@ def test_category_rollup_deals_orders_to_more_tasks_as_rows_grow(spark, scratch,
     plan, rows = _written_by(monkeypatch, sales.category_sales_rollup, spark, scratch, "month-categories")
     assert plan.index(", 54), REPARTITION_BY_NUM") < plan.index("Union")
     assert rows == expected
+
+
+def test_customer_scores_deal_orders_to_more_tasks_as_rows_grow(spark, scratch, monkeypatch):
+    _sales_tables(spark, scratch)
+    _, expected = _written_by(monkeypatch, sales.customer_rfm_scores, spark, scratch, "customer-sales")
+    monkeypatch.setattr(sales, "TASK_ROWS", 100, raising=False)
+    plan, rows = _written_by(monkeypatch, sales.customer_rfm_scores, spark, scratch, "customer-sales")
+    assert plan.count("hashpartitioning(order_id") == 2 and ", 54), REPARTITION_BY_NUM" in plan
+    assert rows == expected

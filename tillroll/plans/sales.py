@@ -42,16 +42,6 @@ def _orders_and_lines(spark: SparkSession, tables_dir: str, *columns: Column | s
     return orders, lines.repartition(tasks, "order_id").dropDuplicates(["order_id", "item_id"]), tasks
 
 
-def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "retail_orders").dropDuplicates(["order_id"])
-
-
-def _lines_of_orders(spark: SparkSession, tables_dir: str, *columns: Column | str) -> DataFrame:
-    """Distinct lines that name an order, dealt by order: removing copies and joining orders need no further shuffle."""
-    lines = read_table(spark, tables_dir, "order_items").where(F.col("order_id").isNotNull())
-    return lines.select("order_id", "item_id", *columns).repartition("order_id").dropDuplicates(["order_id", "item_id"])
-
-
 def _cents(amount: str) -> Column:
     """An amount in whole cents, halves away from zero; null for null, NaN and infinite amounts."""
     value = F.col(amount).cast("double")
@@ -172,9 +162,10 @@ def score_by_share_below(df: DataFrame, value: str, name: str, rows: int, levels
 
 def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every customer's latest order day, orders and revenue, each scored from 1 to 5 against all customers."""
-    orders = _orders(spark, tables_dir).select("order_id", "customer_id", order_day("order_date").alias("day"))
+    orders, lines, _ = _orders_and_lines(spark, tables_dir, _cents("subtotal").alias("cents"))
+    orders = orders.select("order_id", "customer_id", order_day("order_date").alias("day"))
     orders = orders.where(F.col("customer_id").isNotNull() & F.col("day").isNotNull())
-    spent = _lines_of_orders(spark, tables_dir, _cents("subtotal").alias("cents")).groupBy("order_id").agg(F.sum("cents").alias("cents"))
+    spent = lines.groupBy("order_id").agg(F.sum("cents").alias("cents"))
     customers = orders.join(spent, "order_id", "left").groupBy("customer_id").agg(
         F.max("day").alias("last_order_day"),
         F.count(F.lit(1)).alias("orders"),
