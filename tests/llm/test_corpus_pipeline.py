@@ -85,3 +85,10 @@ def test_stages_keep_own_columns_and_differing_texts(spark):
         assert kept.columns == docs.columns
         assert {tuple(r) for r in kept.select(own).collect()} == {(0.5, 99, 98, "x")}
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([rows[0][:2], rows[1][:2], rows[2][:2]])
+
+
+def test_language_is_predicted_once_for_each_text(spark):
+    rows = [(i, ("the cat and the dog", "der Hund und die Katze")[i % 2], ("en", "de")[i % 2]) for i in range(60)]
+    found = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(found.collect()) == rows

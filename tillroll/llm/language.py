@@ -181,7 +181,8 @@ def identify(spark: SparkSession, text: Column | str, model: Model) -> Column:
         for texts in batches:
             yield pd.DataFrame([known.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    return F.pandas_udf(predictions, "lang_pred string, score double")(text)
+    # Marked so that a filter on the prediction is not moved below it, which would make every prediction twice.
+    return F.pandas_udf(predictions, "lang_pred string, score double").asNondeterministic()(text)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
