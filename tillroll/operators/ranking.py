@@ -41,15 +41,16 @@ def _attach_value_stats(
 ) -> DataFrame:
     """Joins statistics of each (group, value) back onto the rows, null-safely.
 
-    ``cells`` has one row per (group, value) and is written once. While it is small,
-    ``in_windows`` computes the statistics with one window per group and they are copied to
-    the tasks. A near-unique value has as many cells as rows: ``spread`` then computes the
+    ``cells`` has one row per (group, value); it and the statistics are written once. While
+    it is small, ``in_windows`` computes these with one window per group and they are copied
+    to the tasks. A near-unique value has as many cells as rows: ``spread`` then computes the
     same from sums over range-partitioned cells, so that a large group takes many tasks.
     """
     cells = materialize(cells, "group-values")
-    if size_in_bytes(cells) <= max_bytes:
-        return join_on_keys(df, in_windows(cells), [group, value], "left", null_safe=True, copy=True)
-    stats = materialize(spread(cells), "group-value-stats")
+    small = size_in_bytes(cells) <= max_bytes
+    stats = materialize(in_windows(cells) if small else spread(cells), "group-value-stats")
+    if small:
+        return join_on_keys(df, stats, [group, value], "left", null_safe=True, copy=True)
     return join_small_side(df, stats, [group, value], "left", max_bytes, null_safe=True)
 
 
