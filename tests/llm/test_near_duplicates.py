@@ -86,6 +86,15 @@ def test_odd_rows(spark):
     assert nd.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_full_sets_are_cut_once_for_each_text(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "x y z w")], "doc_id bigint, text string")
+    key = nd._signatures(3, 85)("text")["set_key"].alias("set_key")
+    wanted = nd.materialize(docs.select("doc_id", "text", key), "wanted")
+    sets = nd._own_sets(wanted, 3)
+    assert sets._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r.node: len(r.shingles) for r in sets.collect()} == {1: 16, 2: 16}
+
+
 def test_estimate_follows_similarity():
     rng = np.random.default_rng(1)
     for share in (0.5, 0.8, 0.95):

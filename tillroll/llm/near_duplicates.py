@@ -140,7 +140,14 @@ def _full_sets(shingle_words: int):
             packed = [shingler(text).tobytes() for text in texts]
             yield pd.DataFrame({"key": [xxhash.xxh3_128_digest(s) for s in packed], "shingles": packed})
 
-    return F.pandas_udf(full_sets, "key binary, shingles binary")
+    # Marked so that a filter on the key is not moved below it, which would cut every text twice.
+    return F.pandas_udf(full_sets, "key binary, shingles binary").asNondeterministic()
+
+
+def _own_sets(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """``node`` and ``shingles`` of the rows whose ``text`` has the set named by ``set_key``."""
+    sets = rows.select("doc_id", "set_key", _full_sets(shingle_words)("text").alias("s")).where("s.key = set_key")
+    return sets.select(F.col("doc_id").alias("node"), "s.shingles")
 
 
 def _block_links(percent: int):
@@ -265,8 +272,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     # Only documents that share a band are needed in full. An id may come with several texts: take the set's own.
     wanted = banded.select(F.col("node").alias("doc_id"), "set_key").distinct()
-    full = join_small_side(text, wanted, "doc_id").select("doc_id", "set_key", _full_sets(shingle_words)("text").alias("s"))
-    full = materialize(full.where("s.key = set_key").select(F.col("doc_id").alias("node"), "s.shingles"), "full-sets")
+    full = materialize(_own_sets(join_small_side(text, wanted, "doc_id"), shingle_words), "full-sets")
 
     links = materialize(_compared(_first_blocks(banded), full, percent), "first-links")
     more = _compared(_visiting_blocks(banded, connected_components(links)), full, percent)
