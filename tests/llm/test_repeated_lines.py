@@ -104,6 +104,24 @@ def test_every_pair_of_a_band_is_compared(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 120, 2))
 
 
+def test_marks_rule_out_no_similar_pair(spark):
+    """Made-up sets on both sides of the threshold, small ones and ones that fill all marks."""
+    rng, rows, expected = random.Random(9), [], []
+    for size in (1, 4, 5, 9, 40, 60, 150, 700):
+        for _ in range(30):
+            pool = [rng.randrange(-(2**63), 2**63) for _ in range(2 * size)]
+            own = rng.randint(0, max(1, size // 3))
+            one, other = set(pool[:size]), set(pool[own : size + own // 2])
+            rows.append((len(rows), sorted(one), sorted(other or one)))
+            other = other or one
+            expected.append(100 * len(one & other) >= 80 * len(one | other))
+    sets = spark.createDataFrame(rows, "id int, a array<bigint>, b array<bigint>")
+    marked = sets.select("id", repeated_lines._marked("a").alias("a"), repeated_lines._marked("b").alias("b"))
+    found = marked.select("id", repeated_lines._similar("a", "b", 80).alias("similar")).orderBy("id").collect()
+    assert [r.similar for r in found] == expected
+    assert 40 < sum(expected) < len(expected) - 40
+
+
 def test_no_python_in_the_plan(spark):
     docs = spark.createDataFrame([(1, "a b\nc d")], "doc_id bigint, text string")
     plan = drop_repeated_lines(docs)._jdf.queryExecution().toString()

@@ -35,6 +35,8 @@ _SHINGLE = (
 _SIGNATURE = 9
 # Lines that still have to meet are compared in blocks of at most about this many by as many.
 _BLOCK_LINES = 512
+# Numbers of 64 marks that tell most sets apart without comparing them in full.
+_MARKS = 2
 
 # White space around a line that does not tell it from another.
 _SPACE = " \t\r\f\v\u00a0"
@@ -53,11 +55,37 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line_key", F.struct(F.xxhash64("line").alias("a"), F.xxhash64("line", F.lit(1)).alias("b")))
 
 
+def _marked(shingles: str) -> Column:
+    """A shingle set with its marks: 64-bit numbers, in one of which every shingle sets a bit."""
+
+    def mark(shingle: Column) -> Column:
+        place = F.pmod(F.shiftright(shingle, 8), F.lit(64)).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    def marks(k: int) -> Column:
+        own = F.filter(shingles, lambda s: F.pmod(s, F.lit(_MARKS)) == k)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda found, s: found.bitwiseOR(mark(s)))
+
+    return F.struct(F.col(shingles).alias("shingles"), *[marks(k).alias(f"marks_{k}") for k in range(_MARKS)])
+
+
 def _similar(one: str, other: str, percent: int) -> Column:
-    """Whether the Jaccard similarity of two sets is at least ``percent`` in 100; sizes too far apart decide first."""
-    a, b = F.size(one), F.size(other)
-    near = 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    return near & ((100 + percent) * F.size(F.array_intersect(one, other)) >= percent * (a + b))
+    """Whether the Jaccard similarity of two marked sets is at least ``percent`` in 100.
+
+    A mark that only one set has stands for at least one shingle that the other lacks. Most
+    pairs have too many of those, or sizes too far apart, and need no comparison in full.
+    """
+
+    def lacking(x: str, y: str) -> Column:
+        only = [F.bit_count(F.col(f"{x}.marks_{k}").bitwiseAND(F.bitwise_not(f"{y}.marks_{k}"))) for k in range(_MARKS)]
+        return sum(only[1:], only[0])
+
+    def enough(common: Column) -> Column:
+        return (100 + percent) * common >= percent * (a + b)
+
+    a, b = F.size(f"{one}.shingles"), F.size(f"{other}.shingles")
+    possible = enough(F.least(a - lacking(one, other), b - lacking(other, one)))
+    return possible & enough(F.size(F.array_intersect(f"{one}.shingles", f"{other}.shingles")))
 
 
 def _links_between_components(shared: DataFrame, components: DataFrame, full: DataFrame, percent: int) -> DataFrame:
@@ -67,10 +95,10 @@ def _links_between_components(shared: DataFrame, components: DataFrame, full: Da
     pairs a share of the visitors with a share of all lines, so its size is bounded and
     every visitor meets every other line in some block.
     """
-    placed = shared.select("band", "line_key").join(components.withColumnRenamed("node", "line_key"), "line_key", "left")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "line_key")), "placed-lines")
+    placed = shared.select("band", "line").join(components.withColumnRenamed("node", "line"), "line", "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "line")), "placed-lines")
     parts = placed.groupBy("band", "component").agg(
-        F.count(F.lit(1)).alias("lines"), F.bit_xor(F.xxhash64("line_key")).alias("members")
+        F.count(F.lit(1)).alias("lines"), F.bit_xor(F.xxhash64("line")).alias("members")
     )
     bands = parts.groupBy("band").agg(
         F.max(F.struct("lines", "component")).alias("host"),
@@ -86,15 +114,15 @@ def _links_between_components(shared: DataFrame, components: DataFrame, full: Da
         F.ceil((F.col("lines") - F.col("b.host.lines")) / _BLOCK_LINES).alias("shares"),
         F.ceil(F.col("lines") / _BLOCK_LINES).alias("all_shares"),
     )
-    rows = placed.join(bands, "band").withColumn("visits", F.col("component") != F.col("host")).join(full, "line_key")
+    rows = placed.join(bands, "band").withColumn("visits", F.col("component") != F.col("host")).join(full, "line")
     rows = materialize(rows.drop("host"), "lines-apart")
 
     def share(of: str) -> Column:
-        return F.pmod(F.xxhash64("line_key", "band"), F.col(of))
+        return F.pmod(F.xxhash64("line", "band"), F.col(of))
 
     def side(rows: DataFrame, row: Column, column: Column, name: str) -> DataFrame:
-        line = F.struct("line_key", "component", "visits", "shingles").alias(name)
-        return rows.select("band", line, row.alias("row"), column.alias("column"))
+        end = F.struct("line", "component", "visits", "set").alias(name)
+        return rows.select("band", end, row.alias("row"), column.alias("column"))
 
     every = F.explode(F.sequence(F.lit(0), F.col("all_shares") - 1))
     each = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
@@ -102,9 +130,9 @@ def _links_between_components(shared: DataFrame, components: DataFrame, full: Da
     others = side(rows, each, share("all_shares"), "other")
     # Two visitors meet twice and are compared once.
     apart = (F.col("one.component") != F.col("other.component")) & (
-        ~F.col("other.visits") | (F.col("one.line_key") < F.col("other.line_key"))
+        ~F.col("other.visits") | (F.col("one.line") < F.col("other.line"))
     )
-    met = visitors.join(others, ["band", "row", "column"]).where(apart & _similar("one.shingles", "other.shingles", percent))
+    met = visitors.join(others, ["band", "row", "column"]).where(apart & _similar("one.set", "other.set", percent))
     return met.select(F.col("one.component").alias("a"), F.col("other.component").alias("b"))
 
 
@@ -120,31 +148,28 @@ def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     lines = lines.groupBy("line_key").agg(
         F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("signature").alias("signature")
     )
-    lines = materialize(lines, "lines")
+    # Numbers make small rows to shuffle. They ascend with the copies, so a band's last line is its most frequent one.
+    number = F.shiftleft(F.length(F.bin("copies")).cast("bigint"), 57).bitwiseOR(F.monotonically_increasing_id())
+    lines = materialize(lines.withColumn("line", number), "lines")
 
     neighbours = F.zip_with(
         F.slice("signature", F.lit(1), F.greatest(F.size("signature") - 1, F.lit(1))),
         F.slice("signature", 2, _SIGNATURE),
         lambda a, b: F.xxhash64(a, b),
     )
-    # Flat columns make small rows to shuffle.
-    key = [F.col("line_key.a").alias("a"), F.col("line_key.b").alias("b")]
-    banded = lines.select("copies", *key, F.explode(F.array_distinct(neighbours)).alias("band"))
+    banded = lines.select("line", F.explode(F.array_distinct(neighbours)).alias("band"))
     banded = banded.repartition("band")  # dealt once, read for the pivots and for the pairs
-    line = F.struct("copies", F.struct("a", "b").alias("key"))
-    pivots = banded.groupBy("band").agg(F.max(line).alias("most"), F.min(line).alias("least")).where("most <> least")
-    shared = banded.join(pivots, "band").select(
-        "band", F.struct("a", "b").alias("line_key"), F.col("most.key").alias("most"), F.col("least.key").alias("least")
-    )
-    shared = materialize(shared, "shared-line-bands")
-    pairs = shared.select("line_key", F.explode(F.array("most", "least")).alias("other")).where("line_key <> other")
-    pairs = pairs.select(F.least("line_key", "other").alias("a"), F.greatest("line_key", "other").alias("b"))
+    pivots = banded.groupBy("band").agg(F.max("line").alias("most"), F.min("line").alias("least")).where("most <> least")
+    shared = materialize(banded.join(pivots.hint("shuffle_hash"), "band"), "shared-line-bands")
+    pairs = shared.select("line", F.explode(F.array("most", "least")).alias("other")).where("line <> other")
+    pairs = pairs.select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b"))
     pairs = materialize(pairs.distinct(), "line-pairs")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    full = join_small_side(_lines(docs).select("line_key", "line"), wanted, "line_key")
-    full = full.groupBy("line_key").agg(F.first("line").alias("line"))
-    full = materialize(full.select("line_key", _shingles(F.col("line")).alias("shingles")), "line-shingles")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    wanted = materialize(lines.select("line", "line_key").join(wanted, "line"), "wanted-lines")
+    full = join_small_side(_lines(docs).select("line_key", F.col("line").alias("text")), wanted, "line_key")
+    full = full.groupBy("line").agg(F.first("text").alias("text")).select("line", _shingles(F.col("text")).alias("shingles"))
+    full = materialize(full.select("line", _marked("shingles").alias("set")), "line-shingles")
     both = pairs.join(full.toDF("a", "a_set"), "a").join(full.toDF("b", "b_set"), "b")
     links = both.where(_similar("a_set", "b_set", percent)).select("a", "b")
 
@@ -153,13 +178,12 @@ def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     # A line without a link so far is a component of its own.
     nodes = components.unionByName(merged.select(F.col("component").alias("node"), "component")).distinct()
     linked = nodes.join(merged, "component", "left").select(
-        F.col("node").alias("line_key"), F.coalesce("merged", "component").alias("component")
+        F.col("node").alias("line"), F.coalesce("merged", "component").alias("component")
     )
-    linked = linked.join(lines.select("line_key", "first"), "line_key")
-    linked = materialize(linked.select("component", "first"), "linked-lines")
+    linked = materialize(linked.join(lines.select("line", "first"), "line"), "linked-lines")
     first = linked.groupBy("component").agg(F.min("first").alias("kept"))
-    later = linked.join(first, "component").where("first <> kept").select("first.doc_id", "first.line_no")
-    return lines.select("first.doc_id", "first.line_no").join(later, ["doc_id", "line_no"], "left_anti")
+    later = linked.join(first, "component").where("first <> kept").select("line")
+    return lines.join(later, "line", "left_anti").select("first.doc_id", "first.line_no")
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -175,7 +199,7 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     kept = kept.agg(F.array_sort(F.collect_set("line_no")).alias("_kept"))  # as many as the document has lines
     # Split below the join, so that picking a line does not split the text again.
     split = docs.withColumn("_lines", F.split("text", "\n")).drop("text", "n_lines", "n_kept")
-    joined = split.join(kept, "doc_id", "left")
+    joined = split.join(kept.hint("shuffle_hash"), "doc_id", "left")  # which need not sort the texts
 
     def filled(lines: Column) -> Column:
         return F.filter(lines, lambda line: F.trim(line, F.lit(_SPACE)) != "")
